@@ -20,3 +20,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and cuts its lineage.
+
+    Used for small intermediate tables read several times in one job (value
+    counts, bucket offsets), so the plan above them is neither re-planned nor
+    recomputed, and a lost executor does not force their recomputation.
+    """
+    from ..session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -41,7 +41,7 @@ def range_lookup(keys: DataFrame, key: str, num: str, ranges: DataFrame, begin:
                                                       F.shiftright("__e", bucket_bits))))
     r = broadcast_if_small(r, broadcast_rows)
     k = keys.withColumn("__kb", F.shiftright(F.col(num), bucket_bits))
-    joined = k.join(r, (k["__kb"] == r["__bucket"]) & k[num].between(r["__b"], r["__e"]), "left")
+    joined = k.join(r, (F.col("__kb") == F.col("__bucket")) & F.col(num).between(F.col("__b"), F.col("__e")), "left")
     best = F.min(F.struct((F.col("__e") - F.col("__b")).alias("w"), F.col("__b").alias("b"),
                           *[F.col(p) for p in payload])).alias("__best")
     other = [c for c in keys.columns if c != key]

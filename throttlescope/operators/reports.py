@@ -232,3 +232,13 @@ def percent_table(report: DataFrame, keys: list[str], min_ips: int, min_tests: i
              "up_speed_reduction_rate", "down_speed_reduction_rate"]
     return kept.select(*keys, *[(F.col(r) * 100).cast("decimal(18,1)").alias(r) for r in order],
                        "number_ip", "number_tests")
+
+
+def combined_grid(country: DataFrame, isp: DataFrame) -> DataFrame:
+    """Country and ISP grids in one table: dimension, period, tier, isp_id, country_code, name, measures."""
+    c = country.select(F.lit("country").alias("dimension"), "period", "tier",
+                       F.lit(None).cast("bigint").alias("isp_id"), "country_code",
+                       F.col("country_name").alias("name"), *REPORT_TAIL)
+    i = isp.select(F.lit("isp").alias("dimension"), "period", "tier", "isp_id", "country_code",
+                   F.col("isp_name").alias("name"), *REPORT_TAIL)
+    return c.unionByName(i)

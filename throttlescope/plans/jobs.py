@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import enrich, reports
+from ..functions.sizing import materialize
+from ..operators import enrich, logs, profiles, records, reliability, reports, stats
 from ..operators.records import grade_quality, mark_repeat_testers
-from . import common
+from ..sources import archives, writers
+from . import common, ingest
 from .common import DEFAULT_AS_OF
 
 
@@ -137,3 +139,339 @@ def attach_isp_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide 25-column analysis table."""
     return common.wide_fact(common.tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- profiles of the analysis set
+
+
+
+
+def _analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return common.analysis_rows(common.tables(spark, data_dir))
+
+
+def overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: date span, tests, distinct IPs, countries, ISPs and servers."""
+    return profiles.overview(_analysis(spark, data_dir))
+
+
+def tests_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests per UTC day."""
+    return profiles.tests_per_day(_analysis(spark, data_dir))
+
+
+def tests_per_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests per Monday-based week."""
+    return profiles.tests_per_week(_analysis(spark, data_dir))
+
+
+def shaping_crosstab_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Down x up verdicts as percentages of all analysis tests."""
+    return profiles.shaping_crosstab(_analysis(spark, data_dir))
+
+
+def daily_shaping_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the share of tests with upload and with download shaping."""
+    return profiles.daily_shaping_rates(_analysis(spark, data_dir))
+
+
+def hourly_shaping_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shaping rates by local hour of day."""
+    return profiles.hourly_shaping_rates(_analysis(spark, data_dir))
+
+
+def capacity_by_verdict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and mean capacity with and without shaping, per direction."""
+    return profiles.capacity_by_verdict(_analysis(spark, data_dir))
+
+
+def capacity_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median capacities per well-supported country."""
+    return profiles.capacity_by_country(_analysis(spark, data_dir))
+
+
+def distribution_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median and deciles of burst midpoints and capacities."""
+    return profiles.distribution_summary(_analysis(spark, data_dir))
+
+
+def trimmed_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20% trimmed means of burst midpoints and capacities."""
+    return profiles.trimmed_mean(_analysis(spark, data_dir))
+
+
+def capacity_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload and download capacity histograms in 29 equal bins from zero."""
+    return profiles.capacity_histogram(_analysis(spark, data_dir))
+
+
+def capacity_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of upload and download capacity."""
+    return profiles.capacity_correlation(_analysis(spark, data_dir))
+
+
+def calendar_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily test counts laid out on whole calendar years."""
+    return profiles.calendar_grid(profiles.tests_per_day(_analysis(spark, data_dir)))
+
+
+def box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of capacity by shaping verdict."""
+    return profiles.box_stats(_analysis(spark, data_dir))
+
+
+def ecdf_capacity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empirical distribution function of upload and download capacity."""
+    return profiles.ecdf(_analysis(spark, data_dir))
+
+
+def kernel_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of upload capacity on a 512-point grid."""
+    return stats.kernel_density(_analysis(spark, data_dir))
+
+
+def capacity_quantiles_approx_job(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate capacity deciles per country and direction over the whole history."""
+    t = common.tables(spark, data_dir)
+    graded = common.graded_tests(t)
+    kept = graded.filter(F.col("data_quality").isNull() | (F.col("data_quality") == 0))
+    located = common.located_ips(t).select("ip", "country_code")
+    return profiles.capacity_quantiles_approx(kept.join(located, "ip", "left"), accuracy)
+
+
+# ---------------------------------------------------------------- detector reliability
+
+def keep_frequent_ips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IPs with at least 50 analysis tests."""
+    return reliability.keep_frequent(_analysis(spark, data_dir))
+
+
+def ip_error_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per frequent IP, the share of minority verdicts."""
+    return reliability.ip_error_rates(_analysis(spark, data_dir))
+
+
+def error_rate_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean detector error rate across IPs with a 95% normal interval."""
+    return reliability.error_rate_interval(ip_error_rates_job(spark, data_dir))
+
+
+def error_rate_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-IP error rates in ten bins over [0, 0.5]."""
+    return reliability.error_rate_histogram(ip_error_rates_job(spark, data_dir))
+
+
+def majority_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Majority verdict per frequent IP and IPs per verdict."""
+    return reliability.majority_verdicts(ip_error_rates_job(spark, data_dir))
+
+
+def confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts scored against each IP's majority."""
+    return reliability.confusion_matrix(majority_verdicts_job(spark, data_dir))
+
+
+# ---------------------------------------------------------------- statistical tests
+
+def pearson_residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed, expected counts and Pearson residuals of the down x up verdict table."""
+    return stats.pearson_residuals(_analysis(spark, data_dir))
+
+
+def chi_square_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test of independence of the two verdicts."""
+    return stats.chi_square_test(pearson_residuals_job(spark, data_dir))
+
+
+def fisher_exact_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fisher's exact test of the 2 x 2 verdict table."""
+    return stats.fisher_exact_test(pearson_residuals_job(spark, data_dir))
+
+
+def t_test_capacity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch and pooled t tests of capacity without versus with shaping."""
+    return stats.t_test(_analysis(spark, data_dir))
+
+
+def variance_ratio_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F test of capacity variance without versus with shaping."""
+    return stats.variance_ratio_test(_analysis(spark, data_dir))
+
+
+def rank_sum_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wilcoxon rank-sum test of capacity without versus with shaping."""
+    return stats.rank_sum_test(_analysis(spark, data_dir))
+
+
+def ks_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test of capacity without versus with shaping."""
+    return stats.ks_test(_analysis(spark, data_dir))
+
+
+def correlation_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Significance test and 95% interval for the capacity correlation."""
+    return stats.correlation_test(_analysis(spark, data_dir))
+
+
+# ---------------------------------------------------------------- archives, logs and record lines
+
+def _run_dir(spark: SparkSession, label: str) -> str:
+    from ..session import new_work_dir
+
+    return new_work_dir(spark, label)
+
+
+def read_log_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per text log of every archive; unreadable archives are filed as rejects."""
+    t = common.tables(spark, data_dir)
+    unpacked = materialize(archives.unpack_archives(t.probe_archives))
+    writers.write_rejects(archives.corrupt_archives(unpacked), _run_dir(spark, "read-log-archives") + "/rejects")
+    return unpacked.filter(F.col("status") == "ok").select("archive", "file_name", "text")
+
+
+def classify_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every log; logs that yield no record are filed as rejects by outcome."""
+    t = common.tables(spark, data_dir)
+    classified = materialize(logs.classify_logs(archives.read_log_archives(t.probe_archives))
+                             .select("archive", "file_name", "outcome"))
+    skipped = classified.filter(F.col("outcome") != "ok").select(
+        F.col("outcome").alias("reason"), "archive", "file_name")
+    writers.write_rejects(skipped, _run_dir(spark, "classify-logs") + "/rejects")
+    return classified
+
+
+def parse_probe_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of every ok log, with its validity; unsupported verdicts are written as warnings."""
+    t = common.tables(spark, data_dir)
+    parsed = materialize(logs.parse_probe_logs(archives.read_log_archives(t.probe_archives), keep_warnings=True))
+    warnings = parsed.filter(F.col("up_unsupported") | F.col("down_unsupported")).select(
+        "archive", "file_name", "up_unsupported", "down_unsupported")
+    warnings.write.mode("overwrite").parquet(_run_dir(spark, "parse-probe-logs") + "/warnings")
+    return parsed.drop("up_unsupported", "down_unsupported")
+
+
+def validate_record_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw record line checked against the 17-field grammar."""
+    return records.validate_record_lines(common.tables(spark, data_dir).record_lines)
+
+
+def load_record_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed staging rows of valid lines; failing lines are quarantined with their reason."""
+    lines = common.tables(spark, data_dir).record_lines
+    writers.write_rejects(records.record_line_rejects(lines), _run_dir(spark, "load-record-lines") + "/quarantine")
+    return records.load_record_lines(lines)
+
+
+def rejected_record_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines failing the grammar, as a multiset."""
+    return records.rejected_record_lines(common.tables(spark, data_dir).record_lines)
+
+
+def pending_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed archives not yet finished."""
+    t = common.tables(spark, data_dir)
+    return ingest.pending_archives(t.probe_archives, t.archive_ledger).select("path")
+
+
+# ---------------------------------------------------------------- the weekly run
+
+def _open_store(spark: SparkSession, t, label: str) -> ingest.Store:
+    store = ingest.Store(_run_dir(spark, label))
+    ingest.open_store(spark, store, t.probe_tests, t.archive_ledger, t.country_ranges)
+    return store
+
+
+def _ingest(spark: SparkSession, t, store: ingest.Store, rebuild_reports: bool = True) -> DataFrame:
+    return ingest.weekly_ingest(spark, t.probe_archives, store, t.country_ranges, t.country_zones,
+                                common.whois_records(t), common.isp_lookup(t), DEFAULT_AS_OF,
+                                rebuild_reports=rebuild_reports)
+
+
+def weekly_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly batch: pending archives to graded, localized records appended to the history."""
+    t = common.tables(spark, data_dir)
+    return _ingest(spark, t, _open_store(spark, t, "weekly-ingest"))
+
+
+def append_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test history after an idempotent append of this run's batch."""
+    t = common.tables(spark, data_dir)
+    store = _open_store(spark, t, "append-history")
+    _ingest(spark, t, store, rebuild_reports=False)
+    return ingest.read_history(spark, store.history)
+
+
+def register_ips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New IPs of this run's batch added to the location cache with an empty location."""
+    t = common.tables(spark, data_dir)
+    store = ingest.Store(_run_dir(spark, "register-ips"))
+    cache = enrich.register_ips(t.probe_tests, spark.createDataFrame([], ingest.LOCATION_CACHE_SCHEMA))
+    writers.replace_snapshot(cache, store.locations)
+    batch = ingest.ingest_archives(spark, ingest.pending_archives(t.probe_archives, t.archive_ledger),
+                                   t.country_ranges, t.country_zones)
+    return ingest.update_location_cache(spark, store.locations, batch.rows, t.country_ranges)
+
+
+def pending_asn_ips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IPs of the history or this run's batch that still have no AS record."""
+    t = common.tables(spark, data_dir)
+    batch = ingest.ingest_archives(spark, ingest.pending_archives(t.probe_archives, t.archive_ledger),
+                                   t.country_ranges, t.country_zones)
+    ips = t.probe_tests.select("ip").unionByName(batch.rows.select("ip"))
+    return enrich.pending_asn_ips(ips, common.whois_records(t))
+
+
+def write_clean_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes this run's clean records as a comma CSV with header and reads them back."""
+    t = common.tables(spark, data_dir)
+    batch = ingest.ingest_archives(spark, ingest.pending_archives(t.probe_archives, t.archive_ledger),
+                                   t.country_ranges, t.country_zones)
+    path = _run_dir(spark, "clean-records") + "/records"
+    writers.write_clean_records(batch.rows, path)
+    return writers.read_clean_records(spark, path)
+
+
+def write_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything the ingest refused, filed by reason, read back."""
+    t = common.tables(spark, data_dir)
+    batch = ingest.ingest_archives(spark, ingest.pending_archives(t.probe_archives, t.archive_ledger),
+                                   t.country_ranges, t.country_zones)
+    path = _run_dir(spark, "rejects") + "/rejects"
+    writers.write_rejects(batch.rejects, path)
+    return spark.read.parquet(path).select("reason", "archive", "file_name")
+
+
+def export_wide_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the wide table as gzip semicolon text and reads it back unchanged."""
+    from ..schemas import FACT_SCHEMA
+
+    path = _run_dir(spark, "export") + "/fact"
+    writers.export_fact(common.wide_fact(common.tables(spark, data_dir)), path)
+    return writers.read_export(spark, path, FACT_SCHEMA)
+
+
+def refresh_dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces every dimension snapshot with the new files; returns the new AS-to-ISP snapshot."""
+    t = common.tables(spark, data_dir)
+    root = _run_dir(spark, "dimensions")
+    for name in ("country_ranges", "city_blocks", "city_locations", "region_names", "country_zones",
+                 "isp_asn", "isp_names"):
+        writers.replace_snapshot(getattr(t, name), f"{root}/{name}")
+    writers.replace_snapshot(enrich.isp_map(t.isp_asn, t.isp_names), f"{root}/isp_map")
+    return writers.current_snapshot(spark, f"{root}/isp_map")
+
+
+def weekly_report_refresh_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The scheduled run: ingest, then every country and ISP report slice (24 files written)."""
+    t = common.tables(spark, data_dir)
+    store = _open_store(spark, t, "weekly-refresh")
+    _ingest(spark, t, store, rebuild_reports=False)
+    history = ingest.read_history(spark, store.history)
+    graded = grade_quality(history)
+    located = enrich.locate_country(enrich.distinct_ips(history), t.country_ranges)
+    country = reports.country_report_grid(graded, located, as_of)
+    isp = reports.isp_report_grid(graded, common.ip_isp(t), as_of)
+    both = reports.combined_grid(country, isp)
+    both = materialize(both)
+    writers.write_reports(both, store.reports, ("dimension", "period", "tier"))
+    return both

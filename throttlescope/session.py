@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
