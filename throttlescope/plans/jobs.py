@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sizing import materialize
-from ..operators import enrich, logs, profiles, records, reliability, reports, stats
+from ..operators import enrich, logs, models, profiles, records, reliability, reports, stats
 from ..operators.records import grade_quality, mark_repeat_testers
 from ..sources import archives, writers
+from ..streaming import incremental
 from . import common, ingest
 from .common import DEFAULT_AS_OF
 
@@ -475,3 +476,113 @@ def weekly_report_refresh_job(spark: SparkSession, data_dir: str, as_of: str = D
     both = materialize(both)
     writers.write_reports(both, store.reports, ("dimension", "period", "tier"))
     return both
+
+
+# ---------------------------------------------------------------- models
+
+def capacity_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares of upload capacity on verdict, server and client version."""
+    return models.capacity_model(_analysis(spark, data_dir))
+
+
+def shaping_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binomial regression of per-IP shaped and unshaped counts."""
+    return models.shaping_model(_analysis(spark, data_dir))
+
+
+def shaping_model_big_isps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shaping model over large ISPs with the ISP as a factor."""
+    return models.shaping_model_big_isps(_analysis(spark, data_dir))
+
+
+def isp_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized per-ISP profile of eight means."""
+    return models.isp_profiles(_analysis(spark, data_dir))
+
+
+def isp_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decision tree predicting the ISP from the standardized profile; accuracy per ISP."""
+    return models.isp_tree(_analysis(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_daily_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily tests and shaping rates kept by a streaming aggregation over the test history."""
+    t = common.tables(spark, data_dir)
+    run = _run_dir(spark, "stream-daily")
+    incremental.stream_daily_tests(spark, t.path("probe_tests"), run + "/checkpoint", run + "/daily")
+    return incremental.read_daily_tests(spark, run + "/daily")
+
+
+def stream_country_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time ungraded country report, maintained from streamed per-IP partial sums."""
+    t = common.tables(spark, data_dir)
+    run = _run_dir(spark, "stream-country")
+    incremental.stream_ip_partials(spark, t.path("probe_tests"), run + "/checkpoint", run + "/partials")
+    return incremental.country_report_from_partials(spark, run + "/partials", t.country_ranges)
+
+
+def stream_ingest_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives ingested as a stream, each exactly once, with rejects per micro-batch."""
+    t = common.tables(spark, data_dir)
+    run = _run_dir(spark, "stream-ingest")
+    source = incremental.table_stream(spark, t.path("probe_archives"), incremental.ARCHIVE_STREAM_SCHEMA)
+    incremental.stream_ingest_archives(spark, source, run + "/checkpoint", run + "/out", t.country_ranges,
+                                       t.country_zones)
+    return incremental.read_ingested(spark, run + "/out")
+
+
+# ---------------------------------------------------------------- the statistics report
+
+STATISTICS_FIGURES = (
+    "overview", "tests_per_day", "tests_per_week", "shaping_crosstab", "pearson_residuals", "daily_shaping_rates",
+    "hourly_shaping_rates", "capacity_by_verdict", "capacity_by_country", "distribution_summary",
+    "capacity_histogram", "capacity_correlation", "calendar_grid", "ip_error_rates", "error_rate_interval",
+    "error_rate_histogram", "majority_verdicts", "confusion_matrix",
+)
+
+
+def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds and exports the wide table, then computes and writes every figure of the report.
+
+    The wide table is written once (compressed text export plus a Parquet copy) and
+    every figure is computed from the Parquet copy, so the enrichment joins run once.
+    Returns one row per figure: its name, row count and output folder.
+    """
+    t = common.tables(spark, data_dir)
+    run = _run_dir(spark, "statistics")
+    fact = common.wide_fact(t)
+    fact.write.mode("overwrite").parquet(run + "/fact")
+    stored = spark.read.parquet(run + "/fact")
+    writers.export_fact(stored, run + "/export")
+    analysis = stored.filter(common.is_analysis_row("data_quality"))
+    rates = materialize(reliability.ip_error_rates(analysis))
+    verdicts = reliability.majority_verdicts(rates)
+    daily = profiles.tests_per_day(analysis)
+    figures = {
+        "overview": profiles.overview(analysis),
+        "tests_per_day": daily,
+        "tests_per_week": profiles.tests_per_week(analysis),
+        "shaping_crosstab": profiles.shaping_crosstab(analysis),
+        "pearson_residuals": stats.pearson_residuals(analysis),
+        "daily_shaping_rates": profiles.daily_shaping_rates(analysis),
+        "hourly_shaping_rates": profiles.hourly_shaping_rates(analysis),
+        "capacity_by_verdict": profiles.capacity_by_verdict(analysis),
+        "capacity_by_country": profiles.capacity_by_country(analysis),
+        "distribution_summary": profiles.distribution_summary(analysis),
+        "capacity_histogram": profiles.capacity_histogram(analysis),
+        "capacity_correlation": profiles.capacity_correlation(analysis),
+        "calendar_grid": profiles.calendar_grid(daily),
+        "ip_error_rates": rates,
+        "error_rate_interval": reliability.error_rate_interval(rates),
+        "error_rate_histogram": reliability.error_rate_histogram(rates),
+        "majority_verdicts": verdicts,
+        "confusion_matrix": reliability.confusion_matrix(verdicts),
+    }
+    out = []
+    for name in STATISTICS_FIGURES:
+        path = f"{run}/figures/{name}"
+        figures[name].write.mode("overwrite").parquet(path)
+        out.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(out, "figure string, rows bigint, path string")

@@ -63,3 +63,32 @@ def ensure_local_dir(path: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers (once per application).
+
+    Functions run by ``mapInPandas`` are pickled by reference to their module, so
+    executors need the package; it is zipped into the shared checkpoint folder and
+    added with ``addPyFile``.  Nothing happens when workers can already import it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        local_root = tempfile.mkdtemp(prefix="throttlescope-py-")
+    os.makedirs(local_root, exist_ok=True)
+    base = os.path.join(local_root, f"throttlescope-py-{uuid.uuid4().hex[:8]}")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg_dir),
+                                  base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
