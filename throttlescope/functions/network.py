@@ -17,7 +17,7 @@ def ip_to_num(ip: Column | str) -> Column:
     """
     ip = F.col(ip) if isinstance(ip, str) else ip
     parts = F.split(ip, r"\.")
-    octets =[parts.getItem(i).try_cast("bigint") for i in range(4)]
+    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     in_range = F.lit(True)
     for o in octets:
         in_range = in_range & o.between(0, 255)

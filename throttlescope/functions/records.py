@@ -60,7 +60,7 @@ def record_line_fields(line: Column | str) -> list[Column]:
     parts = F.split(line, ",")
     out = []
     for i, name in enumerate(FIELD_NAMES):
-        raw = parts.getItem(i)
+        raw = F.get(parts, i)
         text = F.regexp_replace(raw, '^"|"$', "")
         out.append(F.when(raw == "NULL", F.lit(None).cast("string")).otherwise(text).alias(name))
     return out

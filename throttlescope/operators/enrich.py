@@ -126,7 +126,7 @@ def parse_whois(whois_lines: DataFrame) -> DataFrame:
     line = F.col("line")
     data = whois_lines.filter((F.size(F.split(line, r"\|", -1)) >= 5) & ~line.startswith(WHOIS_ERROR_PREFIX))
     parts = F.split(line, r"\|", 5)
-    trimmed = [F.trim(parts.getItem(i)) for i in range(5)]
+    trimmed = [F.trim(F.get(parts, i)) for i in range(5)]
     as_text, ip, cc, alloc, name = trimmed
     rec = data.select(
         "reply", "line_no",
