@@ -71,9 +71,9 @@ def test_range_lookup_bounds_and_nesting(spark):
 
 def _report(spark, rows):
     df = grade_quality(spark.createDataFrame(rows, HISTORY_SCHEMA))
-    located = spark.createDataFrame([(ip, 0, "XX", "Testland") for ip in {r[0] for r in rows}],
-                                    "ip string, ip_num long, country_code string, country_name string")
-    return reports.country_shaping_report(df, located).collect()
+    ranges = spark.createDataFrame([(0, 4294967295, "XX", "Testland")],
+                                   "begin_ip_num long, end_ip_num long, country_code string, country_name string")
+    return reports.country_shaping_report(df, ranges).collect()
 
 
 def test_mean_of_per_ip_means(spark):
@@ -88,19 +88,17 @@ def test_repeating_an_ips_tests_leaves_rates_unchanged(spark, data_root):
     tests = spark.read.parquet(f"{data_root}/sf0.001/probe_tests.parquet")
     busiest = tests.groupBy("ip").count().orderBy(F.desc("count")).first()["ip"]
     doubled = tests.unionByName(tests.filter(F.col("ip") == busiest))
-    located = enrich.locate_country(enrich.distinct_ips(tests),
-                                    spark.read.parquet(f"{data_root}/sf0.001/country_ranges.parquet"))
+    ranges = spark.read.parquet(f"{data_root}/sf0.001/country_ranges.parquet")
     cols = ["country_code"] + reports.REPORT_RATES + ["number_ip"]
-    once = reports.country_shaping_report(grade_quality(tests), located).select(*cols).collect()
-    twice = reports.country_shaping_report(grade_quality(doubled), located).select(*cols).collect()
+    once = reports.country_shaping_report(grade_quality(tests), ranges).select(*cols).collect()
+    twice = reports.country_shaping_report(grade_quality(doubled), ranges).select(*cols).collect()
     assert sorted(map(tuple, once), key=str) == sorted(map(tuple, twice), key=str)
 
 
 def test_tiers_nest(spark, data_root):
     tests = grade_quality(spark.read.parquet(f"{data_root}/sf0.001/probe_tests.parquet"))
-    located = enrich.locate_country(enrich.distinct_ips(tests),
-                                    spark.read.parquet(f"{data_root}/sf0.001/country_ranges.parquet"))
-    grid = reports.country_report_grid(tests, located, "2015-07-01 00:00:00")
+    ranges = spark.read.parquet(f"{data_root}/sf0.001/country_ranges.parquet")
+    grid = reports.country_report_grid(tests, ranges, "2015-07-01 00:00:00")
     totals = {(r["period"], r["tier"]): r["n"] for r in
               grid.groupBy("period", "tier").agg(F.sum("number_tests").alias("n")).collect()}
     for period in ("all", "6_months", "3_months"):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.quality import TIER_LIMIT, TIERS, quality_rank
-from ..functions.sizing import broadcast_if_small
+from ..functions.sizing import broadcast_if_small, materialize
 from ..schemas import REPORT_RATES
 
 EXACT = "decimal(38,18)"
@@ -176,13 +176,22 @@ def _slices(extra_ok: Column | None = None) -> Column:
     return F.filter(F.array(*items), lambda s: s.isNotNull())
 
 
-def country_report_grid(graded: DataFrame, located: DataFrame, as_of) -> DataFrame:
+def locate_partials(parts: DataFrame, country_ranges: DataFrame) -> DataFrame:
+    """Country of each IP of a partials table (its distinct IPs are far fewer than the tests)."""
+    from .enrich import distinct_ips, locate_country
+
+    return locate_country(distinct_ips(parts), country_ranges)
+
+
+def country_report_grid(graded: DataFrame, country_ranges: DataFrame, as_of) -> DataFrame:
     """The country report for 3 periods x 4 cumulative tiers, from one scan of the tests.
 
-    Tests are reduced to partial sums per (ip, quality rank, period flags) first;
-    only those few rows per IP are fanned out to the (overlapping) slices.
+    Tests are reduced to partial sums per (ip, quality rank, period flags) first and
+    stored; the IPs are located from those partials, and only their few rows per IP
+    are fanned out to the (overlapping) slices.
     """
-    parts = ip_partials(slice_flags(graded, as_of), ["__rank", "__in6", "__in3"])
+    parts = materialize(ip_partials(slice_flags(graded, as_of), ["__rank", "__in6", "__in3"]))
+    located = locate_partials(parts, country_ranges)
     fanned = parts.withColumn("__s", F.explode(_slices())).select("*", "__s.period", "__s.tier")
     merged = merge_partials(fanned, ["period", "tier"])
     means = ip_means_exact(merged, ["period", "tier"])
@@ -216,11 +225,15 @@ def isp_shaping_report(graded: DataFrame, ipisp: DataFrame) -> DataFrame:
     return order_isp_report(isp_report(means))
 
 
-def country_shaping_report(graded: DataFrame, located: DataFrame) -> DataFrame:
-    """All-time country report over ungraded tests (data_quality NULL), ordered by country."""
+def country_shaping_report(graded: DataFrame, country_ranges: DataFrame) -> DataFrame:
+    """All-time country report over ungraded tests (data_quality NULL), ordered by country.
+
+    One scan of the tests: per-IP partials are stored and the IPs located from them.
+    """
     tests = graded.filter(F.col("data_quality").isNull())
-    means = ip_means_exact(ip_partials(tests))
-    return order_country_report(country_report(means, located))
+    parts = materialize(ip_partials(tests))
+    means = ip_means_exact(parts)
+    return order_country_report(country_report(means, locate_partials(parts, country_ranges)))
 
 
 def percent_table(report: DataFrame, keys: list[str], min_ips: int, min_tests: int,

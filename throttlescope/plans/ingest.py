@@ -173,8 +173,7 @@ def weekly_ingest(spark: SparkSession, archives: DataFrame, store: Store, countr
     enrich.pending_asn_ips(all_tests, whois).write.mode("overwrite").parquet(store.pending_asn)
     if rebuild_reports:
         graded = grade_quality(all_tests)
-        located = enrich.locate_country(enrich.distinct_ips(all_tests), country_ranges)
-        writers.write_reports(reports.country_report_grid(graded, located, as_of), store.reports + "/country")
+        writers.write_reports(reports.country_report_grid(graded, country_ranges, as_of), store.reports + "/country")
         writers.write_reports(reports.isp_report_grid(graded, enrich.ip_isp(whois, isp), as_of),
                               store.reports + "/isp")
     writers.replace_snapshot(ledger_now.unionByName(batch.finished).distinct(), store.ledger)

@@ -46,7 +46,7 @@ def per_ip_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_shaping_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of shaped connections per country: mean of per-IP means, ungraded tests, all time."""
     t = common.tables(spark, data_dir)
-    return reports.country_shaping_report(common.graded_tests(t), common.located_ips(t))
+    return reports.country_shaping_report(common.graded_tests(t), t.country_ranges)
 
 
 def isp_shaping_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def isp_shaping_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_report_grid_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The country report for 3 periods x 4 cumulative quality tiers in one job."""
     t = common.tables(spark, data_dir)
-    return reports.country_report_grid(common.graded_tests(t), common.located_ips(t), as_of)
+    return reports.country_report_grid(common.graded_tests(t), t.country_ranges, as_of)
 
 
 def isp_report_grid_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -470,7 +470,7 @@ def weekly_report_refresh_job(spark: SparkSession, data_dir: str, as_of: str = D
     history = ingest.read_history(spark, store.history)
     graded = grade_quality(history)
     located = enrich.locate_country(enrich.distinct_ips(history), t.country_ranges)
-    country = reports.country_report_grid(graded, located, as_of)
+    country = reports.country_report_grid(graded, t.country_ranges, as_of)
     isp = reports.isp_report_grid(graded, common.ip_isp(t), as_of)
     both = reports.combined_grid(country, isp)
     both = materialize(both)

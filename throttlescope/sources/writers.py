@@ -28,6 +28,7 @@ def write_reports(report: DataFrame, path: str, partition: tuple[str, ...] = ("p
     """One semicolon file set with header per slice; the previous results are replaced."""
     (report.write.mode("overwrite").partitionBy(*partition)
      .option("sep", ";").option("header", True).option("nullValue", "NULL")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TS_FORMAT).csv(path))
 
 
@@ -40,7 +41,7 @@ def _record_text(name: str, dtype) -> F.Column:
     elif name in ("ip", "server"):
         text = F.concat(F.lit('"'), c, F.lit('"'))
     elif name in ("upshaper", "downshaper"):
-        text = F.when(c, F.lit('"TRUE"')).otherwise(F.lit('"FALSE"'))
+        text = F.when(c, F.lit('"TRUE"')).when(~c, F.lit('"FALSE"'))
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit("NULL")).alias("clientversion" if name == "client_version" else name)
@@ -71,6 +72,7 @@ def export_fact(fact: DataFrame, path: str) -> None:
     """gzip semicolon text with header; NULL for nulls; empty strings and special fields quoted."""
     (fact.write.mode("overwrite").option("sep", ";").option("header", True)
      .option("nullValue", "NULL").option("emptyValue", '""').option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TS_FORMAT).option("compression", "gzip").csv(path))
 
 
@@ -78,6 +80,7 @@ def read_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Reads an export back: header, ';', ``NULL`` for nulls; ``NA`` stays a string."""
     return (spark.read.schema(schema).option("sep", ";").option("header", True)
             .option("nullValue", "NULL").option("emptyValue", "").option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", TS_FORMAT).option("multiLine", True).csv(path))
 
 
