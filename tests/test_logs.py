@@ -64,6 +64,7 @@ CASES = {
     "down_capacity_dot": BASE.replace("downstream capacity: 8000.50", "downstream capacity: 8000."),
     "repeated_markers": BASE + "Upstream: No shaper detected.\nupstream capacity: 5.00 Kbps.\n",
     "crlf": BASE.replace("\n", "\r\n"),
+    "median_not_first": BASE.replace("Median received rate", "note: Median received rate"),
 }
 NAMES = {
     "bad_ip": "999.0.2.7_20140330T01:30:00.txt",
@@ -101,7 +102,7 @@ def _brute_force(archive, file_name, text):
         if "No shaper detected" in line:
             vals = ["FALSE", None, None, None]
             nxt = lines[i + 1] if i + 1 < len(lines) else None
-            if nxt is not None and "Median received rate" in nxt:
+            if nxt is not None and nxt.startswith("Median received rate"):
                 med = grab(r"Median received rate. ([0-9]*) [KkBbPpSs]*", nxt)
         elif re.match(rf"{label}. Burst size. [0-9]* ", line, re.S):
             m = re.match(rf"{label}: Burst size: ([0-9]*) [KkBb]*; Shaping rate: ([0-9]*) [KkBbPpSs]*", line, re.S)
