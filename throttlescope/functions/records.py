@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..schemas import RECORD_FIELDS
+from ..schemas import RECORD_FIELDS, RECORD_SCHEMA
 
 # Field patterns of the record grammar, in field order.
 _NUM = r"(NULL|[0-9]+)"
@@ -45,47 +46,40 @@ TEXT_FIELD_PATTERNS = [
 ]
 FIELD_NAMES = [name for name, _ in RECORD_FIELDS]
 
+# Typed record schema with a column that receives lines whose fields do not all convert.
+BAD_VALUE_COLUMN = "__unconverted"
+TYPED_RECORD_DDL = T.StructType(RECORD_SCHEMA.fields + [T.StructField(BAD_VALUE_COLUMN, T.StringType())]).simpleString()
+CSV_OPTIONS = {
+    "nullValue": "NULL",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": BAD_VALUE_COLUMN,
+}
+_QUOTED = {"ip", "date_test", "server", "upshaper", "downshaper"}
+
 
 def is_valid_record_line(line: Column | str) -> Column:
     line = F.col(line) if isinstance(line, str) else line
     return F.coalesce(line.rlike(RECORD_LINE_PATTERN), F.lit(False))
 
 
-def record_line_fields(line: Column | str) -> list[Column]:
-    """Split a grammar-valid line into its 17 unquoted texts; bare NULL becomes null.
-
-    Valid lines hold no comma inside a field, so a plain split is exact.
-    """
-    line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(line, ",")
-    out = []
-    for i, name in enumerate(FIELD_NAMES):
-        raw = F.get(parts, i)
-        text = F.regexp_replace(raw, '^"|"$', "")
-        out.append(F.when(raw == "NULL", F.lit(None).cast("string")).otherwise(text).alias(name))
-    return out
+def record_line(texts: dict[str, Column]) -> Column:
+    """The record line of 17 field texts: strings and flags quoted, NULL for nulls."""
+    parts = []
+    for name in FIELD_NAMES:
+        t = texts[name]
+        value = F.concat(F.lit('"'), t, F.lit('"')) if name in _QUOTED else t
+        parts.append(F.coalesce(value, F.lit("NULL")))
+    return F.concat_ws(",", *parts)
 
 
-def _convert(name: str, text: Column, dtype) -> Column:
-    if name == "date_test":
-        return text.try_cast("timestamp_ntz")
-    if name in ("upshaper", "downshaper"):
-        return F.when(text == "TRUE", F.lit(True)).when(text == "FALSE", F.lit(False))
-    if name in ("ip", "server"):
-        return text
-    return text.try_cast(dtype)
+def typed_record_columns(line: Column | str) -> tuple[list[Column], Column]:
+    """Typed fields of a grammar-valid record line, and whether every field converted.
 
-
-def typed_record(texts: dict[str, Column]) -> tuple[list[Column], Column]:
-    """Typed record columns from field texts, and whether every present field converted.
-
-    A present text whose conversion yields NULL (month 13, an 11-digit version,
-    a sleep time beyond ``decimal(4,2)``) makes the record a ``bad_value``.
+    Spark's CSV parser converts all fields in one pass; a field that does not convert
+    (month 13, an 11-digit version, a sleep time beyond ``decimal(4,2)``) is NULL and
+    marks the line, which makes the record a ``bad_value``.
     """
-    cols, ok = [], F.lit(True)
-    for name, dtype in RECORD_FIELDS:
-        text = texts[name]
-        typed = _convert(name, text, dtype)
-        cols.append(typed.cast(dtype).alias(name))
-        ok = ok & (text.isNull() | typed.isNotNull())
-    return cols, ok
+    line = F.col(line) if isinstance(line, str) else line
+    rec = F.from_csv(line, TYPED_RECORD_DDL, CSV_OPTIONS)
+    return [rec[name].alias(name) for name in FIELD_NAMES], rec[BAD_VALUE_COLUMN].isNull()

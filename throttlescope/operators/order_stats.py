@@ -54,7 +54,8 @@ def join_on_groups(left: DataFrame, right: DataFrame, groups: list[str], how: st
 def cumulative_counts(counts: DataFrame, groups: list[str]) -> tuple[DataFrame, DataFrame]:
     """Adds ``cum`` (values <= this one) and ``cum_prev`` (values below) to value counts.
 
-    Returns (rows, totals) where totals holds (groups..., n) per group.
+    Returns (rows, totals) where totals holds (groups..., n, total) per group: the number
+    of values and their sum.
     """
     cnt = counts.withColumn("__b", order_bucket(F.col("value")))
     buckets = cnt.groupBy(*groups, "__b").agg(F.sum("c").alias("__bt"))
@@ -67,8 +68,10 @@ def cumulative_counts(counts: DataFrame, groups: list[str]) -> tuple[DataFrame,
     rows = (rows.withColumn("cum", F.col("__off") + F.col("__cin"))
             .withColumn("cum_prev", F.col("cum") - F.col("c"))
             .drop("__b", "__bb", "__off", "__cin"))
-    totals = counts.groupBy(*groups).agg(F.sum("c").alias("n"))
-    return materialize(rows), materialize(totals)
+    rows = materialize(rows)
+    # Group totals come from the stored rows: n values and their sum (for means).
+    totals = rows.groupBy(*groups).agg(F.sum("c").alias("n"), F.sum(F.col("value") * F.col("c")).alias("total"))
+    return rows, totals
 
 
 def values_at_ranks(cum: DataFrame, groups: list[str], ranks: DataFrame) -> DataFrame:

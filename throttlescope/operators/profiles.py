@@ -98,11 +98,12 @@ def capacity_by_verdict(fact: DataFrame) -> DataFrame:
     """Median and mean capacity per direction and verdict, rounded half up to one decimal."""
     stacked = stack_directions(fact)
     groups = ["direction", "shaped"]
-    med = os_.quantiles(stacked, groups, "capacity", [0.5])
-    means = (stacked.filter(F.col("capacity").isNotNull()).groupBy(*groups)
-             .agg(F.avg("capacity").alias("mean"), F.count("capacity").alias("n")))
-    out = os_.join_on_groups(means, med.select(*groups, F.col("q").alias("median")), groups)
-    return out.select(*groups, "n",
+    cum, totals = os_.ranked_rows(stacked, groups, "capacity")
+    med = os_.quantiles_from_cum(cum, totals, groups, [0.5])
+    mean = F.try_divide(F.col("total"), F.col("n").cast("decimal(20,0)"))
+    out = os_.join_on_groups(totals.select(*groups, "n", mean.alias("mean")),
+                             med.select(*groups, F.col("q").alias("median")), groups)
+    return out.select(*groups, F.col("n").cast("bigint").alias("n"),
                       F.round(F.col("median"), 1).cast("decimal(12,1)").alias("median_capacity"),
                       F.round(F.col("mean"), 1).cast("decimal(12,1)").alias("mean_capacity"))
 
@@ -145,13 +146,14 @@ DECILES = [i / 10 for i in range(11)]
 
 
 def distribution_summary(fact: DataFrame) -> DataFrame:
-    """Per measure: n, mean, median and the 11 deciles (type-7 interpolation)."""
+    """Per measure: n, mean, median and the 11 deciles (type-7 interpolation), from one pass."""
     stacked = stack_measures(fact)
-    q = os_.quantiles(stacked, ["measure"], "value", DECILES)
+    cum, totals = os_.ranked_rows(stacked, ["measure"], "value")
+    q = os_.quantiles_from_cum(cum, totals, ["measure"], DECILES)
     dec = (q.groupBy("measure").agg(F.sort_array(F.collect_list(F.struct("p", "q"))).alias("pq"))
-           .select("measure", F.transform("pq", lambda s: s["q"]).alias("deciles"),
-                   F.filter("pq", lambda s: s["p"] == 0.5)[0]["q"].alias("median")))
-    stats = stacked.groupBy("measure").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
+           .select("measure", F.transform("pq", lambda s: s["q"].cast("double")).alias("deciles"),
+                   F.filter("pq", lambda s: s["p"] == 0.5)[0]["q"].cast("double").alias("median")))
+    stats = totals.select("measure", "n", (F.col("total") / F.col("n")).alias("mean"))
     out = _measure_spine(fact).join(stats, "measure", "left").join(dec, "measure", "left")
     return out.select("measure", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "median", "deciles")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.quality import DEFAULT_RULES, QualityRules, quality_grade
-from ..functions.records import FIELD_NAMES, is_valid_record_line, record_line_fields, typed_record
+from ..functions.records import is_valid_record_line, typed_record_columns
 from ..schemas import RECORD_COLUMNS
 
 
@@ -21,10 +21,11 @@ def rejected_record_lines(lines: DataFrame) -> DataFrame:
 
 
 def _typed_lines(lines: DataFrame) -> DataFrame:
+    """Typed fields of valid lines plus ``__ok`` (every field converted)."""
     valid = lines.filter(is_valid_record_line("line"))
-    texts = valid.select("archive", "line_no", *record_line_fields("line"))
-    typed, ok = typed_record({f: F.col(f) for f in FIELD_NAMES})
-    return texts.select("archive", "line_no", *typed, ok.alias("__ok"))
+    typed, ok = typed_record_columns("line")
+    rec = valid.select("archive", "line_no", F.struct(*typed, ok.alias("__ok")).alias("__rec"))
+    return rec.select("archive", "line_no", "__rec.*")
 
 
 def load_record_lines(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.network import ip_to_num
-from ..functions.records import FIELD_NAMES, typed_record
+from ..functions.records import typed_record_columns
 from ..functions.sizing import materialize
 from ..operators import enrich, reports
 from ..operators.logs import DEFAULT_ARCHIVE_TAG, classify_logs, parse_log_fields
@@ -53,9 +53,10 @@ def parse_archives(archives: DataFrame, archive_tag: str = DEFAULT_ARCHIVE_TAG):
     logs = unpacked.filter(F.col("status") == "ok").select("archive", "file_name", "text")
     classified = classify_logs(logs)
     fields = parse_log_fields(classified.filter(F.col("outcome") == "ok"), archive_tag)
-    typed, ok = typed_record({f: F.col(f) for f in FIELD_NAMES})
+    typed, ok = typed_record_columns(F.when(F.col("valid"), F.col("line")))
     parsed = fields.select("archive", "file_name", "valid", "up_unsupported", "down_unsupported",
-                           *typed, ok.alias("convertible"))
+                           F.struct(*typed, ok.alias("convertible")).alias("__rec")) \
+        .select("archive", "file_name", "valid", "up_unsupported", "down_unsupported", "__rec.*")
     return parsed, arch.corrupt_archives(unpacked), classified.select("archive", "file_name", "outcome")
 
 
