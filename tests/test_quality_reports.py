@@ -113,3 +113,22 @@ def test_period_cutoff_clamps_to_month_end(spark, as_of, months, cut):
     label = "3_months" if months == 3 else "6_months"
     got = spark.range(1).select(reports.period_cutoffs(as_of)[label].alias("c")).first()["c"]
     assert got == cut
+
+
+def test_range_lookup_without_broadcast_gives_same_rows(spark, data_root):
+    ranges = spark.read.parquet(f"{data_root}/odd/country_ranges.parquet")
+    ips = enrich.distinct_ips(spark.read.parquet(f"{data_root}/odd/probe_tests.parquet"))
+    payload = ["country_code", "country_name"]
+    small = enrich.range_lookup(ips, "ip", "ip_num", ranges, "begin_ip_num", "end_ip_num", payload)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = enrich.range_lookup(ips, "ip", "ip_num", ranges, "begin_ip_num", "end_ip_num", payload,
+                                       broadcast_rows=1)
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, shuffled.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert sorted(map(tuple, small.collect()), key=str) == got
+    bits, fits = enrich.choose_bucket_bits(ranges, "begin_ip_num", "end_ip_num")
+    assert fits and bits == enrich.BUCKET_BITS_CHOICES[0]

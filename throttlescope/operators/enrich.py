@@ -17,14 +17,31 @@ from pyspark.sql import functions as F
 from ..functions.network import ip_to_num
 from ..functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
-COUNTRY_BUCKET_BITS = 16
-CITY_BUCKET_BITS = 12
 
 
 # ---------------------------------------------------------------- range joins
 
+BUCKET_BITS_CHOICES = tuple(range(8, 25, 2))
+
+
+def choose_bucket_bits(ranges: DataFrame, begin: str, end: str, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       choices: tuple[int, ...] = BUCKET_BITS_CHOICES) -> tuple[int, bool]:
+    """The finest bucket width whose exploded range table fits ``max_rows``, and whether one does.
+
+    One aggregation over the (fixed-size) range table counts the exploded rows for
+    every candidate width; the size bound of the broadcast is thereby measured, not assumed.
+    """
+    valid = ranges.filter(F.col(begin) <= F.col(end))
+    sizes = valid.agg(*[F.sum(F.shiftright(end, k) - F.shiftright(begin, k) + 1).alias(f"k{k}")
+                        for k in choices]).first()
+    for k in choices:
+        if (sizes[f"k{k}"] or 0) <= max_rows:
+            return k, True
+    return choices[-1], False
+
+
 def range_lookup(keys: DataFrame, key: str, num: str, ranges: DataFrame, begin: str, end: str,
-                 payload: list[str], bucket_bits: int = COUNTRY_BUCKET_BITS,
+                 payload: list[str], bucket_bits: int | None = None,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """For each row of ``keys`` (unique in ``key``), the payload of the range holding ``num``.
 
@@ -32,14 +49,23 @@ def range_lookup(keys: DataFrame, key: str, num: str, ranges: DataFrame, begin:
     lowest start.  Keys without a match, or with a NULL number, get NULL payload.
 
     Each range is exploded into the ``2**bucket_bits``-address buckets it touches and
-    joined on the bucket of the number; the exploded side is broadcast only when its
-    measured size is under ``broadcast_rows``, otherwise it is shuffled on the bucket.
+    joined on the bucket of the number, with the bounds as a residual condition.  By
+    default the width is the finest whose exploded table has at most ``broadcast_rows``
+    rows, and that table is broadcast; when no width fits, the join shuffles both sides
+    on the bucket instead.
     """
+    if bucket_bits is None:
+        bucket_bits, fits = choose_bucket_bits(ranges, begin, end, broadcast_rows)
+    else:
+        fits = None
     r = (ranges.select(F.col(begin).alias("__b"), F.col(end).alias("__e"), *payload)
          .filter(F.col("__b") <= F.col("__e")))
     r = r.withColumn("__bucket", F.explode(F.sequence(F.shiftright("__b", bucket_bits),
                                                       F.shiftright("__e", bucket_bits))))
-    r = broadcast_if_small(r, broadcast_rows)
+    if fits is None:
+        r = broadcast_if_small(r, broadcast_rows)
+    elif fits:
+        r = F.broadcast(r)
     k = keys.withColumn("__kb", F.shiftright(F.col(num), bucket_bits))
     joined = k.join(r, (F.col("__kb") == F.col("__bucket")) & F.col(num).between(F.col("__b"), F.col("__e")), "left")
     best = F.min(F.struct((F.col("__e") - F.col("__b")).alias("w"), F.col("__b").alias("b"),
@@ -54,13 +80,13 @@ def distinct_ips(tests: DataFrame) -> DataFrame:
     return tests.select("ip").distinct().withColumn("ip_num", ip_to_num("ip"))
 
 
-def locate_country(ips: DataFrame, country_ranges: DataFrame, bucket_bits: int = COUNTRY_BUCKET_BITS) -> DataFrame:
+def locate_country(ips: DataFrame, country_ranges: DataFrame, bucket_bits: int | None = None) -> DataFrame:
     """ip, ip_num, country_code, country_name for each distinct IP (``ips`` has ip and ip_num)."""
     return range_lookup(ips.select("ip", "ip_num"), "ip", "ip_num", country_ranges, "begin_ip_num",
                         "end_ip_num", ["country_code", "country_name"], bucket_bits)
 
 
-def locate_city(ips: DataFrame, city_blocks: DataFrame, bucket_bits: int = CITY_BUCKET_BITS) -> DataFrame:
+def locate_city(ips: DataFrame, city_blocks: DataFrame, bucket_bits: int | None = None) -> DataFrame:
     """ip, loc_id: the city block holding each IP (narrowest, then lowest start)."""
     return range_lookup(ips.select("ip", "ip_num"), "ip", "ip_num", city_blocks, "begin_ip_num",
                         "end_ip_num", ["loc_id"], bucket_bits).select("ip", "loc_id")

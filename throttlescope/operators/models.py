@@ -138,18 +138,9 @@ def shaping_model_big_isps(fact: DataFrame, min_tests: int = 1000) -> DataFrame:
         cols.append(c)
     features = SHAPING_PREDICTORS + cols
     terms = ["intercept"] + SHAPING_PREDICTORS + [f"isp={n}" for n in others]
-    # Terms that are linear combinations of earlier ones have no estimate.
-    design = [F.lit(1.0)] + [F.col(c).cast("double") for c in features]
-    prods = [F.sum(design[i] * design[j]).alias(f"p{i}_{j}") for i in range(len(design)) for j in range(i, len(design))]
-    got = table.agg(*prods).collect()[0] if names else None
     coef: list[float | None] = [None] * len(terms)
-    if got is not None:
-        k = len(design)
-        xtx = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                xtx[i, j] = xtx[j, i] = float(got[f"p{i}_{j}"] or 0.0)
-        kept = _estimable(xtx)
+    if names:
+        kept = _estimable(_factor_design_gram(table, "isp_name", SHAPING_PREDICTORS, others))
         kept_features = [features[j - 1] for j in kept if j > 0]
         if kept_features:
             fit = _fit_logistic(table, kept_features)
@@ -159,6 +150,38 @@ def shaping_model_big_isps(fact: DataFrame, min_tests: int = 1000) -> DataFrame:
     return fact.sparkSession.createDataFrame(list(zip(terms, coef)), "term string, coefficient double")
 
 
+def _factor_design_gram(table: DataFrame, factor: str, numeric: list[str], levels: list[str]) -> np.ndarray:
+    """X'X of [1, numeric..., one indicator per level] from per-level sums (one row per level).
+
+    Indicators of different levels never overlap, so each level contributes its count,
+    its sums and its cross products; the work is one grouped aggregation whose size
+    grows with the number of levels, not with its square.
+    """
+    sums = [F.sum(F.col(c).cast("double")).alias(f"s_{i}") for i, c in enumerate(numeric)]
+    prods = [F.sum(F.col(a).cast("double") * F.col(b).cast("double")).alias(f"p_{i}_{j}")
+             for i, a in enumerate(numeric) for j, b in enumerate(numeric) if j >= i]
+    rows = table.groupBy(factor).agg(F.count(F.lit(1)).alias("n"), *sums, *prods).collect()  # one row per level
+    k = len(numeric)
+    p = 1 + k + len(levels)
+    xtx = np.zeros((p, p))
+    index = {name: 1 + k + i for i, name in enumerate(levels)}
+    for r in rows:
+        block = np.zeros((1 + k, 1 + k))
+        block[0, 0] = r["n"]
+        for i in range(k):
+            block[0, 1 + i] = block[1 + i, 0] = r[f"s_{i}"] or 0.0
+            for j in range(i, k):
+                block[1 + i, 1 + j] = block[1 + j, 1 + i] = r[f"p_{i}_{j}"] or 0.0
+        xtx[: 1 + k, : 1 + k] += block
+        j = index.get(r[factor])
+        if j is not None:
+            xtx[j, j] += r["n"]
+            xtx[0, j] = xtx[j, 0] = xtx[0, j] + r["n"]
+            for i in range(k):
+                xtx[1 + i, j] = xtx[j, 1 + i] = xtx[1 + i, j] + (r[f"s_{i}"] or 0.0)
+    return xtx
+
+
 PROFILE_MEANS = ["upcapacity", "downcapacity", "upshaper", "downshaper", "up_burst", "down_burst",
                  "upshapingrate", "downshapingrate"]
 

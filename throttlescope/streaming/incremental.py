@@ -103,16 +103,19 @@ def stream_ingest_archives(spark: SparkSession, archives: DataFrame, checkpoint:
     contributes once.
     """
     rows_path, rejects_path = f"{out_path}/rows", f"{out_path}/rejects"
+    names_path = f"{out_path}/archives"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if fs.exists(spark, rows_path):
-            done = (spark.read.parquet(rows_path).filter(F.col("batch_id") != batch_id)
-                    .select("archive").distinct())
-            batch = batch.withColumn("archive", F.regexp_extract("path", r"([^/]*)$", 1)) \
-                .join(done, "archive", "left_anti").drop("archive")
-        result = ingest_archives(spark, batch, country_ranges, zones)
+        named = batch.withColumn("archive", F.regexp_extract("path", r"([^/]*)$", 1))
+        if fs.exists(spark, names_path):
+            # The list of ingested archive names is small (one row per archive).
+            done = spark.read.parquet(names_path).filter(F.col("batch_id") != batch_id).select("archive")
+            named = named.join(done, "archive", "left_anti")
+        named = named.select("path", "content", "archive")
+        result = ingest_archives(spark, named.select("path", "content"), country_ranges, zones)
         _overwrite_batch(result.rows, rows_path, batch_id)
         _overwrite_batch(result.rejects, rejects_path, batch_id, ("reason",))
+        _overwrite_batch(named.select("archive").distinct(), names_path, batch_id)
 
     return _run(archives.writeStream.foreachBatch(sink), checkpoint, available_now)
 
