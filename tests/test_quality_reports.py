@@ -130,5 +130,11 @@ def test_range_lookup_without_broadcast_gives_same_rows(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert sorted(map(tuple, small.collect()), key=str) == got
-    bits, fits = enrich.choose_bucket_bits(ranges, "begin_ip_num", "end_ip_num")
-    assert fits and bits == enrich.BUCKET_BITS_CHOICES[0]
+    bits, fits = enrich.choose_bucket_bits(ranges, "begin_ip_num", "end_ip_num", max_rows=2_000_000)
+
+    def exploded(k):
+        return ranges.select(F.sum(F.shiftright("end_ip_num", k) - F.shiftright("begin_ip_num", k) + 1)).first()[0]
+
+    assert fits and exploded(bits) <= 2_000_000
+    finer = [k for k in enrich.BUCKET_BITS_CHOICES if k < bits]
+    assert all(exploded(k) > 2_000_000 for k in finer)
