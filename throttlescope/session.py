@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows per Arrow batch handed to Python: an archive row can hold a large tarball, so
+    # the unpacker receives a few archives at a time rather than thousands.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }
 
 
