@@ -23,13 +23,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the shared checkpoint folder and cuts its lineage.
+    """Writes ``df`` as a Parquet table in the shared checkpoint folder and reads it back.
 
-    Used for small intermediate tables read several times in one job (value
-    counts, bucket offsets), so the plan above them is neither re-planned nor
-    recomputed, and a lost executor does not force their recomputation.
+    Used for intermediate tables read several times in one job (per-IP partials,
+    value counts, parsed logs): the plan above them is computed once, is not re-planned,
+    and a lost executor does not force its recomputation.  A written table is computed
+    in a single pass, unlike a reliable RDD checkpoint, which evaluates its input twice.
     """
-    from ..session import checkpoint_root
+    from ..session import new_work_dir
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
