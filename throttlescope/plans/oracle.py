@@ -172,6 +172,27 @@ WITH {WHOIS_CTE}, {ISP_MAP_CTE}, {IP_ISP_CTE}
 SELECT t.ip, t.date_test, t.archive, i.as_number, i.country_code_as, i.alloc_date, i.isp_id, i.isp_name
 FROM probe_tests t JOIN ipisp i USING (ip)"""
 
+CITY_CTE = f"""
+ipc AS (SELECT ip, {IP_NUM_EXPR} AS ip_num FROM (SELECT DISTINCT ip FROM probe_tests)),
+ranked_blocks AS (
+  SELECT ipc.ip, b.loc_id,
+         ROW_NUMBER() OVER (PARTITION BY ipc.ip ORDER BY b.end_ip_num - b.begin_ip_num, b.begin_ip_num, b.loc_id) AS rn
+  FROM ipc LEFT JOIN city_blocks b ON ipc.ip_num BETWEEN b.begin_ip_num AND b.end_ip_num),
+city AS (SELECT r.ip, r.loc_id, l.city_name, l.region_code FROM ranked_blocks r
+         LEFT JOIN city_locations l ON r.loc_id = l.loc_id WHERE r.rn = 1)"""
+
+LOCATE_CITY_SQL = f"WITH {CITY_CTE} SELECT ip, loc_id FROM city"
+
+ATTACH_CITY_SQL = f"WITH {CITY_CTE} SELECT ip, loc_id, city_name, region_code FROM city"
+
+ATTACH_REGION_SQL = f"""
+WITH {LOCATED_CTE}, {CITY_CTE},
+names AS (SELECT country_code, region_code, MIN(region_name) AS region_name FROM region_names
+          GROUP BY country_code, region_code)
+SELECT l.ip, l.country_code, c.region_code, n.region_name
+FROM located l JOIN city c USING (ip)
+LEFT JOIN names n ON l.country_code = n.country_code AND c.region_code = n.region_code"""
+
 # ---------------------------------------------------------------- reports
 
 COUNTRY_SHAPING_REPORT_SQL = f"""
@@ -404,6 +425,9 @@ ORACLE_SQL = {
     "parse_whois": PARSE_WHOIS_SQL,
     "isp_map": ISP_MAP_SQL,
     "attach_isp": ATTACH_ISP_SQL,
+    "locate_city": LOCATE_CITY_SQL,
+    "attach_city": ATTACH_CITY_SQL,
+    "attach_region": ATTACH_REGION_SQL,
     "country_shaping_report": COUNTRY_SHAPING_REPORT_SQL,
     "isp_shaping_report": ISP_SHAPING_REPORT_SQL,
     "country_report_grid": COUNTRY_REPORT_GRID_SQL,
