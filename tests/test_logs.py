@@ -234,3 +234,24 @@ def test_ingest_rejects_partition_the_logs(spark, data_root):
     counts = {r["reason"]: r["count"] for r in rej}
     assert batch.rows.count() + counts.get("invalid_record", 0) + counts.get("bad_value", 0) == ok
     assert batch.rows.select("archive", "file_name").distinct().count() == batch.rows.count()
+
+
+def test_archive_files_as_batch_and_stream(spark, scratch):
+    import os
+
+    from throttlescope.sources.archives import archive_file_stream, read_archive_files
+
+    folder = f"{scratch}/landing/2014/03/30"
+    os.makedirs(folder)
+    with open(f"{folder}/{ARCHIVE}", "wb") as fh:
+        fh.write(_tgz([(MEMBER, BASE)]))
+    with open(f"{folder}/notes.txt", "w") as fh:
+        fh.write("not an archive")
+    batch = read_log_archives(read_archive_files(spark, f"{scratch}/landing"))
+    assert [(r["archive"], r["file_name"]) for r in batch.collect()] == [(ARCHIVE, MEMBER)]
+    seen = []
+    query = (archive_file_stream(spark, f"{scratch}/landing").writeStream
+             .foreachBatch(lambda df, _: seen.extend(r["archive"] for r in read_log_archives(df).collect()))
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert seen == [ARCHIVE]

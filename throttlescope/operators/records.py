@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.quality import DEFAULT_RULES, QualityRules, quality_grade
 from ..functions.records import is_valid_record_line, typed_record_columns
-from ..schemas import RECORD_COLUMNS
 
 
 def validate_record_lines(lines: DataFrame) -> DataFrame:
@@ -59,7 +58,3 @@ def mark_repeat_testers(tests: DataFrame, min_tests: int = 3, rules: QualityRule
         "__prior", F.when(F.col("__n") >= min_tests, F.lit(0)).cast("int"))
     return grade_quality(marked, rules, prior="__prior").drop("__n", "__prior").select(
         *tests.columns, "data_quality")
-
-
-def record_columns() -> list[str]:
-    return list(RECORD_COLUMNS)

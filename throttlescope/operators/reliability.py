@@ -21,11 +21,6 @@ def keep_frequent(fact: DataFrame, key: str = "ip", min_count: int = 50) -> Data
             .filter(F.col("tests") >= min_count))
 
 
-def restrict_to_frequent(fact: DataFrame, key: str = "ip", min_count: int = 50) -> DataFrame:
-    """Rows of ``fact`` whose key has at least ``min_count`` rows (semi join)."""
-    return fact.join(keep_frequent(fact, key, min_count).select(key), key, "left_semi")
-
-
 def ip_error_rates(fact: DataFrame, min_tests: int = 50) -> DataFrame:
     """Per frequent IP: tests, true and false verdicts, minority share min(t, f) / (t + f)."""
     flag = combined_flag()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.quality import is_analysis_row
 from ..operators import enrich
@@ -52,7 +51,3 @@ def wide_fact(t: Tables, how: str = "inner", graded: DataFrame | None = None) ->
 def analysis_rows(t: Tables) -> DataFrame:
     """Wide-table rows graded good or left ungraded: the base of every statistic."""
     return wide_fact(t).filter(is_analysis_row("data_quality"))
-
-
-def flag_int(col: str):
-    return F.col(col).cast("int")

@@ -59,15 +59,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/throttlescope/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_local_dir(path: str) -> str:
-    """Create ``path`` when it is a local path; remote stores create folders on write."""
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
-
-
 _SHIPPED: set[str] = set()
 
 
