@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.quality import TIER_LIMIT, TIERS, quality_rank
-from ..functions.sizing import broadcast_if_small, materialize
+from ..functions.sizing import materialize
 from ..schemas import REPORT_RATES
 
 EXACT = "decimal(38,18)"
@@ -93,9 +93,13 @@ def per_ip_means(tests: DataFrame) -> DataFrame:
                         "number_tests", "begin_date", "end_date")
 
 
-def group_means(ip_means: DataFrame, group: list) -> DataFrame:
-    """Unweighted mean over IPs of each per-IP rate, rounded half up to 3 decimals."""
-    aggs = []
+def group_means(ip_means: DataFrame, group: list, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Unweighted mean over IPs of each per-IP rate, rounded half up to 3 decimals.
+
+    ``carried`` columns are constant within a group (a name of the group's key) and are
+    kept with ``min``, in the same aggregation.
+    """
+    aggs = [F.min(c).alias(c) for c in carried]
     for r in REPORT_RATES:
         mean = F.try_divide(F.sum(r), F.count(r).cast(COUNT_DEC))
         aggs.append(F.round(mean, 3).cast(RATE_TYPE).alias(r))
@@ -111,10 +115,7 @@ def country_report(ip_means: DataFrame, located: DataFrame, slice_keys: list = (
     """Per country (unlocated IPs form the NULL group) from per-IP means and IP locations."""
     loc = located.select("ip", "country_code", "country_name")
     joined = ip_means.join(loc, "ip", "left")
-    out = group_means(joined, [*slice_keys, "country_code"])
-    names = (located.filter(F.col("country_code").isNotNull()).groupBy("country_code")
-             .agg(F.min("country_name").alias("country_name")))
-    out = out.join(broadcast_if_small(names), "country_code", "left")
+    out = group_means(joined, [*slice_keys, "country_code"], carried=("country_name",))
     return out.select(*slice_keys, "country_code", "country_name", *REPORT_TAIL)
 
 
@@ -128,12 +129,9 @@ def isp_report(ip_means: DataFrame, slice_keys: list = (), by_country: bool = Tr
     ``by_country=False`` pools an ISP over countries and reports the smallest country code.
     """
     if by_country:
-        out = group_means(ip_means, [*slice_keys, "isp_id", "country_code_as"])
+        out = group_means(ip_means, [*slice_keys, "isp_id", "country_code_as"], carried=("isp_name",))
     else:
-        out = (group_means(ip_means, [*slice_keys, "isp_id"])
-               .join(ip_means.groupBy("isp_id").agg(F.min("country_code_as").alias("country_code_as")), "isp_id"))
-    names = ip_means.groupBy("isp_id").agg(F.min("isp_name").alias("isp_name"))
-    out = out.join(names, "isp_id", "left")
+        out = group_means(ip_means, [*slice_keys, "isp_id"], carried=("isp_name", "country_code_as"))
     return out.select(*slice_keys, "isp_id", "isp_name", F.col("country_code_as").alias("country_code"),
                       *REPORT_TAIL)
 
