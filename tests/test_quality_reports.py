@@ -138,3 +138,25 @@ def test_range_lookup_without_broadcast_gives_same_rows(spark, data_root):
     assert fits and exploded(bits) <= 2_000_000
     finer = [k for k in enrich.BUCKET_BITS_CHOICES if k < bits]
     assert all(exploded(k) > 2_000_000 for k in finer)
+
+
+@pytest.mark.parametrize("seed,bits", [(1, None), (2, 4), (3, 12), (4, 20)])
+def test_range_lookup_matches_brute_force(spark, seed, bits):
+    import random
+
+    rng = random.Random(seed)
+    ranges = []
+    for i in range(150):
+        begin = rng.randrange(0, 2**32 - 1)
+        width = rng.choice([0, 1, 255, 4095, 65535, rng.randrange(0, 2**24)])
+        ranges.append((begin, min(2**32 - 1, begin + width), f"C{i % 40}", f"Name {i % 40}"))
+    ranges += [(b, e, "NEST", "Nested") for b, e, *_ in rng.sample(ranges, 10)]
+    probes = [rng.randrange(0, 2**32) for _ in range(400)]
+    probes += [b for b, *_ in ranges[:50]] + [e for _, e, *_ in ranges[:50]] + [e + 1 for _, e, *_ in ranges[:20]]
+    keys = spark.createDataFrame([(f"k{i}", n) for i, n in enumerate(probes)], "ip string, ip_num long")
+    rdf = spark.createDataFrame(ranges, "begin_ip_num long, end_ip_num long, country_code string, country_name string")
+    got = {r["ip"]: r["country_code"] for r in enrich.range_lookup(
+        keys, "ip", "ip_num", rdf, "begin_ip_num", "end_ip_num", ["country_code", "country_name"], bits).collect()}
+    for i, n in enumerate(probes):
+        holding = [(e - b, b, c, nm) for b, e, c, nm in ranges if b <= n <= e]
+        assert got[f"k{i}"] == (min(holding)[2] if holding else None)
