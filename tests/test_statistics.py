@@ -127,6 +127,9 @@ def test_distribution_functions_against_tables():
     assert dist.f_cdf(3.325834530413011, 5, 10) == pytest.approx(0.95, rel=1e-9)
     assert dist.normal_cdf(1.959963984540054) == pytest.approx(0.975, rel=1e-12)
     assert dist.ks_p_value(1.3580986393225505) == pytest.approx(0.05, rel=1e-6)
+    assert dist.f_sf(3.325834530413011, 5, 10) == pytest.approx(0.05, rel=1e-9)
+    assert dist.normal_two_sided_p(1.959963984540054) == pytest.approx(0.05, rel=1e-12)
+    assert 0 < dist.normal_two_sided_p(12.0) < 1e-30 and 0 < dist.f_sf(80.0, 50, 40) < 1e-20
 
 
 def test_fisher_matches_enumeration():

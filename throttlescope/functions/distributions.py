@@ -100,6 +100,20 @@ def f_cdf(f: float, d1: float, d2: float) -> float:
     return betainc(d1 / 2.0, d2 / 2.0, d1 * f / (d1 * f + d2))
 
 
+def f_sf(f: float, d1: float, d2: float) -> float:
+    """P(F >= f), from the complementary incomplete beta so small tails keep their precision."""
+    if f <= 0:
+        return 1.0
+    if math.isinf(f):
+        return 0.0
+    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+
+
+def normal_two_sided_p(z: float) -> float:
+    """2 min(Phi(z), 1 - Phi(z)), computed as erfc(|z| / sqrt 2) so small values do not vanish."""
+    return math.erfc(abs(z) / math.sqrt(2.0))
+
+
 def gammainc_upper(a: float, x: float) -> float:
     """Regularized upper incomplete gamma function Q(a, x)."""
     if x <= 0:

@@ -126,8 +126,8 @@ def variance_ratio_test(fact: DataFrame) -> DataFrame:
         f = p = None
         if vx is not None and vy:
             f = vx / vy
-            cdf = dist.f_cdf(f, nx - 1, ny - 1)
-            p = min(1.0, 2.0 * min(cdf, 1.0 - cdf))
+            lower, upper = dist.f_cdf(f, nx - 1, ny - 1), dist.f_sf(f, nx - 1, ny - 1)
+            p = min(1.0, 2.0 * min(lower, upper))
         out.append((d, f, int(nx) - 1 if nx else None, int(ny) - 1 if ny else None, p))
     return _one_row(fact, "direction string, f double, df1 bigint, df2 bigint, p_value double", out)
 
@@ -163,8 +163,7 @@ def rank_sum_test(fact: DataFrame) -> DataFrame:
             sigma = math.sqrt(nx * ny / 12.0 * (n + 1 - r["ties"] / (n * (n - 1))))
             if sigma > 0:
                 z = (diff - 0.5 * (1 if diff > 0 else -1 if diff < 0 else 0)) / sigma
-                phi = dist.normal_cdf(z)
-                p = 2.0 * min(phi, 1.0 - phi)
+                p = dist.normal_two_sided_p(z)
         out.append((d, w, z, p))
     return _one_row(fact, "direction string, w double, z double, p_value double", out)
 
