@@ -175,3 +175,31 @@ def test_kernel_density_matches_numpy(spark):
     dens = np.exp(-0.5 * ((grid[:, None] - xs[None, :]) / h) ** 2).sum(axis=1) / (len(xs) * h * math.sqrt(2 * math.pi))
     assert len(rows) == 512
     assert np.allclose([r["density"] for r in rows], dens, rtol=1e-6, atol=1e-15)
+
+
+def test_approximate_deciles_are_within_rank_bound(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from throttlescope.plans import jobs
+
+    d = f"{data_root}/sf0.01"
+    got = jobs.capacity_quantiles_approx_job(spark, d).collect()
+    from throttlescope.operators.records import grade_quality
+
+    tests = grade_quality(spark.read.parquet(f"{d}/probe_tests.parquet"))
+    kept = tests.filter(F.col("data_quality").isNull() | (F.col("data_quality") == 0))
+    located = {r["ip"]: r["country_code"] for r in jobs.locate_country_job(spark, d).collect()}
+    values = {}
+    for r in kept.select("ip", "upcapacity", "downcapacity").collect():
+        for direction in ("up", "down"):
+            v = r[f"{direction}capacity"]
+            if v is not None:
+                values.setdefault((located[r["ip"]], direction), []).append(float(v))
+    assert {(r["country_code"], r["direction"]) for r in got} == set(values)
+    for r in got:
+        xs = sorted(values[(r["country_code"], r["direction"])])
+        n = len(xs)
+        assert r["n"] == n
+        target = math.ceil(r["q"] * n)
+        ranks = [i + 1 for i, x in enumerate(xs) if x == r["value"]]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
