@@ -203,3 +203,30 @@ def test_approximate_deciles_are_within_rank_bound(spark, data_root):
         target = math.ceil(r["q"] * n)
         ranks = [i + 1 for i, x in enumerate(xs) if x == r["value"]]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_capacity_by_verdict_matches_exact_decimals(spark, data_root):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from throttlescope.plans import common, jobs
+
+    d = f"{data_root}/odd"
+    got = {(r["direction"], r["shaped"]): r for r in jobs.capacity_by_verdict_job(spark, d).collect()}
+    rows = common.analysis_rows(common.tables(spark, d)).select(
+        "upshaper", "downshaper", "upcapacity", "downcapacity").collect()
+    groups = {}
+    for r in rows:
+        for direction in ("up", "down"):
+            flag, cap = r[f"{direction}shaper"], r[f"{direction}capacity"]
+            if flag is not None and cap is not None:
+                groups.setdefault((direction, flag), []).append(cap)
+    assert set(got) == set(groups)
+    tenth = Decimal("0.1")
+    for key, xs in groups.items():
+        xs = sorted(xs)
+        n = len(xs)
+        median = xs[n // 2] if n % 2 else (xs[n // 2 - 1] + xs[n // 2]) / 2
+        mean = sum(xs) / Decimal(n)
+        assert got[key]["n"] == n
+        assert got[key]["median_capacity"] == median.quantize(tenth, rounding=ROUND_HALF_UP)
+        assert got[key]["mean_capacity"] == mean.quantize(tenth, rounding=ROUND_HALF_UP)
