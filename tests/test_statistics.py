@@ -230,3 +230,34 @@ def test_capacity_by_verdict_matches_exact_decimals(spark, data_root):
         assert got[key]["n"] == n
         assert got[key]["median_capacity"] == median.quantize(tenth, rounding=ROUND_HALF_UP)
         assert got[key]["mean_capacity"] == mean.quantize(tenth, rounding=ROUND_HALF_UP)
+
+
+def test_chi_square_and_correlation_tests_on_data(spark, data_root):
+    from throttlescope.plans import common, jobs
+
+    d = f"{data_root}/odd"
+    rows = common.analysis_rows(common.tables(spark, d)).select(
+        "upshaper", "downshaper", "upcapacity", "downcapacity").collect()
+    cells = {}
+    for r in rows:
+        if r["upshaper"] is not None and r["downshaper"] is not None:
+            cells[(r["downshaper"], r["upshaper"])] = cells.get((r["downshaper"], r["upshaper"]), 0) + 1
+    n = sum(cells.values())
+    stat = 0.0
+    for (dn, up), o in cells.items():
+        e = sum(v for (a, _), v in cells.items() if a == dn) * sum(v for (_, b), v in cells.items() if b == up) / n
+        diff = abs(o - e)
+        stat += (diff - min(0.5, diff)) ** 2 / e
+    chi = jobs.chi_square_test_job(spark, d).first()
+    assert chi["df"] == 1 and chi["statistic"] == pytest.approx(stat, rel=1e-9)
+    assert chi["p_value"] == pytest.approx(math.erfc(math.sqrt(stat / 2)), rel=1e-6)
+    pairs = np.array([(float(r["upcapacity"]), float(r["downcapacity"])) for r in rows
+                      if r["upcapacity"] is not None and r["downcapacity"] is not None])
+    r = np.corrcoef(pairs[:, 0], pairs[:, 1])[0, 1]
+    got = jobs.correlation_test_job(spark, d).first()
+    k = len(pairs)
+    assert got["n"] == k and got["r"] == pytest.approx(r, rel=1e-9)
+    assert got["t"] == pytest.approx(r * math.sqrt((k - 2) / (1 - r * r)), rel=1e-9)
+    half = 1.959963984540054 / math.sqrt(k - 3)
+    assert got["low"] == pytest.approx(math.tanh(math.atanh(r) - half), rel=1e-9)
+    assert got["high"] == pytest.approx(math.tanh(math.atanh(r) + half), rel=1e-9)
