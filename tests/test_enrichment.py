@@ -64,3 +64,29 @@ def test_whois_lines_resolve_to_lowest_as(spark):
     two = got["192.0.2.2"]
     assert two["as_number"] is None and two["country_code"] is None and two["alloc_date"] is None
     assert two["as_name"] is None and len(got) == 2
+
+
+def test_hourly_rates_match_plain_python(spark, data_root):
+    from throttlescope.plans import common
+
+    d = f"{data_root}/odd"
+    rows = common.analysis_rows(common.tables(spark, d)).select(
+        "local_date_test", "upshaper", "downshaper").collect()
+    want = {}
+    for r in rows:
+        if r["local_date_test"] is None:
+            continue
+        h = want.setdefault(r["local_date_test"].hour, {"n": 0, "e": [], "u": [], "d": []})
+        h["n"] += 1
+        up, down = r["upshaper"], r["downshaper"]
+        either = True if (up or down) else (False if up is False and down is False else None)
+        for key, v in (("e", either), ("u", up), ("d", down)):
+            if v is not None:
+                h[key].append(float(v))
+    got = {r["hour"]: r for r in jobs.hourly_shaping_rates_job(spark, d).collect()}
+    assert set(got) == set(want)
+    for hour, h in want.items():
+        assert got[hour]["tests"] == h["n"]
+        for key, col in (("e", "either_rate"), ("u", "up_rate"), ("d", "down_rate")):
+            expected = sum(h[key]) / len(h[key]) if h[key] else None
+            assert (got[hour][col] is None) if expected is None else abs(got[hour][col] - expected) < 1e-12
