@@ -25,7 +25,7 @@ from .vocabulary import Vocabulary, broadcast_vocabulary
 PIECE_CHARS = 16_384
 WORD_LETTERS = 2_048
 #: Words whose encoding a task remembers; beyond that it starts to remember anew.
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 200_000
 
 
 class Encoder(dict):

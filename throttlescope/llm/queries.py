@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, token_counts
+from . import bpe, language, personal, quality, secrets, token_counts
 
 MAX_TOKENS = 1024
+GOOD = 0.7
 
 
 def vocabulary_path(name: str) -> str:
@@ -35,3 +36,51 @@ def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
     counted = token_counts.count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary_path("byte_bpe_50k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
+
+
+def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text", *columns)
+
+
+def _fold(folds: int):
+    """A fold of documents that depends on their ids alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _joined(spans):
+    """Spans as text: kind:start:end, separated by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def _count(spans, kind: str):
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, each distinct text scanned once."""
+    found, _ = secrets.scan_versions(_documents(spark, data_dir))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    return found.select("doc_id", *(_count(base, kind) for kind in secrets.BASE_KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def predict_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; ``held_out`` marks the others."""
+    documents = _documents(spark, data_dir, "lang")
+    model = language.fit(documents.where(_fold(3) != 1))
+    predicted = language.predict(documents.select("doc_id", "text"), model)
+    return predicted.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones; ``held_out`` marks the others."""
+    documents = _documents(spark, data_dir)
+    model = quality.fit(documents, read_table(spark, data_dir, "labels").where(_fold(4) != 2))
+    return quality.score(documents, model, keep_text=False).select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    documents = _documents(spark, data_dir)
+    found = personal.find(documents, personal.fit(documents))
+    base = F.filter("spans", lambda s: s["base"])
+    return found.select("doc_id", *(_count(base, kind) for kind in personal.KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
