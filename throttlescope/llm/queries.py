@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, language, personal, quality, secrets, token_counts
+from . import bpe, language, personal, quality, secrets, similar, token_counts
 
 MAX_TOKENS = 1024
 GOOD = 0.7
@@ -84,3 +84,8 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
     found = personal.find(documents, personal.fit(documents))
     base = F.filter("spans", lambda s: s["base"])
     return found.select("doc_id", *(_count(base, kind) for kind in personal.KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more, as connected components."""
+    return similar.near_duplicates(_documents(spark, data_dir), words=4, threshold=0.85)
