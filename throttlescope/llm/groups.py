@@ -1,8 +1,8 @@
 """Finding similar rows through bounded groups, and the connected components of their links.
 
 Rows that might be similar share keys. They are parted into groups of at most about ``GROUP_ROWS`` rows around the row they share
-most keys with. A matrix of keys and groups then tells which groups to open together; each pair of rows lies in just one pair of groups,
-so whoever opens these sees every candidate pair once, and no pair of rows is ever shuffled.
+most keys with. A matrix of keys and groups then tells which other groups a row must be compared with. Every candidate pair
+meets in one task, as a row and a member of the group it asks, and no pair of rows is ever shuffled.
 """
 
 from __future__ import annotations
@@ -16,32 +16,40 @@ from ..functions.sizing import materialize
 GROUP_ROWS = 512
 
 
-def group_pairs(rows: DataFrame, own: str = "keys", asked: str | None = None, group_rows: int = GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Parts rows (``id``, array ``own``) into groups and pairs up the groups that share a key.
+def similar_groups(rows: DataFrame, own: str = "keys", asked: str | None = None, least_shared: int = 1, group_rows: int = GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Parts rows (``id``, array ``own``) into groups and finds the groups that each row must also be compared with.
 
-    With ``asked``, rows also look for those keys among the others' own. Returns (``id``, ``group``) for rows that share a key with any other,
-    and distinct (``a``, ``b``) with ``a <= b``.
+    With ``asked``, rows also look for those keys among the others' own. Rows that share fewer than ``least_shared`` keys with others, or with a
+    group as a whole, cannot match there. Returns (``id``, ``group``) of the rows, and as (``id``, ``group``) what they ask; of two rows in different
+    groups that share enough keys just one asks.
     """
     keys = rows.select("id", F.explode(own).alias("key"), F.lit(True).alias("own")).distinct()
     if asked:
         keys = keys.unionByName(rows.select("id", F.explode(asked).alias("key"), F.lit(False).alias("own")).distinct())
     shared = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.max("own").alias("held")).where("hub < last and held")
     held = materialize(keys.join(shared.select("key", "hub"), "key"))
-    closest = held.groupBy("id", "hub").agg(F.count(F.lit(1)).alias("n")).groupBy("id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub")))["hub"].alias("hub"))
+    near = held.groupBy("id", "hub").agg(F.count_distinct("key").alias("n") if asked else F.count(F.lit(1)).alias("n")).groupBy("id")
+    closest = near.agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("most"), F.sum("n").alias("n")).where(F.col("n") >= least_shared).select("id", (-F.col("most.hub")).alias("hub"))
     sizes = closest.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / group_rows).alias("parts"))
     groups = materialize(closest.join(sizes, "hub").select("id", F.xxhash64("hub", F.pmod(F.xxhash64("id"), "parts")).alias("group")))
-    matrix = held.join(groups, "id").select("key", "group", "own").distinct()
-    a, b = matrix.select("key", F.col("group").alias("x")), matrix.where("own").select("key", F.col("group").alias("y"))
-    return groups, a.join(b, "key").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    placed = held.join(groups, "id")
+    matrix = placed.select("key", F.col("group").alias("other"), F.col("own").alias("other_own")).distinct()
+    meets = placed.join(matrix, "key").where((F.col("group") < F.col("other")) & (F.col("own") | F.col("other_own")))
+    asks = meets.groupBy("id", "other").agg(F.count_distinct("key").alias("n") if asked else F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_shared)
+    return groups, asks.select("id", F.col("other").alias("group"))
 
 
-def open_pairs(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Brings the members (with ``group``) of each pair of groups together: their columns, ``a``, ``b``, and ``side`` 0 for those of ``a``.
+def open_groups(members: DataFrame, groups: DataFrame, asks: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Brings the rows of each group and those that ask it together, by ``group`` and ``part``; ``asks`` tells them apart.
 
-    The members of a group paired with itself come once, on side 0.
+    A group that many rows ask is opened in several parts, each with all its members and some of the askers, so that no
+    task gets more than about twice ``group_rows`` rows.
     """
-    sides = pairs.select("a", "b", F.explode(F.when(F.col("a") == F.col("b"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))).alias("side"))
-    return members.join(sides.withColumn("group", F.when(F.col("side") == 0, F.col("a")).otherwise(F.col("b"))), "group").drop("group")
+    asks = materialize(asks)
+    parts = asks.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / group_rows).cast("int").alias("parts"))
+    askers = asks.join(parts, "group").select("id", "group", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(True).alias("asks"))
+    own = groups.join(parts, "group", "left").select("id", "group", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"), F.lit(False).alias("asks"))
+    return members.join(own.unionByName(askers), "id")
 
 
 def smallest_linked(ids: np.ndarray, links: np.ndarray) -> np.ndarray:

@@ -2,12 +2,12 @@
 
 Documents with the same set of n-grams are one to begin with. Of each remaining set, tokens are drawn
 (triples of its smallest hashes in fixed ranges) that two sets above the threshold almost surely share. Similar documents form
-groups; the matrix of tokens and groups bounds what a document can share with a group, and only groups that share a token and
-have sets of fitting size are opened. There all intersections are counted exactly, with one product of matrices over the union of
+groups; the matrix of tokens and groups bounds what a document can share with a group's union, and only groups that share enough and
+have sets of fitting size are opened to it. There all intersections are counted exactly, with one product of matrices over the union of
 the n-grams that occur more than once.
 
-With ``BANDS`` triples, a pair at a similarity of 0.85 shares none with a chance of about 1e-10, and more similar pairs with a far
-smaller one. All pairs that are compared are decided exactly.
+Of ``BANDS`` triples, a pair at a similarity of 0.85 shares 15 on average and fewer than ``LEAST_SHARED`` with a chance of about 1e-7; at 0.8
+that is 1e-5. More similar pairs are missed far less. All pairs that are compared are decided exactly.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from ..functions.sizing import materialize
 from .frames import column, map_text
-from .groups import components, group_pairs, open_pairs, smallest_linked
+from .groups import components, open_groups, similar_groups, smallest_linked
 from .text import mix, word_runs
 
 BANDS, PER_BAND = 24, 3
+#: Tokens that a set must share with a group's union for the group to be opened to it.
+LEAST_SHARED = 3
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -98,18 +100,18 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
     full = measured.where("n > 0 and id is not null")
     firsts = materialize(full.groupBy("n", "same").agg(F.min("id").alias("first")))
     alone = full.join(firsts.select(F.col("first").alias("id"), "n", "same"), ["id", "n", "same"]).dropDuplicates(["id", "n", "same"])
-    groups, pairs = group_pairs(alone.select("id", "keys"))
+    groups, asks = similar_groups(alone.select("id", "keys"), least_shared=LEAST_SHARED)
 
-    sized = groups.join(alone.select("id", "n"), "id").groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    fits = lambda a, b: F.col(f"{a}.high") >= threshold * F.col(f"{b}.low")
-    pairs = pairs.join(sized.alias("s"), F.col("a") == F.col("s.group")).join(sized.alias("t"), F.col("b") == F.col("t.group")).where(fits("s", "t") & fits("t", "s")).select("a", "b")
+    sizes = alone.select("id", "n")
+    ranges = groups.join(sizes, "id").groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    asks = asks.join(sizes, "id").join(ranges, "group").where((F.col("n") >= threshold * F.col("low")) & (F.col("high") >= threshold * F.col("n"))).select("id", "group")
 
     def sets():
         return lambda array: [pa.array([s.tobytes() for s in gram_sets(array, words)], pa.binary())]
 
-    members = map_text(plain.join(groups, "id").where("text is not null"), "text", "grams binary", sets)
-    opened = open_pairs(members, materialize(pairs))
-    links = opened.groupBy("a", "b").applyInArrow(lambda table: link_sets(table, threshold), "u long, v long")
+    members = map_text(plain.where("text is not null").join(groups.select("id"), "id"), "text", "grams binary", sets)
+    opened = open_groups(members, groups, asks).select("group", "part", "id", "grams")
+    links = opened.groupBy("group", "part").applyInArrow(lambda table: link_sets(table, threshold), "u long, v long")
     same = full.join(firsts, ["n", "same"]).where("id <> first").select(F.col("id").alias("u"), F.col("first").alias("v"))
     found = components(links.unionByName(same))
     return measured.select("id", "n").join(found, "id", "left").select(
