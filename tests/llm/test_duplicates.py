@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from throttlescope.llm import similar
-from throttlescope.llm.groups import components
+from throttlescope.llm import contamination, lattice, passages, similar
+from throttlescope.llm.groups import components, smallest_linked
 
 BLANKS = r"[^ \t-\r]+"
 
@@ -69,3 +70,67 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 200), (200, 3)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "u long, v long")).collect()}
     assert found == {**{i: 10 for i in range(11, 61)}, **{i: 100 for i in range(101, 140)}, 200: 3}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_repeated_passages(spark, seed):
+    texts = [*made_up_documents(seed), "the " * 200, "x the " * 90, "the " * 130]
+    size = 50
+    words = [re.findall(BLANKS, t or "") for t in texts]
+    first = {}
+    for i, w in enumerate(words):
+        for j in range(len(w) - size + 1):
+            first.setdefault(tuple(w[j : j + size]), i)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    rows = {r.doc_id: r for r in passages.remove_repeats(frame).collect()}
+    assert len(rows) == len(texts)
+    removed = 0
+    for i, w in enumerate(words):
+        gone = {k for j in range(len(w) - size + 1) if first[tuple(w[j : j + size])] < i for k in range(j, j + size)}
+        kept = [x for k, x in enumerate(w) if k not in gone]
+        assert (rows[i].n_words, rows[i].n_removed, rows[i].kept) == (len(w), len(gone), " ".join(kept)), i
+        removed += len(gone)
+    assert removed > 500
+
+
+def test_leaks_in_any_order(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdef") for _ in range(6))
+    fresh = lambda n: [word() for _ in range(n)]
+    item, other = fresh(40), fresh(30)
+    texts = {
+        0: fresh(50) + item + fresh(50), 1: fresh(9) + item[20:] + fresh(9) + item[:20] + fresh(3), 2: item[:25] + fresh(100), 3: [w.upper() for w in item],
+        4: fresh(500), 5: other + item, 6: sum(([*item[i : i + 4], "cut"] for i in range(0, 40, 4)), []),
+    }
+    rows = [(i, " ".join(t), "mine") for i, t in texts.items()] + [(7, None, ""), (8, "", "")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, leaks string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other)), (3, "too short"), (4, None), (5, "")], "item_id long, text string")
+    found = {r.doc_id: {x.item: (round(x.coverage, 3), x.tiles) for x in r.leaks} for r in contamination.find_leaks(frame, benchmark).collect()}
+    assert found == {0: {1: (1.0, 1)}, 1: {1: (1.0, 2)}, 2: {}, 3: {1: (1.0, 1)}, 4: {}, 5: {1: (1.0, 1), 2: (1.0, 1)}, 6: {}, 7: {}, 8: {}}
+    none = contamination.find_leaks(frame, benchmark.where("item_id > 9"))
+    assert none.where("size(leaks) > 0").count() == 0 and none.count() == 9
+
+
+def test_near_vectors(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding")
+    odd = [(-1, None), (-2, []), (-3, [0.0] * 64), (-4, [1.0, None] * 32), (-5, [float("nan")] * 64), (-6, [float("inf")] * 64), (-7, [1.0, 2.0]), (-8, [2.0, 4.0]), (-9, [1e-200] * 64)]
+    both = table.withColumn("embedding", table.embedding.cast("array<double>")).unionByName(spark.createDataFrame(odd, "vec_id long, embedding array<double>"))
+    rows = {r.vec_id: r for r in lattice.near_vectors(both).collect()}
+    data = sorted((r.vec_id, r.embedding) for r in table.collect())
+    ids, x = [i for i, _ in data], np.array([v for _, v in data], float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    linked = x @ x.T >= 0.95
+    np.fill_diagonal(linked, False)
+    assert len(rows) == len(data) + len(odd)
+    assert [rows[i].n_links for i in ids] == linked.sum(axis=1).tolist()
+    assert [rows[i].component_id for i in ids] == smallest_linked(np.array(ids), linked).tolist()
+    assert all(rows[i].n_links == 0 and rows[i].kept for i in range(-6, 0)) and rows[-7].component_id == -8
+
+
+def test_nearest_lattice_point():
+    rng = np.random.default_rng(2)
+    x = rng.uniform(-3, 3, (400, 8))
+    point = lattice.nearest_point(x)
+    own = ((x - point) ** 2).sum(axis=1)
+    others = ((x[:, None] - point[:, None] - lattice.NEIGHBOURS[None]) ** 2).sum(axis=2).min(axis=1)
+    assert len(lattice.NEIGHBOURS) == 240 and (own <= others + 1e-9).all() and own.max() <= 1 + 1e-9

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, language, personal, quality, secrets, similar, token_counts
+from . import bpe, contamination, language, lattice, passages, personal, quality, secrets, similar, token_counts
 
 MAX_TOKENS = 1024
 GOOD = 0.7
@@ -89,3 +89,19 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more, as connected components."""
     return similar.near_duplicates(_documents(spark, data_dir), words=4, threshold=0.85)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 50 words and more that an earlier document has."""
+    return passages.remove_repeats(_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold at least four fifths of a benchmark item, with the items."""
+    found = contamination.find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", F.col("leak.item").alias("item_id"), "leak.coverage", "leak.tiles")
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more, as connected components of which one vector is kept."""
+    return lattice.near_vectors(read_table(spark, data_dir, "embeddings"))
