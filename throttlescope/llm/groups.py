@@ -1,7 +1,7 @@
 """Finding similar rows through bounded groups, and the connected components of their links.
 
-Rows that might be similar share keys. They are parted into groups of at most about ``GROUP_ROWS`` rows around the row they share
-most keys with. A matrix of keys and groups then tells which other groups a row must be compared with. Every candidate pair
+Rows that might be similar share keys. They are parted into groups of at most about ``GROUP_ROWS`` rows around the smallest row
+that they share several keys with, so that a large family of similar rows makes few groups. A matrix of keys and groups then tells which other groups a row must be compared with. Every candidate pair
 meets in one task, as a row and a member of the group it asks, and no pair of rows is ever shuffled.
 """
 
@@ -29,7 +29,8 @@ def similar_groups(rows: DataFrame, own: str = "keys", asked: str | None = None,
     shared = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.max("own").alias("held")).where("hub < last and held")
     held = materialize(keys.join(shared.select("key", "hub"), "key"))
     near = held.groupBy("id", "hub").agg(F.count_distinct("key").alias("n") if asked else F.count(F.lit(1)).alias("n")).groupBy("id")
-    closest = near.agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("most"), F.sum("n").alias("n")).where(F.col("n") >= least_shared).select("id", (-F.col("most.hub")).alias("hub"))
+    few = F.greatest(F.lit(max(2, least_shared)) - F.col("n"), F.lit(0))
+    closest = near.agg(F.min(F.struct(few.alias("few"), "hub"))["hub"].alias("hub"), F.sum("n").alias("n")).where(F.col("n") >= least_shared).select("id", "hub")
     sizes = closest.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / group_rows).alias("parts"))
     groups = materialize(closest.join(sizes, "hub").select("id", F.xxhash64("hub", F.pmod(F.xxhash64("id"), "parts")).alias("group")))
     placed = held.join(groups, "id")
