@@ -19,8 +19,8 @@ GROUP_ROWS = 512
 def similar_groups(rows: DataFrame, own: str = "keys", asked: str | None = None, least_shared: int = 1, group_rows: int = GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
     """Parts rows (``id``, array ``own``) into groups and finds the groups that each row must also be compared with.
 
-    With ``asked``, rows also look for those keys among the others' own. Rows that share fewer than ``least_shared`` keys with others, or with a
-    group as a whole, cannot match there. Returns (``id``, ``group``) of the rows, and as (``id``, ``group``) what they ask; of two rows in different
+    With ``asked``, rows also look for those keys among the others' own. Rows that share fewer than ``least_shared`` keys with others match none,
+    nor can a row match in a group whose union of keys shares fewer with it. Returns (``id``, ``group``) of the rows, and as (``id``, ``group``) what they ask; of two rows in different
     groups that share enough keys just one asks.
     """
     keys = rows.select("id", F.explode(own).alias("key"), F.lit(True).alias("own")).distinct()
@@ -33,11 +33,15 @@ def similar_groups(rows: DataFrame, own: str = "keys", asked: str | None = None,
     closest = near.agg(F.min(F.struct(few.alias("few"), "hub"))["hub"].alias("hub"), F.sum("n").alias("n")).where(F.col("n") >= least_shared).select("id", "hub")
     sizes = closest.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / group_rows).alias("parts"))
     groups = materialize(closest.join(sizes, "hub").select("id", F.xxhash64("hub", F.pmod(F.xxhash64("id"), "parts")).alias("group")))
-    placed = held.join(groups, "id")
-    matrix = placed.select("key", F.col("group").alias("other"), F.col("own").alias("other_own")).distinct()
-    meets = placed.join(matrix, "key").where((F.col("group") < F.col("other")) & (F.col("own") | F.col("other_own")))
-    asks = meets.groupBy("id", "other").agg(F.count_distinct("key").alias("n") if asked else F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_shared)
-    return groups, asks.select("id", F.col("other").alias("group"))
+    matrix = materialize(held.join(groups, "id").select("key", "group", "own").distinct())
+    others = matrix.select("key", F.col("group").alias("other"), F.col("own").alias("other_own"))
+    meets = matrix.join(others, "key").where((F.col("group") < F.col("other")) & (F.col("own") | F.col("other_own")))
+    pairs = meets.groupBy("group", "other").agg(F.count_distinct("key").alias("n") if asked else F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_shared)
+    asks = groups.join(pairs, "group").select("id", F.col("other").alias("group"))
+    unions = matrix.groupBy("group").agg(F.collect_set("key").alias("union"))
+    mine = held.groupBy("id").agg(F.collect_set("key").alias("mine"))
+    bound = F.size(F.array_intersect("mine", "union"))
+    return groups, asks.join(mine, "id").join(unions, "group").where(bound >= least_shared).select("id", "group")
 
 
 def open_groups(members: DataFrame, groups: DataFrame, asks: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
