@@ -255,3 +255,31 @@ def test_archive_files_as_batch_and_stream(spark, scratch):
              .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
     query.awaitTermination()
     assert seen == [ARCHIVE]
+
+
+def test_damaged_headers_reject_the_whole_archive(spark):
+    """A tar whose second or third header is damaged or cut yields no logs, whatever came before the damage."""
+    import gzip
+
+    whole = gzip.decompress(_tgz([(f"192.0.2.{i}_20140330T01:30:00.txt", BASE) for i in range(3)]))
+    second = 2 * tarfile.BLOCKSIZE
+    cases = {
+        "whole.tgz": whole, "no_end_blocks.tgz": whole[: 3 * second],
+        "bad_second.tgz": whole[:second] + b"\xff" * 300 + whole[second + 300 :], "bad_third.tgz": whole[: 2 * second + 100] + b"9" * 60 + whole[2 * second + 160 :],
+        "cut_header.tgz": whole[: second + 200],
+    }
+    frame = spark.createDataFrame([(name, gzip.compress(data)) for name, data in cases.items()], ARCHIVE_SCHEMA)
+    got = {}
+    for r in unpack_archives(frame).collect():
+        got.setdefault(r["archive"], []).append(r["status"])
+    assert got == {"whole.tgz": ["ok"] * 3, "no_end_blocks.tgz": ["ok"] * 3, "bad_second.tgz": ["corrupt_archive"],
+                   "bad_third.tgz": ["corrupt_archive"], "cut_header.tgz": ["corrupt_archive"]}
+
+
+def test_rejects_of_a_run_without_pending_archives(spark, data_root, scratch):
+    from throttlescope.plans import jobs
+
+    for name in ("probe_archives", "country_ranges", "country_zones"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{scratch}/probe_archives.parquet").select("path").write.parquet(f"{scratch}/archive_ledger.parquet")
+    assert jobs.write_rejects_job(spark, scratch).collect() == []

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from throttlescope.operators import models
 
@@ -88,7 +89,8 @@ def test_isp_factor_model_matches_numpy_irls(spark):
     fact = spark.createDataFrame(rows, "ip string, isp_name string, upshaper boolean, downshaper boolean, "
                                        "upcapacity double, downcapacity double, client_version int, sleeptime double")
     big = sorted({r[1] for r in rows if sum(1 for q in rows if q[1] == r[1]) > 300})
-    got = {r["term"]: r["coefficient"] for r in models.shaping_model_big_isps(fact, min_tests=300).collect()}
+    unnamed = fact.limit(400).withColumn("isp_name", F.lit(None).cast("string"))  # a large ISP without a name is left out
+    got = {r["term"]: r["coefficient"] for r in models.shaping_model_big_isps(fact.unionByName(unnamed), min_tests=300).collect()}
     per_ip = {}
     for ip, isp, up, _, uc, dc, v, s in rows:
         if isp in big:

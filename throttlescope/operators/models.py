@@ -125,8 +125,11 @@ def shaping_model(fact: DataFrame) -> DataFrame:
 
 
 def shaping_model_big_isps(fact: DataFrame, min_tests: int = 1000) -> DataFrame:
-    """The shaping model over ISPs with more than ``min_tests`` rows, with the ISP as a factor."""
-    big = fact.groupBy("isp_name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > min_tests)
+    """The shaping model over ISPs with more than ``min_tests`` rows, with the ISP as a factor.
+
+    Tests of an ISP without a name are left out.
+    """
+    big = fact.filter(F.col("isp_name").isNotNull()).groupBy("isp_name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > min_tests)
     rows = fact.join(F.broadcast(big.select("isp_name")), "isp_name", "left_semi")
     table = ip_shaping_table(rows, ["isp_name"])
     names = sorted(r[0] for r in big.select("isp_name").collect())  # one row per large ISP

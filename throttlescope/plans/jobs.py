@@ -439,7 +439,7 @@ def write_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                    t.country_ranges, t.country_zones)
     path = _run_dir(spark, "rejects") + "/rejects"
     writers.write_rejects(batch.rejects, path)
-    return spark.read.parquet(path).select("reason", "archive", "file_name")
+    return spark.read.schema(batch.rejects.schema).parquet(path).select("reason", "archive", "file_name")
 
 
 def export_wide_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
