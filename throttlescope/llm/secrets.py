@@ -51,10 +51,8 @@ def found_spans(text: Column, rank: int) -> Column:
 
 
 def scan(contents: DataFrame) -> DataFrame:
-    """Findings of every content (``blob``, ``text``) under the current rules: the ledger's new rows."""
-    hinted = contents.withColumn("hinted", F.col("text").rlike(HINT))
-    spans = F.sort_array(F.concat(*(found_spans(F.col("text"), i) for i in range(len(RULES)))))
-    return hinted.select("blob", F.lit(RULE_VERSION).alias("rules"), F.when(F.col("hinted"), spans).otherwise(F.expr(f"cast(array() as {SPANS})")).alias("spans"))
+    """Findings of every content (``blob``, ``text``) under the current rules."""
+    return contents.select("blob", F.lit(RULE_VERSION).alias("rules"), F.sort_array(F.concat(*(found_spans(F.col("text"), i) for i in range(len(RULES))))).alias("spans"))
 
 
 def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -69,8 +67,10 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, text: st
     if ledger is not None:
         seen = ledger.where(F.col("rules") == RULE_VERSION).select("blob")
         contents = contents.join(seen, "blob", "left_anti")
-    new = materialize(scan(contents.dropDuplicates(["blob"])))
-    known = new if ledger is None else new.unionByName(ledger.where(F.col("rules") == RULE_VERSION).select("blob", "rules", "spans"))
-    with_findings = known.where(F.size("spans") > 0).select("blob", "spans")
+    found = materialize(scan(contents.dropDuplicates(["blob"])))
+    scanned = addressed.select("blob").distinct() if ledger is None else addressed.select("blob").distinct().join(seen, "blob", "left_anti")
     nothing = F.expr(f"cast(array() as {SPANS})")
+    new = scanned.join(found, "blob", "left").select("blob", F.lit(RULE_VERSION).alias("rules"), F.coalesce("spans", nothing).alias("spans"))
+    known = found if ledger is None else found.unionByName(ledger.where(F.col("rules") == RULE_VERSION).select("blob", "rules", "spans"))
+    with_findings = known.where(F.size("spans") > 0).select("blob", "spans")
     return addressed.join(with_findings, "blob", "left").withColumn("spans", F.coalesce("spans", nothing)), new
