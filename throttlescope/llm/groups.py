@@ -16,9 +16,10 @@ from ..functions.sizing import materialize
 GROUP_ROWS = 512
 
 
-def similar_groups(rows: DataFrame, own: str = "keys", asked: str | None = None, least_shared: int = 1, group_rows: int = GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+def similar_groups(rows: DataFrame, own: str = "keys", asked: str | None = None, least_shared: int = 1, size_ratio: float = 0.0, group_rows: int = GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
     """Parts rows (``id``, array ``own``) into groups and finds the groups that each row must also be compared with.
 
+    With ``size_ratio``, rows have a size ``n``, and only rows whose sizes differ by no more than that ratio match.
     With ``asked``, rows also look for those keys among the others' own. Rows that share fewer than ``least_shared`` keys with others match none,
     nor can a row match in a group whose union of keys shares fewer with it. Returns (``id``, ``group``) of the rows, and as (``id``, ``group``) what they ask; of two rows in different
     groups that share enough keys just one asks.
@@ -37,7 +38,16 @@ def similar_groups(rows: DataFrame, own: str = "keys", asked: str | None = None,
     others = matrix.select("key", F.col("group").alias("other"), F.col("own").alias("other_own"))
     meets = matrix.join(others, "key").where((F.col("group") < F.col("other")) & (F.col("own") | F.col("other_own")))
     pairs = meets.groupBy("group", "other").agg(F.count_distinct("key").alias("n") if asked else F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_shared)
-    asks = groups.join(pairs, "group").select("id", F.col("other").alias("group"))
+    if size_ratio:
+        sizes = rows.select("id", "n").distinct()
+        ranges = materialize(groups.join(sizes, "id").groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high")))
+        of_other = ranges.select(F.col("group").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+        pairs = pairs.join(ranges, "group").join(of_other, "other").where((F.col("high") >= size_ratio * F.col("other_low")) & (F.col("other_high") >= size_ratio * F.col("low")))
+        pairs = pairs.select("group", "other", "other_low", "other_high")
+        fitting = groups.join(sizes, "id").join(pairs, "group").where((F.col("n") >= size_ratio * F.col("other_low")) & (F.col("other_high") >= size_ratio * F.col("n")))
+    else:
+        fitting = groups.join(pairs, "group")
+    asks = fitting.select("id", F.col("other").alias("group"))
     unions = matrix.groupBy("group").agg(F.collect_set("key").alias("union"))
     mine = held.groupBy("id").agg(F.collect_set("key").alias("mine"))
     bound = F.size(F.array_intersect("mine", "union"))

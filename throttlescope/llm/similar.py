@@ -100,11 +100,7 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
     full = measured.where("n > 0 and id is not null")
     firsts = materialize(full.groupBy("n", "same").agg(F.min("id").alias("first")))
     alone = full.join(firsts.select(F.col("first").alias("id"), "n", "same"), ["id", "n", "same"]).dropDuplicates(["id", "n", "same"])
-    groups, asks = similar_groups(alone.select("id", "keys"), least_shared=LEAST_SHARED)
-
-    sizes = alone.select("id", "n")
-    ranges = groups.join(sizes, "id").groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    asks = asks.join(sizes, "id").join(ranges, "group").where((F.col("n") >= threshold * F.col("low")) & (F.col("high") >= threshold * F.col("n"))).select("id", "group")
+    groups, asks = similar_groups(alone.select("id", "keys", "n"), least_shared=LEAST_SHARED, size_ratio=threshold)
 
     def sets():
         return lambda array: [pa.array([s.tobytes() for s in gram_sets(array, words)], pa.binary())]
