@@ -1,7 +1,7 @@
 """Near-duplicate vectors by lattice hashing.
 
 Each table projects the unit vectors to eight random dimensions per block and decodes these to the nearest point of the E8 lattice, the
-densest packing there is. Near vectors mostly fall into one cell; others are met by also probing the neighbouring cells that are nearest.
+densest packing there is. Near vectors mostly fall into one cell; others are met by also probing, block by block, the nearest neighbouring cell.
 Vectors that share cells form groups, whose members are compared by their exact cosine in double precision.
 """
 
@@ -20,9 +20,10 @@ from .frames import column
 from .groups import components, open_groups, similar_groups, smallest_linked
 from .text import mix
 
-TABLES, BLOCKS, PROBES = 8, 2, 6
+#: Three blocks keep unrelated vectors apart: with two, the chance that they share a cell is some thirty times as high.
+TABLES, BLOCKS = 12, 3
 #: Cell size against vectors of length 1: two vectors at a cosine of 0.95 lie about half a cell apart in each block.
-CELL = 0.28
+CELL = 0.32
 
 
 def shortest_vectors() -> np.ndarray:
@@ -63,7 +64,7 @@ def _key(table: int, points: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def cells(vectors: np.ndarray, tables: int = TABLES, blocks: int = BLOCKS, cell: float = CELL, probes: int = PROBES) -> tuple[np.ndarray, np.ndarray]:
+def cells(vectors: np.ndarray, tables: int = TABLES, blocks: int = BLOCKS, cell: float = CELL) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the cells that unit vectors lie in, one a table, and of the neighbouring cells to probe."""
     rng = np.random.Generator(np.random.PCG64(8))
     width = 8 * blocks
@@ -74,14 +75,9 @@ def cells(vectors: np.ndarray, tables: int = TABLES, blocks: int = BLOCKS, cell:
         x = vectors @ directions / cell + shift
         point = np.concatenate([nearest_point(x[:, i : i + 8]) for i in range(0, width, 8)], axis=1)
         own.append(_key(table, point))
-        off = x - point
-        gain = np.concatenate([off[:, i : i + 8] @ NEIGHBOURS.T for i in range(0, width, 8)], axis=1)
-        best = np.argpartition(-gain, probes, axis=1)[:, :probes]
-        for move in best.T:
+        for i in range(0, width, 8):
             moved = point.copy()
-            for block in range(blocks):
-                rows = np.flatnonzero(move // 240 == block)
-                moved[rows, 8 * block : 8 * block + 8] += NEIGHBOURS[move[rows] % 240]
+            moved[:, i : i + 8] += NEIGHBOURS[((x - point)[:, i : i + 8] @ NEIGHBOURS.T).argmax(axis=1)]
             near.append(_key(table, moved))
     return np.column_stack(own), np.column_stack(near)
 
