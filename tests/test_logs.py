@@ -103,30 +103,24 @@ def _brute_force(archive, file_name, text):
             vals = ["FALSE", None, None, None]
             nxt = lines[i + 1] if i + 1 < len(lines) else None
             if nxt is not None and nxt.startswith("Median received rate"):
-                med = grab(r"Median received rate. ([0-9]*) [KkBbPpSs]*", nxt)
-        elif re.match(rf"{label}. Burst size. [0-9]* ", line, re.S):
-            m = re.match(rf"{label}: Burst size: ([0-9]*) [KkBb]*; Shaping rate: ([0-9]*) [KkBbPpSs]*", line, re.S)
-            vals = ["TRUE", m.group(1), m.group(1), m.group(2)] if m else ["", "", "", ""]
-        elif re.match(rf"{label}. Burst size. [0-9]*-[0-9]* ", line, re.S):
-            m = re.match(rf"{label}: Burst size: ([0-9]*)-([0-9]*) [KkBb]*; Shaping rate: ([0-9]*) [KkBbPpSs]*",
-                         line, re.S)
-            vals = ["TRUE", m.group(1), m.group(2), m.group(3)] if m else ["", "", "", ""]
+                med = grab(r"Median received rate: (\d+) Kbps", nxt)
+        elif m := re.match(rf"{label}: Burst size: (\d+)(-\d+)? KB(; Shaping rate: (\d+) Kbps)?", line):
+            vals = ["TRUE", m[1], (m[2] or m[1]).strip("-"), m[4]] if m[3] else [""] * 4
         else:
             vals = [None] * 4
         f.update({f"{d}shaper": vals[0], f"min{d}burstsize": vals[1], f"max{d}burstsize": vals[2],
                   f"{d}shapingrate": vals[3], f"{d}medianrate": med})
     for d in ("up", "down"):
         _, line = first(f"{d}stream capacity", lines)
-        f[f"{d}capacity"] = None if line is None else grab(rf"{d}stream capacity. ([0-9]*\.[0-9]*) [KkBbPpSs]*", line)
+        f[f"{d}capacity"] = None if line is None else grab(rf"{d}stream capacity: (\d*\.\d*) Kbps", line)
     _, line = first("sleep time resolution", lines[:3])
-    f["sleeptime"] = None if line is None else grab(r"sleep time resolution. ([0-9]*\.[0-9]*) [MmSs]*", line)
+    f["sleeptime"] = None if line is None else grab(r"sleep time resolution: (\d*\.\d*) ms", line)
     _, line = first("Client version", lines[:3])
-    f["client_version"] = None if line is None else grab(r"Client version. ([0-9]*)", line)
-    m = re.match(r"([0-9]*\.[0-9]*\.[0-9]*\.[0-9]*)_([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})",
-                 file_name)
+    f["client_version"] = None if line is None else grab(r"Client version: (\d+)", line)
+    m = re.match(r"(\d+\.\d+\.\d+\.\d+)_(\d{4})(\d\d)(\d\d)T(\d\d:\d\d:\d\d)", file_name)
     f["ip"] = m.group(1) if m else ""
     f["date_test"] = f"{m.group(2)}-{m.group(3)}-{m.group(4)} {m.group(5)}" if m else ""
-    m = re.match(r"[0-9a-zA-Z]*Z-([0-9a-zA-Z]*-[0-9a-zA-Z]*)-shapetest", archive)
+    m = re.match(r"[^\W_]*Z-([^\W_]+-[^\W_]+)-shapetest", archive)
     f["server"] = m.group(1) if m else ""
     shapes = {
         "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", "date_test": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",

@@ -1,60 +1,55 @@
 """Distribution functions for p-values, evaluated on already-aggregated statistics.
 
 Spark reduces the data to a handful of numbers; these scalar functions turn them
-into tail probabilities.  They use the standard continued-fraction and series
-expansions of the regularized incomplete beta and gamma functions.
+into tail probabilities, by the published continued fractions and series of the
+regularized incomplete beta and gamma functions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 Z_975 = 1.959963984540054  # 0.975 quantile of the standard normal distribution
-_EPS = 1e-15
-_TINY = 1e-300
 
 
 def normal_cdf(z: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2.0))
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz method)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+def continued_fraction(term: Callable[[int], tuple[float, float]]) -> float:
+    """The value of p1 / (q1 + p2 / (q2 + ...)) with ``term(k) = (pk, qk)``.
+
+    It is evaluated from its last term backwards, with twice as many terms each time until the value stays.
+    """
+    depth, before = 16, math.nan
+    while True:
+        value = 0.0
+        for k in range(depth, 0, -1):
+            p, q = term(k)
+            value = p / (q + value)
+        if math.isclose(value, before, rel_tol=1e-14) or depth >= 1 << 22:
+            return value
+        depth, before = 2 * depth, value
 
 
 def betainc(a: float, b: float, x: float) -> float:
     """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > (a + 1.0) / (a + b + 2.0):  # the fraction converges fast below the mean only
+        return 1.0 - betainc(b, a, 1.0 - x)
+
+    def term(k: int) -> tuple[float, float]:
+        m, odd = divmod(k - 1, 2)
+        if k == 1:
+            return 1.0, 1.0
+        if odd:
+            return -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1.0
+        return m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)), 1.0
+
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / a * continued_fraction(term)
 
 
 def t_sf(t: float, df: float) -> float:
@@ -118,33 +113,15 @@ def gammainc_upper(a: float, x: float) -> float:
     """Regularized upper incomplete gamma function Q(a, x)."""
     if x <= 0:
         return 1.0
-    log_front = a * math.log(x) - x - math.lgamma(a)
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(100000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(log_front) * h
+    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x > a + 1.0:
+        return scale * continued_fraction(lambda k: ((k - 1) * (a - k + 1) if k > 1 else 1.0, x - a + 2 * k - 1))
+    parts, part, k = [], 1.0 / a, 0
+    while part > 1e-17 * parts[0] if parts else True:
+        parts.append(part)
+        k += 1
+        part *= x / (a + k)
+    return max(0.0, 1.0 - scale * math.fsum(parts))
 
 
 def chi2_sf(x: float, df: float) -> float:
@@ -178,23 +155,27 @@ def _log_choose(n: int, k: int) -> float:
 def fisher_exact_p(a: int, b: int, c: int, d: int, rel: float = 1e-7) -> float:
     """Two-sided Fisher p-value: mass of tables no likelier than the observed one.
 
-    The hypergeometric mass function is unimodal, so the tables counted form two
-    tails; each is summed outward from the mode until its terms no longer change
-    the total.
+    Likelihood falls on both sides of the likeliest table, so those counted form two tails. Bisection finds where each
+    begins, and it is summed outwards until its terms no longer matter.
     """
     r1, c1, n = a + b, a + c, a + b + c + d
-    lo, hi = max(0, r1 + c1 - n), min(r1, c1)
+    ends = max(0, r1 + c1 - n), min(r1, c1)
     limit = log_hypergeom(a, r1, c1, n) + math.log1p(rel)
-    mode = min(hi, max(lo, int((r1 + 1) * (c1 + 1) // (n + 2))))
+    mode = min(ends[1], max(ends[0], (r1 + 1) * (c1 + 1) // (n + 2)))
+    if log_hypergeom(mode, r1, c1, n) <= limit:
+        return 1.0
     total = 0.0
-    for step in (-1, 1):
-        x = mode if step == 1 else mode - 1
-        while lo <= x <= hi:
-            lp = log_hypergeom(x, r1, c1, n)
-            if lp <= limit:
-                term = math.exp(lp)
-                total += term
-                if term < 1e-18 * max(total, _TINY) or term == 0.0:
-                    break
-            x += step
+    for step, end in zip((-1, 1), ends):
+        inside, outside = 0, abs(end - mode) + 1  # distances from the mode: too likely, and in the tail or past the end
+        while outside - inside > 1:
+            middle = (inside + outside) // 2
+            if log_hypergeom(mode + step * middle, r1, c1, n) <= limit:
+                outside = middle
+            else:
+                inside = middle
+        for distance in range(outside, abs(end - mode) + 1):
+            part = math.exp(log_hypergeom(mode + step * distance, r1, c1, n))
+            total += part
+            if part <= 1e-18 * total:
+                break
     return min(1.0, total)
