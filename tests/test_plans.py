@@ -2,6 +2,7 @@
 
 import pytest
 
+from throttlescope.operators import enrich
 from throttlescope.plans import jobs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -31,3 +32,28 @@ def test_report_scan_reads_only_needed_columns(spark, data_root):
     for line in scans:
         schema = line.split("ReadSchema:")[1]
         assert "server" not in schema and "sleeptime" not in schema and "archive" not in schema
+
+
+@pytest.mark.parametrize("job", ["time", "isp"])
+def test_busy_ips_are_split(spark, job):
+    """With half of all (made-up) tests from one IP, the join on it shares that IP's tests out to several tasks."""
+    tests = spark.range(0, 200_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, '1.0.0.1', concat('1.0.', id % 200, '.2')) as ip", "timestamp_ntz'2014-03-30 01:30:00' as date_test", "uuid() as archive")
+    ips = tests.select("ip").distinct()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        if job == "time":
+            zones = spark.createDataFrame([("FR", "Europe/Paris")], "country_code string, timezone string")
+            joined = enrich.localize_time(tests, ips.selectExpr("ip", "'FR' as country_code"), zones)
+        else:
+            whois = ips.selectExpr("ip", "1L as as_number", "'FR' as country_code", "date'2001-01-01' as alloc_date")
+            joined = enrich.attach_isp(tests, whois, spark.createDataFrame([(1, 7, "Made-up")], "as_number long, isp_id long, isp_name string"))
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in _plan(joined)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

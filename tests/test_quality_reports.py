@@ -58,7 +58,7 @@ def test_range_lookup_bounds_and_nesting(spark):
     ips = spark.createDataFrame([("0.0.255.249",), ("0.0.255.250",), ("0.0.255.255",), ("0.1.0.4",), ("0.1.0.5",),
                                  ("255.255.255.255",), ("1.2.3.999",), ("1.2.3",), ("01.2.3.4",)], "ip string")
     got = {r["ip"]: (r["ip_num"], r["country_code"])
-           for r in enrich.locate_country(ips.withColumn("ip_num", enrich.ip_to_num("ip")), ranges, 4).collect()}
+           for r in enrich.locate_country(ips.withColumn("ip_num", enrich.ip_to_num("ip")), ranges).collect()}
     assert got["0.0.255.249"] == (65529, None)
     assert got["0.0.255.250"] == (65530, "AA")
     assert got["0.0.255.255"] == (65535, "BB")
@@ -130,18 +130,32 @@ def test_range_lookup_without_broadcast_gives_same_rows(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert sorted(map(tuple, small.collect()), key=str) == got
-    bits, fits = enrich.choose_bucket_bits(ranges, "begin_ip_num", "end_ip_num", max_rows=2_000_000)
 
-    def exploded(k):
-        return ranges.select(F.sum(F.shiftright("end_ip_num", k) - F.shiftright("begin_ip_num", k) + 1)).first()[0]
 
-    assert fits and exploded(bits) <= 2_000_000
-    finer = [k for k in enrich.BUCKET_BITS_CHOICES if k < bits]
-    assert all(exploded(k) > 2_000_000 for k in finer)
+def test_buckets_stay_few_and_small(spark):
+    """Made-up ranges, dense in one place and wide elsewhere: no range lies in over two buckets, and no bucket holds many."""
+    dense = [(i * 16, i * 16 + 15) for i in range(20000)]
+    wide = [(i << 24, (i + 1 << 24) - 1) for i in range(1, 200)]
+    ranges = spark.createDataFrame(dense + wide + [(0, 2**32 - 1)], "__b long, __e long")
+    buckets = enrich.range_buckets(ranges)
+    assert buckets.count() <= 2 * ranges.count()
+    assert buckets.groupBy("__bits", "__bucket").count().agg(F.max("count")).first()[0] <= 17
 
 
-@pytest.mark.parametrize("seed,bits", [(1, None), (2, 4), (3, 12), (4, 20)])
-def test_range_lookup_matches_brute_force(spark, seed, bits):
+def test_report_files_cover_empty_slices(spark, scratch):
+    from glob import glob
+
+    from throttlescope.sources import writers
+
+    report = spark.createDataFrame([("all", "good", "FR", 1)], "period string, tier string, country_code string, tests int")
+    writers.write_reports(report, scratch, reports.GRID_SLICES)
+    files = {path.split("/")[-3] + "/" + path.split("/")[-2]: open(path).read() for path in glob(f"{scratch}/*/*/*.csv")}
+    assert len(files) == 12 and files.pop("period=all/tier=good") == "country_code;tests\nFR;1\n"
+    assert set(files.values()) == {"country_code;tests\n"}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_range_lookup_matches_brute_force(spark, seed):
     import random
 
     rng = random.Random(seed)
@@ -156,7 +170,7 @@ def test_range_lookup_matches_brute_force(spark, seed, bits):
     keys = spark.createDataFrame([(f"k{i}", n) for i, n in enumerate(probes)], "ip string, ip_num long")
     rdf = spark.createDataFrame(ranges, "begin_ip_num long, end_ip_num long, country_code string, country_name string")
     got = {r["ip"]: r["country_code"] for r in enrich.range_lookup(
-        keys, "ip", "ip_num", rdf, "begin_ip_num", "end_ip_num", ["country_code", "country_name"], bits).collect()}
+        keys, "ip", "ip_num", rdf, "begin_ip_num", "end_ip_num", ["country_code", "country_name"]).collect()}
     for i, n in enumerate(probes):
         holding = [(e - b, b, c, nm) for b, e, c, nm in ranges if b <= n <= e]
         assert got[f"k{i}"] == (min(holding)[2] if holding else None)

@@ -1,9 +1,9 @@
 """Enrichment of tests with location, local time, autonomous system and ISP.
 
 All enrichment is keyed by IP address.  It is computed once per *distinct* IP
-(a small fraction of the tests) and joined back to the tests in a single
-shuffle on ``ip``, where adaptive execution splits the partitions of very busy
-IPs.  IPv4 range lookups become equi-joins on an address bucket with the range
+(a small fraction of the tests), stored, and joined back to the tests in a single
+shuffle on ``ip``.  Being stored, it brings no partitioning of its own, which would
+keep adaptive execution from splitting the partitions of very busy IPs.  IPv4 range lookups become equi-joins on an address bucket with the range
 bounds kept as a residual condition, so no nested-loop join is planned.
 """
 
@@ -15,60 +15,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.network import ip_to_num
-from ..functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from ..functions.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
 
 
 # ---------------------------------------------------------------- range joins
 
-BUCKET_BITS_CHOICES = tuple(range(8, 25, 2))
+BUCKET_BITS = tuple(range(4, 33, 4))
 
 
-def choose_bucket_bits(ranges: DataFrame, begin: str, end: str, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       choices: tuple[int, ...] = BUCKET_BITS_CHOICES) -> tuple[int, bool]:
-    """The finest bucket width whose exploded range table fits ``max_rows``, and whether one does.
+def range_buckets(ranges: DataFrame) -> DataFrame:
+    """Ranges ``__b`` to ``__e`` by the one or two address buckets they touch: ``__bits`` and ``__bucket``.
 
-    One aggregation over the (fixed-size) range table counts the exploded rows for
-    every candidate width; the size bound of the broadcast is thereby measured, not assumed.
+    A bucket holds ``2**__bits`` addresses, the smallest of the ``BUCKET_BITS`` that are as long as the range. So the table at most
+    doubles, whatever its ranges, and a bucket holds few ranges that do not overlap, whatever their density.
     """
-    valid = ranges.filter(F.col(begin) <= F.col(end))
-    sizes = valid.agg(*[F.sum(F.shiftright(end, k) - F.shiftright(begin, k) + 1).alias(f"k{k}")
-                        for k in choices]).first()
-    for k in choices:
-        if (sizes[f"k{k}"] or 0) <= max_rows:
-            return k, True
-    return choices[-1], False
+    length = F.length(F.bin(F.col("__e") - F.col("__b")))
+    bits = F.least(F.ceil(length / 4) * 4, F.lit(BUCKET_BITS[-1])).cast("int")
+    return ranges.filter("__b <= __e").withColumn("__bits", bits).withColumn(
+        "__bucket", F.explode(F.expr("sequence(shiftright(__b, __bits), shiftright(__e, __bits))")))
 
 
 def range_lookup(keys: DataFrame, key: str, num: str, ranges: DataFrame, begin: str, end: str,
-                 payload: list[str], bucket_bits: int | None = None,
-                 broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 payload: list[str], broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """For each row of ``keys`` (unique in ``key``), the payload of the range holding ``num``.
 
     Ranges are inclusive.  When several hold the number, the narrowest wins, then the
     lowest start.  Keys without a match, or with a NULL number, get NULL payload.
 
-    Each range is exploded into the ``2**bucket_bits``-address buckets it touches and
-    joined on the bucket of the number, with the bounds as a residual condition.  By
-    default the width is the finest whose exploded table has at most ``broadcast_rows``
-    rows, and that table is broadcast; when no width fits, the join shuffles both sides
-    on the bucket instead.
+    Each number is looked up in its bucket of every size, with the bounds as a residual condition.
+    The buckets are broadcast up to ``broadcast_rows`` rows; beyond, both sides are shuffled.
     """
-    if bucket_bits is None:
-        bucket_bits, fits = choose_bucket_bits(ranges, begin, end, broadcast_rows)
-    else:
-        fits = None
-    r = (ranges.select(F.col(begin).alias("__b"), F.col(end).alias("__e"), *payload)
-         .filter(F.col("__b") <= F.col("__e")))
-    r = r.withColumn("__bucket", F.explode(F.sequence(F.shiftright("__b", bucket_bits),
-                                                      F.shiftright("__e", bucket_bits))))
-    if fits is None:
-        r = broadcast_if_small(r, broadcast_rows)
-    elif fits:
-        r = F.broadcast(r)
-    k = keys.withColumn("__kb", F.shiftright(F.col(num), bucket_bits))
-    joined = k.join(r, (F.col("__kb") == F.col("__bucket")) & F.col(num).between(F.col("__b"), F.col("__e")), "left")
-    best = F.min(F.struct((F.col("__e") - F.col("__b")).alias("w"), F.col("__b").alias("b"),
-                          *[F.col(p) for p in payload])).alias("__best")
+    r = range_buckets(ranges.select(F.col(begin).alias("__b"), F.col(end).alias("__e"), *payload))
+    k = keys.withColumn("__size", F.explode(F.array(*map(F.lit, BUCKET_BITS))))
+    same = (F.col("__size") == F.col("__bits")) & (F.expr(f"shiftright(`{num}`, __size)") == F.col("__bucket"))
+    joined = k.join(broadcast_if_small(r, broadcast_rows), same & F.col(num).between(F.col("__b"), F.col("__e")), "left")
+    found = F.struct((F.col("__e") - F.col("__b")).alias("w"), F.col("__b").alias("b"), *[F.col(p) for p in payload])
+    best = F.min(F.when(F.col("__b").isNotNull(), found)).alias("__best")
     other = [c for c in keys.columns if c != key]
     return (joined.groupBy(key).agg(*[F.first(c).alias(c) for c in other], best)
             .select(*keys.columns, *[F.col("__best")[p].alias(p) for p in payload]))
@@ -79,16 +61,16 @@ def distinct_ips(tests: DataFrame) -> DataFrame:
     return tests.select("ip").distinct().withColumn("ip_num", ip_to_num("ip"))
 
 
-def locate_country(ips: DataFrame, country_ranges: DataFrame, bucket_bits: int | None = None) -> DataFrame:
+def locate_country(ips: DataFrame, country_ranges: DataFrame) -> DataFrame:
     """ip, ip_num, country_code, country_name for each distinct IP (``ips`` has ip and ip_num)."""
     return range_lookup(ips.select("ip", "ip_num"), "ip", "ip_num", country_ranges, "begin_ip_num",
-                        "end_ip_num", ["country_code", "country_name"], bucket_bits)
+                        "end_ip_num", ["country_code", "country_name"])
 
 
-def locate_city(ips: DataFrame, city_blocks: DataFrame, bucket_bits: int | None = None) -> DataFrame:
+def locate_city(ips: DataFrame, city_blocks: DataFrame) -> DataFrame:
     """ip, loc_id: the city block holding each IP (narrowest, then lowest start)."""
     return range_lookup(ips.select("ip", "ip_num"), "ip", "ip_num", city_blocks, "begin_ip_num",
-                        "end_ip_num", ["loc_id"], bucket_bits).select("ip", "loc_id")
+                        "end_ip_num", ["loc_id"]).select("ip", "loc_id")
 
 
 def attach_city(located: DataFrame, city_locations: DataFrame) -> DataFrame:
@@ -185,7 +167,7 @@ def ip_isp(whois: DataFrame, isp: DataFrame) -> DataFrame:
 
 def attach_isp(tests: DataFrame, whois: DataFrame, isp: DataFrame) -> DataFrame:
     """Tests with AS number, AS country, allocation date and ISP; tests of unknown ISP drop out."""
-    return tests.join(ip_isp(whois, isp), "ip", "inner")
+    return tests.join(materialize(ip_isp(whois, isp)), "ip", "inner")
 
 
 # ---------------------------------------------------------------- caches
@@ -238,7 +220,7 @@ def ip_dimension(spark: SparkSession, ips: DataFrame, country_ranges: DataFrame,
 def build_fact(graded: DataFrame, dim: DataFrame) -> DataFrame:
     """The wide analysis table: graded tests joined to their per-IP dimension (one shuffle on ip)."""
     from ..schemas import FACT_COLUMNS
-    joined = graded.join(dim, "ip", "inner")
+    joined = graded.join(materialize(dim), "ip", "inner")
     return joined.withColumn("local_date_test", local_time()).select(*FACT_COLUMNS)
 
 
@@ -246,4 +228,4 @@ def localize_time(tests: DataFrame, located: DataFrame, zone_by_country: DataFra
     """Adds timezone and local_date_test; tests of unknown country or zone keep NULL."""
     tz = broadcast_if_small(zone_by_country)
     ipz = located.select("ip", "country_code").join(tz, "country_code", "left").select("ip", "timezone")
-    return tests.join(ipz, "ip", "left").withColumn("local_date_test", local_time())
+    return tests.join(materialize(ipz), "ip", "left").withColumn("local_date_test", local_time())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.quality import DEFAULT_RULES, QualityRules, quality_grade
 from ..functions.records import is_valid_record_line, typed_record_columns
+from ..functions.sizing import materialize
 
 
 def validate_record_lines(lines: DataFrame) -> DataFrame:
@@ -51,10 +52,11 @@ def mark_repeat_testers(tests: DataFrame, min_tests: int = 3, rules: QualityRule
     """Grading variant: IPs with at least ``min_tests`` tests start as good (0).
 
     The per-IP count is an aggregate joined back on ``ip`` (partial counts are
-    combined before the shuffle, so a very busy IP costs one row per task).
+    combined before the shuffle, so a very busy IP costs one row per task).  It is stored
+    first, which lets adaptive execution split the busy IPs' tests in the join.
     """
     counts = tests.groupBy("ip").agg(F.count(F.lit(1)).alias("__n"))
-    marked = tests.join(counts, "ip", "left").withColumn(
+    marked = tests.join(materialize(counts), "ip", "left").withColumn(
         "__prior", F.when(F.col("__n") >= min_tests, F.lit(0)).cast("int"))
     return grade_quality(marked, rules, prior="__prior").drop("__n", "__prior").select(
         *tests.columns, "data_quality")

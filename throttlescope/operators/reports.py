@@ -25,6 +25,7 @@ EXACT = "decimal(38,18)"
 COUNT_DEC = "decimal(20,0)"
 RATE_TYPE = "decimal(18,3)"
 PERIODS = {"all": None, "6_months": 6, "3_months": 3}
+GRID_SLICES = {"period": list(PERIODS), "tier": list(TIERS)}
 
 # Partial sums that merge by addition (and min/max for the dates).
 _SUM_PARTS = ["n", "up_t", "up_n", "down_t", "down_n", "either_t", "either_n",

@@ -174,8 +174,9 @@ def weekly_ingest(spark: SparkSession, archives: DataFrame, store: Store, countr
     enrich.pending_asn_ips(all_tests, whois).write.mode("overwrite").parquet(store.pending_asn)
     if rebuild_reports:
         graded = grade_quality(all_tests)
-        writers.write_reports(reports.country_report_grid(graded, country_ranges, as_of), store.reports + "/country")
-        writers.write_reports(reports.isp_report_grid(graded, enrich.ip_isp(whois, isp), as_of),
-                              store.reports + "/isp")
+        country = materialize(reports.country_report_grid(graded, country_ranges, as_of))
+        writers.write_reports(country, store.reports + "/country", reports.GRID_SLICES)
+        by_isp = materialize(reports.isp_report_grid(graded, enrich.ip_isp(whois, isp), as_of))
+        writers.write_reports(by_isp, store.reports + "/isp", reports.GRID_SLICES)
     writers.replace_snapshot(ledger_now.unionByName(batch.finished).distinct(), store.ledger)
     return rows

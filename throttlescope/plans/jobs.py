@@ -55,16 +55,22 @@ def isp_shaping_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.isp_shaping_report(common.graded_tests(t), common.ip_isp(t))
 
 
+def _with_files(spark: SparkSession, grid: DataFrame) -> DataFrame:
+    grid = materialize(grid)
+    writers.write_reports(grid, _run_dir(spark, "report-grid"), reports.GRID_SLICES)
+    return grid
+
+
 def country_report_grid_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The country report for 3 periods x 4 cumulative quality tiers in one job."""
+    """The country report for 3 periods x 4 cumulative quality tiers, also written as one file each."""
     t = common.tables(spark, data_dir)
-    return reports.country_report_grid(common.graded_tests(t), t.country_ranges, as_of)
+    return _with_files(spark, reports.country_report_grid(common.graded_tests(t), t.country_ranges, as_of))
 
 
 def isp_report_grid_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The ISP report for 3 periods x 4 cumulative quality tiers in one job."""
+    """The ISP report for 3 periods x 4 cumulative quality tiers, also written as one file each."""
     t = common.tables(spark, data_dir)
-    return reports.isp_report_grid(common.graded_tests(t), common.ip_isp(t), as_of)
+    return _with_files(spark, reports.isp_report_grid(common.graded_tests(t), common.ip_isp(t), as_of))
 
 
 def country_report_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,12 +475,11 @@ def weekly_report_refresh_job(spark: SparkSession, data_dir: str, as_of: str = D
     _ingest(spark, t, store, rebuild_reports=False)
     history = ingest.read_history(spark, store.history)
     graded = grade_quality(history)
-    located = enrich.locate_country(enrich.distinct_ips(history), t.country_ranges)
     country = reports.country_report_grid(graded, t.country_ranges, as_of)
     isp = reports.isp_report_grid(graded, common.ip_isp(t), as_of)
     both = reports.combined_grid(country, isp)
     both = materialize(both)
-    writers.write_reports(both, store.reports, ("dimension", "period", "tier"))
+    writers.write_reports(both, store.reports, {"dimension": ["country", "isp"], **reports.GRID_SLICES})
     return both
 
 

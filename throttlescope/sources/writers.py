@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,18 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("append").partitionBy("reason").parquet(path)
 
 
-def write_reports(report: DataFrame, path: str, partition: tuple[str, ...] = ("period", "tier")) -> None:
-    """One semicolon file set with header per slice; the previous results are replaced."""
-    (report.write.mode("overwrite").partitionBy(*partition)
-     .option("sep", ";").option("header", True).option("nullValue", "NULL")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampNTZFormat", TS_FORMAT).csv(path))
+def write_reports(report: DataFrame, path: str, slices: dict[str, list[str]]) -> None:
+    """One semicolon file with header for each combination of the ``slices`` columns' values; the previous results are replaced.
+
+    A slice without rows gets a file too, so readers always find the same files. Reports are small; ``report`` should be a stored table.
+    """
+    for values in product(*slices.values()):
+        chosen = dict(zip(slices, values))
+        rows = report.where(F.struct(*slices) == F.struct(*map(F.lit, values))).drop(*slices)
+        (rows.coalesce(1).write.mode("overwrite")
+         .option("sep", ";").option("header", True).option("nullValue", "NULL")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", TS_FORMAT).csv("/".join([path, *(f"{k}={v}" for k, v in chosen.items())])))
 
 
 # ---------------------------------------------------------------- clean record CSV
