@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import compare
@@ -45,32 +46,59 @@ def test_export_round_trip_keeps_odd_text(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
 
 
-def test_append_is_idempotent(spark, data_root, scratch):
-    d = f"{data_root}/sf0.001"
-    tests, archives, ledger, ranges, zones = _tables(
-        spark, d, "probe_tests", "probe_archives", "archive_ledger", "country_ranges", "country_zones")
-    store = ingest.Store(f"{scratch}/store")
-    ingest.open_store(spark, store, tests, ledger, ranges)
-    batch = ingest.ingest_archives(spark, ingest.pending_archives(archives, ledger), ranges, zones).rows
-    first = ingest.append_history(spark, batch, store.history).count()
-    again = ingest.append_history(spark, batch, store.history).count()
-    history = ingest.read_history(spark, store.history)
-    assert first > 0 and again == 0
-    assert history.count() == tests.count() + first
-
-
-def test_weekly_rerun_appends_nothing(spark, data_root, scratch):
+@pytest.fixture()
+def weekly(spark, data_root, scratch):
+    """A new store, and a function that runs the weekly batch on it (or on another store)."""
     d = f"{data_root}/sf0.001"
     tests, archives, ledger, ranges, zones, whois, asn, names = _tables(
         spark, d, "probe_tests", "probe_archives", "archive_ledger", "country_ranges", "country_zones",
         "whois_lines", "isp_asn", "isp_names")
-    store = ingest.Store(f"{scratch}/store")
-    ingest.open_store(spark, store, tests, ledger, ranges)
-    args = (spark, archives, store, ranges, zones, enrich.parse_whois(whois), enrich.isp_map(asn, names),
-            "2015-07-01 00:00:00")
-    assert ingest.weekly_ingest(*args, rebuild_reports=False).count() > 0
-    assert ingest.weekly_ingest(*args, rebuild_reports=False).count() == 0
+    first = ingest.open_store(f"{scratch}/store", tests, ledger, ranges)
+
+    def run(store=first, **options):
+        return ingest.weekly_ingest(spark, archives, store, ranges, zones, enrich.parse_whois(whois), enrich.isp_map(asn, names),
+                                    "2015-07-01 00:00:00", **options)
+    return first, run
+
+
+def _files(folder):
+    return sorted(os.path.join(path, name) for path, _, names in os.walk(folder) for name in names)
+
+
+def test_archives_of_the_history_are_not_appended_again(spark, data_root, scratch, weekly):
+    store, run = weekly
+    before = store.history().count()
+    added = run(rebuild_reports=False).count()
+    assert added > 0 and store.history().count() == before + added
+    # The same archives are pending for a store that knows the tests but not the ledger of the first.
+    again = ingest.open_store(f"{scratch}/again", store.history(), store.ledger, _tables(spark, f"{data_root}/sf0.001", "country_ranges")[0])
+    assert run(again, rebuild_reports=False).count() == added
+    assert again.history().count() == before + added
+
+
+def test_weekly_run_without_pending_archives_writes_nothing(weekly):
+    store, run = weekly
+    assert run().count() > 0
+    assert len([f for f in _files(store.folder("reports")) if f.endswith(".csv")]) == 24
+    files = _files(store.root)
+    assert run().count() == 0
+    assert _files(store.root) == files
+
+
+def test_stopped_weekly_run_can_be_repeated(monkeypatch, weekly):
+    store, run = weekly
+    before = store.history().count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
 
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "update_location_cache", stop)  # after records and rejects are written
+        with pytest.raises(RuntimeError, match="stopped"):
+            run(rebuild_reports=False)
+    assert store.runs() == [] and store.history().count() == before
+    added = run(rebuild_reports=False).count()
+    assert len(store.runs()) == 1 and store.history().count() == before + added
 
 
 def test_streamed_country_report_survives_restart(spark, data_root, scratch):

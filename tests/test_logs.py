@@ -277,3 +277,33 @@ def test_rejects_of_a_run_without_pending_archives(spark, data_root, scratch):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
     spark.read.parquet(f"{scratch}/probe_archives.parquet").select("path").write.parquet(f"{scratch}/archive_ledger.parquet")
     assert jobs.write_rejects_job(spark, scratch).collect() == []
+
+
+def test_archive_outcomes_count_every_log_once(spark, data_root):
+    from throttlescope.plans import jobs
+
+    d = f"{data_root}/sf0.001"
+    tables = [spark.read.parquet(f"{d}/{n}.parquet") for n in ("probe_archives", "country_ranges", "country_zones")]
+    batch = ingest_archives(spark, *tables)
+    want = {}
+    for row in batch.rows.collect():
+        want[row["archive"], "ok"] = want.get((row["archive"], "ok"), 0) + 1
+    for row in batch.rejects.collect():
+        key = row["archive"], row["reason"].replace("corrupt_archive", "corrupt")
+        want[key] = want.get(key, 0) + 1
+    got = {}
+    for row in jobs.archive_outcomes_job(spark, d).collect():
+        counts = {k: int(v) for k, v in row.asDict().items() if k not in ("path", "server", "logs")}
+        assert row["logs"] == sum(counts.values()) - counts["corrupt"]
+        got |= {(row["path"].rsplit("/", 1)[-1], k): v for k, v in counts.items() if v}
+    assert got == want
+
+
+def test_archive_outcomes_keep_archives_of_one_name_apart(spark):
+    from throttlescope.operators.logs import archive_outcomes
+
+    # Made-up archives of the same name in two folders, and a damaged one.
+    rows = [("a/x.tgz", _tgz([("1.txt", b"")])), ("b/x.tgz", _tgz([("1.txt", b""), ("2.txt", b"odd")])), ("c.tgz", b"damaged")]
+    unpacked = unpack_archives(spark.createDataFrame(rows, "path string, content binary"))
+    got = {r["path"]: (r["corrupt"], r["logs"], r["empty"], r["no_upstream"]) for r in archive_outcomes(unpacked).collect()}
+    assert got == {"a/x.tgz": (False, 1, 1, 0), "b/x.tgz": (False, 2, 1, 1), "c.tgz": (True, 0, 0, 0)}

@@ -121,3 +121,23 @@ def test_isp_profiles_are_z_scores(spark):
     z = (ups - ups.mean()) / ups.std(ddof=1)
     assert got["B"]["z_upcapacity"] == pytest.approx(z[0]) and got["C"]["z_upcapacity"] == pytest.approx(z[1])
     assert got["B"]["z_upshaper"] is None
+
+
+def test_country_model_reproduces_each_country(spark):
+    rng = random.Random(4)
+    rows = []
+    for ip in range(120):
+        country = ["AT", "BE", "CH", "DK", None][ip % 5]
+        means = rng.uniform(100, 2000), rng.uniform(500, 9000), rng.randint(1, 5), rng.uniform(1, 9)
+        chance = {"AT": 0.3, "BE": 0.6, "CH": 0.5, "DK": 1.0, None: 0.5}[country]
+        rows += [(f"10.0.0.{ip}", country, rng.random() < chance, False, *means) for _ in range(rng.randint(2, 9))]
+    fact = spark.createDataFrame(rows, "ip string, country_code string, upshaper boolean, downshaper boolean, upcapacity double, "
+                                       "downcapacity double, client_version int, sleeptime double")
+    got = {r["term"]: r["coefficient"] for r in models.shaping_model_by_country(fact).collect()}
+    # DK only ever shapes, so no estimate exists; AT is the baseline.
+    assert list(got) == ["intercept", *models.SHAPING_PREDICTORS, "country=BE", "country=CH"]
+    for country in ("AT", "BE", "CH"):
+        tests = [r for r in rows if r[1] == country]
+        linear = [got["intercept"] + got.get(f"country={country}", 0.0)
+                  + sum(got[p] * v for p, v in zip(models.SHAPING_PREDICTORS, r[4:])) for r in tests]
+        assert sum(1 / (1 + math.exp(-x)) for x in linear) == pytest.approx(sum(r[2] for r in tests), rel=1e-6)

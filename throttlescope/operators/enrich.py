@@ -91,6 +91,19 @@ def attach_region(df: DataFrame, region_names: DataFrame) -> DataFrame:
     return df.join(names, ["country_code", "region_code"], "left").select(*df.columns, "region_name")
 
 
+def check_countries(tests: DataFrame, country_ranges: DataFrame, city_blocks: DataFrame, city_locations: DataFrame,
+                    whois: DataFrame) -> DataFrame:
+    """The country of each tested IP by three sources, and whether those that know one ``agree`` (NULL if fewer than two do)."""
+    ips = materialize(tests.groupBy("ip").agg(F.count(F.lit(1)).alias("number_tests")).withColumn("ip_num", ip_to_num("ip")))
+    places = broadcast_if_small(city_locations.select("loc_id", F.col("country_code").alias("city_country")))
+    out = (ips.join(locate_country(ips, country_ranges).select("ip", F.col("country_code").alias("range_country")), "ip", "left")
+           .join(locate_city(ips, city_blocks).join(places, "loc_id", "left").select("ip", "city_country"), "ip", "left")
+           .join(whois.select("ip", F.col("country_code").alias("as_country")), "ip", "left"))
+    known = F.array_compact(F.array("range_country", "city_country", "as_country"))
+    agree = F.when(F.size(known) >= 2, F.size(F.array_distinct(known)) == 1)
+    return out.select("ip", "range_country", "city_country", "as_country", agree.alias("agree"), "number_tests")
+
+
 # ---------------------------------------------------------------- time zones
 
 def known_zone_names(spark: SparkSession, zones: DataFrame) -> list[str]:

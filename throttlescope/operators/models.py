@@ -17,6 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.sizing import materialize
 from .profiles import burst_midpoint, combined_flag
 
 ALIAS_TOL = 1e-7
@@ -131,26 +132,36 @@ def shaping_model_big_isps(fact: DataFrame, min_tests: int = 1000) -> DataFrame:
     """
     big = fact.filter(F.col("isp_name").isNotNull()).groupBy("isp_name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > min_tests)
     rows = fact.join(F.broadcast(big.select("isp_name")), "isp_name", "left_semi")
-    table = ip_shaping_table(rows, ["isp_name"])
-    names = sorted(r[0] for r in big.select("isp_name").collect())  # one row per large ISP
+    return _shaping_model_by(ip_shaping_table(rows, ["isp_name"]), "isp_name", "isp")
+
+
+def shaping_model_by_country(fact: DataFrame) -> DataFrame:
+    """The shaping model with the country as a factor.
+
+    Left out are IPs without a country, and countries whose IPs saw only shaping or none at all, as those have no finite estimate.
+    """
+    table = materialize(ip_shaping_table(fact.filter(F.col("country_code").isNotNull()), ["country_code"]))
+    mixed = table.groupBy("country_code").agg(F.sum("successes").alias("s"), F.sum("failures").alias("f")).filter("s > 0 and f > 0")
+    return _shaping_model_by(table.join(F.broadcast(mixed.select("country_code")), "country_code"), "country_code", "country")
+
+
+def _shaping_model_by(table: DataFrame, factor: str, label: str) -> DataFrame:
+    """The shaping model of a table of IPs with a further categorical predictor, whose first level is the baseline."""
+    table = materialize(table)
+    names = sorted(r[0] for r in table.select(factor).distinct().collect())  # one row per level
     others = names[1:]
-    cols = []
-    for i, name in enumerate(others):
-        c = f"__isp{i}"
-        table = table.withColumn(c, (F.col("isp_name") == F.lit(name)).cast("double"))
-        cols.append(c)
-    features = SHAPING_PREDICTORS + cols
-    terms = ["intercept"] + SHAPING_PREDICTORS + [f"isp={n}" for n in others]
+    levels = [f"__level{i}" for i in range(len(others))]
+    table = table.select("*", *[(F.col(factor) == F.lit(name)).cast("double").alias(c) for c, name in zip(levels, others)])
+    features = SHAPING_PREDICTORS + levels
+    terms = ["intercept"] + SHAPING_PREDICTORS + [f"{label}={n}" for n in others]
     coef: list[float | None] = [None] * len(terms)
     if names:
-        kept = _estimable(_factor_design_gram(table, "isp_name", SHAPING_PREDICTORS, others))
-        kept_features = [features[j - 1] for j in kept if j > 0]
-        if kept_features:
-            fit = _fit_logistic(table, kept_features)
-            coef[0] = fit[0]
-            for value, j in zip(fit[1:], [j for j in kept if j > 0]):
+        kept = [j for j in _estimable(_factor_design_gram(table, factor, SHAPING_PREDICTORS, others)) if j > 0]
+        if kept:
+            fit = _fit_logistic(table, [features[j - 1] for j in kept])
+            for j, value in zip([0, *kept], fit):
                 coef[j] = value
-    return fact.sparkSession.createDataFrame(list(zip(terms, coef)), "term string, coefficient double")
+    return table.sparkSession.createDataFrame(list(zip(terms, coef)), "term string, coefficient double")
 
 
 def _factor_design_gram(table: DataFrame, factor: str, numeric: list[str], levels: list[str]) -> np.ndarray:

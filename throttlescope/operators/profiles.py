@@ -84,14 +84,20 @@ def hourly_shaping_rates(fact: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("tests")))
 
 
+def stack(fact: DataFrame, key: str, items: dict[str, dict[str, Column]], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per test and item, from a single pass over the tests: the item's name as ``key``, its columns, and the ``keep`` columns."""
+    rows = [F.struct(F.lit(name).alias(key), *[c.alias(alias) for alias, c in columns.items()]) for name, columns in items.items()]
+    return fact.select(*keep, F.inline(F.array(*rows)))
+
+
 def stack_directions(fact: DataFrame, up_limit=None, down_limit=None) -> DataFrame:
     """(direction, shaped, capacity) rows: each test once per direction, NULL flags dropped."""
-    def one(d, limit):
-        cap = F.col(f"{d}capacity")
-        out = fact.select(F.lit(d).alias("direction"), F.col(f"{d}shaper").alias("shaped"), cap.alias("capacity"))
-        out = out.filter(F.col("shaped").isNotNull())
-        return out if limit is None else out.filter(F.col("capacity") < limit)
-    return one("up", up_limit).unionByName(one("down", down_limit))
+    out = stack(fact, "direction", {d: {"shaped": F.col(f"{d}shaper"), "capacity": F.col(f"{d}capacity")} for d in ("up", "down")})
+    out = out.filter(F.col("shaped").isNotNull())
+    for direction, limit in (("up", up_limit), ("down", down_limit)):
+        if limit is not None:
+            out = out.filter((F.col("direction") != direction) | (F.col("capacity") < limit))
+    return out
 
 
 def capacity_by_verdict(fact: DataFrame) -> DataFrame:
@@ -116,26 +122,35 @@ def capacity_by_country(fact: DataFrame, min_ips: int = 50, min_tests: int = 100
               .filter((F.col("number_ip") > min_ips) & (F.col("number_tests") > min_tests)
                       & F.col("country_code").isNotNull() & ~F.col("country_code").isin(*excluded)))
     kept = fact.join(counts.select("country_code"), "country_code", "left_semi")
-    up = os_.quantiles(kept, ["country_code"], "upcapacity", [0.5]).select(
-        "country_code", F.col("q").cast("double").alias("median_up"))
-    down = os_.quantiles(kept, ["country_code"], "downcapacity", [0.5]).select(
-        "country_code", F.col("q").cast("double").alias("median_down"))
-    return (counts.join(up, "country_code", "left").join(down, "country_code", "left")
+    return (counts.join(median_capacities(kept, ["country_code"]), "country_code", "left")
             .select("country_code", "median_up", "median_down", "number_ip", "number_tests"))
 
 
+def median_capacities(fact: DataFrame, groups: list[str]) -> DataFrame:
+    """median_up and median_down of each group that has any capacity; a NULL group is one of its own."""
+    capacities = stack(fact, "direction", {d: {"capacity": F.col(f"{d}capacity")} for d in ("up", "down")}, tuple(groups))
+    medians = os_.quantiles(capacities, [*groups, "direction"], "capacity", [0.5])
+    return medians.groupBy(*groups).agg(*[
+        F.max(F.when(F.col("direction") == d, F.col("q").cast("double"))).alias(f"median_{d}") for d in ("up", "down")])
+
+
+def capacity_by_isp(fact: DataFrame) -> DataFrame:
+    """Median capacities, IPs and tests per ISP and AS country; an ISP's AS numbers are pooled, and no group is too small to be listed."""
+    groups = ["isp_id", "country_code_as"]
+    per_ip = fact.groupBy(*groups, "ip").agg(F.count(F.lit(1)).alias("tests"), F.min("isp_name").alias("isp_name"))
+    counts = per_ip.groupBy(*groups).agg(
+        F.min("isp_name").alias("isp_name"), F.count("ip").alias("number_ip"), F.sum("tests").cast("bigint").alias("number_tests"))
+    return os_.join_on_groups(counts, median_capacities(fact, groups), groups, "left").select(
+        "isp_id", "isp_name", F.col("country_code_as").alias("country_code"), "median_up", "median_down", "number_ip", "number_tests")
+
+
 MEASURES = ("up_burst", "down_burst", "upcapacity", "downcapacity")
 
 
 def stack_measures(fact: DataFrame) -> DataFrame:
     """(measure, value) rows for burst midpoints and capacities; NULL values dropped."""
-    df = with_analysis_columns(fact)
-    out = None
-    for m in MEASURES:
-        part = df.select(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) \
-            .filter(F.col("value").isNotNull())
-        out = part if out is None else out.unionByName(part)
-    return out
+    items = {m: {"value": F.col(m).cast("double")} for m in MEASURES}
+    return stack(with_analysis_columns(fact), "measure", items).filter(F.col("value").isNotNull())
 
 
 def _measure_spine(df: DataFrame) -> DataFrame:
@@ -217,10 +232,7 @@ def calendar_grid(daily: DataFrame, value: str = "tests") -> DataFrame:
 
 def ecdf(fact: DataFrame) -> DataFrame:
     """Per direction and distinct capacity: values <= it and their share of the direction."""
-    stacked = None
-    for d in ("up", "down"):
-        part = fact.select(F.lit(d).alias("direction"), F.col(f"{d}capacity").alias("capacity"))
-        stacked = part if stacked is None else stacked.unionByName(part)
+    stacked = stack(fact, "direction", {d: {"capacity": F.col(f"{d}capacity")} for d in ("up", "down")})
     cum, totals = os_.ranked_rows(stacked, ["direction"], "capacity")
     j = cum.join(F.broadcast(totals), "direction")
     return j.select("direction", F.col("value").cast("decimal(10,2)").alias("value"),
@@ -277,12 +289,8 @@ def capacity_quantiles_approx(tests: DataFrame, accuracy: int = 10000) -> DataFr
     across tasks, so the rank error is at most n / accuracy whatever the data size.
     """
     probs = [round(0.1 * i, 1) for i in range(1, 10)]
-    stacked = None
-    for d in ("up", "down"):
-        part = tests.select("country_code", F.lit(d).alias("direction"),
-                            F.col(f"{d}capacity").cast("double").alias("v"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    stacked = stacked.filter(F.col("v").isNotNull())
+    items = {d: {"v": F.col(f"{d}capacity").cast("double")} for d in ("up", "down")}
+    stacked = stack(tests, "direction", items, ("country_code",)).filter(F.col("v").isNotNull())
     agg = stacked.groupBy("country_code", "direction").agg(
         F.percentile_approx("v", probs, accuracy).alias("qs"), F.count(F.lit(1)).alias("n"))
     return agg.select("country_code", "direction",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.quality import DEFAULT_RULES, QualityRules, quality_grade
 from ..functions.records import is_valid_record_line, typed_record_columns
 from ..functions.sizing import materialize
+from ..schemas import HISTORY_COLUMNS, RECORD_COLUMNS
 
 
 def validate_record_lines(lines: DataFrame) -> DataFrame:
@@ -60,3 +61,8 @@ def mark_repeat_testers(tests: DataFrame, min_tests: int = 3, rules: QualityRule
         "__prior", F.when(F.col("__n") >= min_tests, F.lit(0)).cast("int"))
     return grade_quality(marked, rules, prior="__prior").drop("__n", "__prior").select(
         *tests.columns, "data_quality")
+
+
+def distinct_tests(history: DataFrame) -> DataFrame:
+    """One row per test: rows equal in every record field (NULL equals NULL) are copies, whichever archives they came from."""
+    return history.groupBy(*RECORD_COLUMNS).agg(F.min("archive").alias("archive")).select(*HISTORY_COLUMNS)

@@ -8,11 +8,11 @@ if neither is, else NULL; NULL verdicts count toward the minimum only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.distributions import Z_975
-from .profiles import combined_flag
+from .profiles import combined_flag, stack
 
 
 def keep_frequent(fact: DataFrame, key: str = "ip", min_count: int = 50) -> DataFrame:
@@ -81,3 +81,33 @@ def confusion_matrix(verdicts: DataFrame) -> DataFrame:
               for c in ("tp", "fn", "tn", "fp")}
     out = agg.select("tp", "fn", "tn", "fp", *shares.values())
     return out.withColumn("correction", F.col("fn_share") - F.col("fp_share"))
+
+
+def detector_reliability(fact: DataFrame, min_tests: int = 50, z: float = Z_975) -> DataFrame:
+    """Error rate, its interval and the confusion with the majority, for the upload and the download verdict by themselves.
+
+    Tests are reduced to two counts per IP and direction first. A direction without verdicts has zero counts and NULL rates.
+    """
+    flags = {d: F.col(f"{d}shaper") for d in ("up", "down")}
+    per_ip = fact.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("tests"), *[F.count_if(flag).alias(f"{d}_t") for d, flag in flags.items()],
+        *[F.count_if(~flag).alias(f"{d}_f") for d, flag in flags.items()]).filter(F.col("tests") >= min_tests)
+    verdicts = stack(per_ip, "direction", {d: {"t": F.col(f"{d}_t"), "f": F.col(f"{d}_f")} for d in flags}).filter("t + f > 0")
+    tie = (F.col("t") == F.col("f")).cast("int")
+    judged = verdicts.select("direction", (F.least("t", "f") / (F.col("t") + F.col("f"))).alias("error"),
+                             (F.col("t") >= F.col("f")).alias("shaped"), (F.col("t") + tie).alias("t"), (F.col("f") - tie).alias("f"))
+
+    def total(column: str, shaped: bool) -> Column:
+        return F.sum(F.when(F.col("shaped") == shaped, F.col(column)).otherwise(0))
+
+    sums = judged.groupBy("direction").agg(
+        F.count(F.lit(1)).alias("ips"), F.avg("error").alias("mean_error"), F.stddev_samp("error").alias("sd"),
+        F.count_if("shaped").alias("shaped_ips"), total("t", True).alias("tp"), total("f", True).alias("fn"),
+        total("t", False).alias("fp"), total("f", False).alias("tn"))
+    spine = fact.sparkSession.createDataFrame([(d,) for d in flags], "direction string")
+    counts = ["ips", "shaped_ips", "tp", "fn", "fp", "tn"]
+    half = F.when(F.col("ips") >= 2, z * F.col("sd") / F.sqrt("ips"))
+    return spine.join(sums, "direction", "left").fillna(0, counts).select(
+        "direction", "ips", "mean_error", (F.col("mean_error") - half).alias("low"), (F.col("mean_error") + half).alias("high"),
+        "shaped_ips", "tp", "fn", "fp", "tn",
+        F.try_divide((F.col("fn") - F.col("fp")).cast("double"), F.expr("tp + fn + fp + tn")).alias("correction"))

@@ -235,6 +235,14 @@ def country_shaping_report(graded: DataFrame, country_ranges: DataFrame) -> Data
     return order_country_report(country_report(means, locate_partials(parts, country_ranges)))
 
 
+def monthly_country_report(graded: DataFrame, country_ranges: DataFrame) -> DataFrame:
+    """The country report of each calendar month by itself, over ungraded tests: month (its first day), country and rates."""
+    tests = graded.filter(F.col("data_quality").isNull() & F.col("date_test").isNotNull())
+    parts = materialize(ip_partials(tests, [F.trunc("date_test", "month").alias("month")]))
+    report = country_report(ip_means_exact(parts, ["month"]), locate_partials(parts, country_ranges), ["month"])
+    return report.select("month", "country_code", *REPORT_RATES, "number_ip", "number_tests")
+
+
 def percent_table(report: DataFrame, keys: list[str], min_ips: int, min_tests: int,
                   excluded: tuple[str, ...] = ("A1",), country: str = "country_code") -> DataFrame:
     """Printed table: well-supported rows, rates x100 (1 decimal kept), combined rate first."""

@@ -4,17 +4,21 @@ The run takes every archive not yet in the ledger through unpacking, log
 classification, parsing, record validation, grading and time localization.  It
 returns the rows to append and, when given a store folder, also
 
-* appends them to the history (Parquet partitioned by test month, by column
-  name, skipping archives already present so a rerun never appends twice),
-* files every refused item under ``rejects/reason=...``,
-* adds all finished archives (corrupt ones too) to the ledger,
+* adds them to the history (Parquet partitioned by test month, by column
+  name, skipping archives already present),
+* files every refused item under ``reason=...``,
 * registers new IPs in the location cache and locates their country,
-* lists IPs that still need an AS lookup, and
-* rebuilds the country and ISP report grids.
+* lists IPs that still need an AS lookup,
+* rebuilds the country and ISP report grids, and
+* last, adds all finished archives (corrupt ones too) to the ledger.
+
+A run that is stopped earlier has changed nothing and can be started again.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +27,25 @@ from pyspark.sql import types as T
 
 from ..functions.network import ip_to_num
 from ..functions.records import typed_record_columns
-from ..functions.sizing import materialize
+from ..functions.sizing import broadcast_if_small, materialize
 from ..operators import enrich, reports
 from ..operators.logs import DEFAULT_ARCHIVE_TAG, classify_logs, parse_log_fields
 from ..operators.records import grade_quality
-from ..schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, INGEST_COLUMNS, LOCATION_CACHE_SCHEMA, RECORD_COLUMNS
+from ..schemas import (HISTORY_COLUMNS, HISTORY_SCHEMA, INGEST_COLUMNS, INGEST_SCHEMA, LEDGER_SCHEMA, LOCATION_CACHE_SCHEMA,
+                       RECORD_COLUMNS)
 from ..sources import archives as arch
 from ..sources import fs, writers
 
 
+def pending_paths(archives: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Paths of the listed archives that are not in the ledger (exact, whole path)."""
+    return archives.select("path").join(ledger.select("path").distinct(), "path", "left_anti")
+
+
 def pending_archives(archives: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Listed archives whose path is not in the ledger (exact, whole path)."""
-    return archives.join(ledger.select("path").distinct(), "path", "left_anti")
+    """Listed archives that are not in the ledger. Only paths are compared with it, so contents are not shuffled."""
+    paths = materialize(pending_paths(archives, ledger))
+    return archives.join(broadcast_if_small(paths), "path", "left_semi")
 
 
 @dataclass
@@ -83,33 +94,69 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, country_ranges: Da
     return IngestBatch(rows=rows, rejects=rejects, warnings=warnings, finished=archives.select("path"))
 
 
-# ---------------------------------------------------------------- history
+# ---------------------------------------------------------------- the store
+
+REPORT_SLICES = {"dimension": ["country", "isp"], **reports.GRID_SLICES}
+
+
+@dataclass
+class Store:
+    """A test history that grows run by run.
+
+    The tests and the ledger it began with stay where they are. Under ``root``, each run adds ``<kind>/run=<id>`` folders, its ledger
+    last. A run counts once its ledger is complete: what a stopped run left is never read, and its archives are still pending.
+    """
+
+    root: str
+    tests: DataFrame
+    ledger: DataFrame
+
+    def folder(self, kind: str, run: str = "") -> str:
+        return f"{self.root.rstrip('/')}/{kind}" + (f"/run={run}" if run else "")
 
-def with_test_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("test_month", F.date_format("date_test", "yyyy-MM"))
+    def runs(self) -> list[str]:
+        """Finished runs, oldest first."""
+        return [path.rsplit("run=", 1)[1] for path in fs.complete_versions(self.tests.sparkSession, self.folder("ledger"), "run=")]
 
+    def added(self, kind: str, schema: T.StructType, runs: list[str]) -> DataFrame:
+        """What ``runs`` added of one kind."""
+        spark = self.tests.sparkSession
+        if not runs:
+            return spark.createDataFrame([], schema)
+        reader = spark.read.schema(schema).option("basePath", self.folder(kind))
+        return reader.parquet(*[self.folder(kind, run) for run in runs]).select(*schema.names)
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("test_month", T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
+    def history(self, *unfinished: str) -> DataFrame:
+        """The tests it began with and those of finished runs (and of the ``unfinished`` ones named)."""
+        return self.tests.select(*HISTORY_COLUMNS).unionByName(self.added("records", HISTORY_SCHEMA, [*self.runs(), *unfinished]))
 
+    def finished_archives(self) -> DataFrame:
+        return self.ledger.select("path").unionByName(self.added("ledger", LEDGER_SCHEMA, self.runs()))
 
-def seed_history(history: DataFrame, path: str) -> None:
-    """Writes an existing test history as the store's first version."""
-    with_test_month(history.select(*HISTORY_COLUMNS)).write.mode("overwrite").partitionBy("test_month").parquet(path)
 
+def open_store(root: str, tests: DataFrame, ledger: DataFrame, country_ranges: DataFrame) -> Store:
+    """The store under ``root`` of a history and ledger; a new one gets a cache of the history's IPs and their countries."""
+    store = Store(root, tests, ledger)
+    if not fs.complete_versions(tests.sparkSession, store.folder("locations")):
+        seed_location_cache(tests, country_ranges, store.folder("locations"))
+    return store
 
-def append_history(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Appends ``batch`` by column name, skipping archives the history already holds.
 
-    Replaying a batch (after a stop, or twice) therefore adds nothing.  Returns the
-    rows actually appended.
+def unseen_archives(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows of ``batch`` from archives that the history does not hold, so that a batch taken twice adds nothing.
+
+    The history is scanned for the batch's few archive names, and not shuffled.
     """
-    present = read_history(spark, path).select("archive").distinct()
-    new = batch.select(*HISTORY_COLUMNS).join(present, "archive", "left_anti")
-    new = materialize(new.select(*HISTORY_COLUMNS))
-    with_test_month(new).write.mode("append").partitionBy("test_month").parquet(path)
-    return new
+    names = materialize(batch.select("archive").distinct())
+    held = materialize(history.select("archive").join(broadcast_if_small(names), "archive", "left_semi").distinct())
+    return batch.join(broadcast_if_small(held), "archive", "left_anti")
+
+
+def write_records(records: DataFrame, path: str) -> None:
+    """Test records by month. Each month's rows are gathered first, in as many files as their size asks for."""
+    month = F.date_format("date_test", "yyyy-MM")
+    (records.select(*HISTORY_COLUMNS, month.alias("test_month")).hint("rebalance", F.col("test_month"))
+     .write.partitionBy("test_month").parquet(path))
 
 
 # ---------------------------------------------------------------- location cache
@@ -135,48 +182,40 @@ def seed_location_cache(history: DataFrame, country_ranges: DataFrame, root: str
 
 # ---------------------------------------------------------------- the run
 
-@dataclass
-class Store:
-    """Folders of a store: history, ledger, caches, rejects and reports."""
-
-    root: str
-
-    def __getattr__(self, name: str) -> str:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return f"{self.root.rstrip('/')}/{name}"
-
-
-def open_store(spark: SparkSession, store: Store, history: DataFrame, ledger: DataFrame,
-               country_ranges: DataFrame) -> None:
-    """Seeds a new store from an existing history and ledger (a no-op for an existing store)."""
-    if fs.exists(spark, store.history):
-        return
-    seed_history(history, store.history)
-    seed_location_cache(history, country_ranges, store.locations)
-    writers.replace_snapshot(ledger.select("path"), store.ledger)
+def report_grid(tests: DataFrame, country_ranges: DataFrame, whois: DataFrame, isp: DataFrame, as_of: str) -> DataFrame:
+    """Every slice of the country and ISP reports on a history."""
+    graded = grade_quality(tests)
+    return reports.combined_grid(reports.country_report_grid(graded, country_ranges, as_of),
+                                 reports.isp_report_grid(graded, enrich.ip_isp(whois, isp), as_of))
 
 
 def weekly_ingest(spark: SparkSession, archives: DataFrame, store: Store, country_ranges: DataFrame,
                   zones: DataFrame, whois: DataFrame, isp: DataFrame, as_of: str,
                   archive_tag: str = DEFAULT_ARCHIVE_TAG, rebuild_reports: bool = True) -> DataFrame:
-    """Runs the weekly batch against an opened ``store`` and returns the appended records."""
-    ledger_now = writers.current_snapshot(spark, store.ledger)
-    pending = pending_archives(archives, ledger_now)
+    """Takes the pending archives into ``store`` and returns their records. With nothing pending, nothing is written."""
+    pending = pending_archives(archives, store.finished_archives())
+    if pending.select("path").isEmpty():
+        return spark.createDataFrame([], INGEST_SCHEMA)
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     batch = ingest_archives(spark, pending, country_ranges, zones, archive_tag)
     rows = materialize(batch.rows)
-    # Appending first and recording the ledger last keeps a stopped run safe to repeat.
-    append_history(spark, rows, store.history)
-    writers.write_rejects(batch.rejects, store.rejects)
-    batch.warnings.write.mode("append").parquet(store.warnings)
-    update_location_cache(spark, store.locations, rows, country_ranges)
-    all_tests = read_history(spark, store.history)
-    enrich.pending_asn_ips(all_tests, whois).write.mode("overwrite").parquet(store.pending_asn)
+    write_records(unseen_archives(rows, store.history()), store.folder("records", run))
+    writers.write_rejects(batch.rejects, store.folder("rejects", run))
+    batch.warnings.write.parquet(store.folder("warnings", run))
+    update_location_cache(spark, store.folder("locations"), rows, country_ranges)
+    history = store.history(run)
+    enrich.pending_asn_ips(history, whois).write.parquet(store.folder("pending_asn", run))
     if rebuild_reports:
-        graded = grade_quality(all_tests)
-        country = materialize(reports.country_report_grid(graded, country_ranges, as_of))
-        writers.write_reports(country, store.reports + "/country", reports.GRID_SLICES)
-        by_isp = materialize(reports.isp_report_grid(graded, enrich.ip_isp(whois, isp), as_of))
-        writers.write_reports(by_isp, store.reports + "/isp", reports.GRID_SLICES)
-    writers.replace_snapshot(ledger_now.unionByName(batch.finished).distinct(), store.ledger)
+        report_grid(history, country_ranges, whois, isp, as_of).write.parquet(store.folder("grid", run))
+        writers.write_reports(spark.read.parquet(store.folder("grid", run)), store.folder("reports", run), REPORT_SLICES)
+    batch.finished.write.parquet(store.folder("ledger", run))  # from here on the run counts
     return rows
+
+
+def current_reports(spark: SparkSession, store: Store, country_ranges: DataFrame, whois: DataFrame, isp: DataFrame,
+                    as_of: str) -> DataFrame:
+    """The report slices that the last run wrote, or those of the history where it wrote none."""
+    runs = store.runs()
+    if runs and fs.exists(spark, store.folder("grid", runs[-1])):
+        return spark.read.parquet(store.folder("grid", runs[-1]))
+    return report_grid(store.history(), country_ranges, whois, isp, as_of)

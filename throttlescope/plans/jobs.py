@@ -73,6 +73,12 @@ def isp_report_grid_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     return _with_files(spark, reports.isp_report_grid(common.graded_tests(t), common.ip_isp(t), as_of))
 
 
+def monthly_country_shaping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of shaped connections per country and calendar month, to follow shaping over time."""
+    t = common.tables(spark, data_dir)
+    return reports.monthly_country_report(common.graded_tests(t), t.country_ranges)
+
+
 def country_report_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed country table: countries with over 50 IPs and 100 tests, rates in percent."""
     report = country_shaping_report_job(spark, data_dir)
@@ -116,6 +122,12 @@ def attach_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.attach_region(both, t.region_names).select("ip", "country_code", "region_code", "region_name")
 
 
+def check_ip_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tested IPs with their country by address range, city and AS record, and whether these agree."""
+    t = common.tables(spark, data_dir)
+    return enrich.check_countries(t.probe_tests, t.country_ranges, t.city_blocks, t.city_locations, common.whois_records(t))
+
+
 def localize_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test's UTC time shown in its country's time zone."""
     t = common.tables(spark, data_dir)
@@ -197,6 +209,11 @@ def capacity_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.capacity_by_country(_analysis(spark, data_dir))
 
 
+def capacity_by_isp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median capacities per ISP and AS country."""
+    return profiles.capacity_by_isp(_analysis(spark, data_dir))
+
+
 def distribution_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and deciles of burst midpoints and capacities."""
     return profiles.distribution_summary(_analysis(spark, data_dir))
@@ -278,6 +295,11 @@ def confusion_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.confusion_matrix(majority_verdicts_job(spark, data_dir))
 
 
+def detector_reliability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the upload and the download verdict can be trusted, each by itself."""
+    return reliability.detector_reliability(_analysis(spark, data_dir))
+
+
 # ---------------------------------------------------------------- statistical tests
 
 def pearson_residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,6 +379,16 @@ def parse_probe_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.drop("up_unsupported", "down_unsupported")
 
 
+def archive_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive, its server and the number of logs by outcome, to watch over the probe servers."""
+    t = common.tables(spark, data_dir)
+    counted = logs.archive_outcomes(archives.unpack_archives(t.probe_archives))
+    counts = ["logs", *logs.LOG_OUTCOMES]
+    server = logs.server_name(F.regexp_extract("path", "[^/]*$", 0)).alias("server")
+    return (t.probe_archives.select("path", server).join(counted, "path", "left")
+            .fillna(False, ["corrupt"]).fillna(0, counts).select("path", "server", "corrupt", *counts))
+
+
 def validate_record_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw record line checked against the 17-field grammar."""
     return records.validate_record_lines(common.tables(spark, data_dir).record_lines)
@@ -377,15 +409,13 @@ def rejected_record_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed archives not yet finished."""
     t = common.tables(spark, data_dir)
-    return ingest.pending_archives(t.probe_archives, t.archive_ledger).select("path")
+    return ingest.pending_paths(t.probe_archives, t.archive_ledger)
 
 
 # ---------------------------------------------------------------- the weekly run
 
 def _open_store(spark: SparkSession, t, label: str) -> ingest.Store:
-    store = ingest.Store(_run_dir(spark, label))
-    ingest.open_store(spark, store, t.probe_tests, t.archive_ledger, t.country_ranges)
-    return store
+    return ingest.open_store(_run_dir(spark, label), t.probe_tests, t.archive_ledger, t.country_ranges)
 
 
 def _ingest(spark: SparkSession, t, store: ingest.Store, rebuild_reports: bool = True) -> DataFrame:
@@ -405,18 +435,25 @@ def append_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = common.tables(spark, data_dir)
     store = _open_store(spark, t, "append-history")
     _ingest(spark, t, store, rebuild_reports=False)
-    return ingest.read_history(spark, store.history)
+    return store.history()
+
+
+def deduplicate_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test history with one row for each distinct test, stored as its new version."""
+    root = _run_dir(spark, "history")
+    writers.replace_snapshot(records.distinct_tests(common.tables(spark, data_dir).probe_tests), root)
+    return writers.current_snapshot(spark, root)
 
 
 def register_ips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New IPs of this run's batch added to the location cache with an empty location."""
     t = common.tables(spark, data_dir)
-    store = ingest.Store(_run_dir(spark, "register-ips"))
+    locations = _run_dir(spark, "register-ips")
     cache = enrich.register_ips(t.probe_tests, spark.createDataFrame([], ingest.LOCATION_CACHE_SCHEMA))
-    writers.replace_snapshot(cache, store.locations)
+    writers.replace_snapshot(cache, locations)
     batch = ingest.ingest_archives(spark, ingest.pending_archives(t.probe_archives, t.archive_ledger),
                                    t.country_ranges, t.country_zones)
-    return ingest.update_location_cache(spark, store.locations, batch.rows, t.country_ranges)
+    return ingest.update_location_cache(spark, locations, batch.rows, t.country_ranges)
 
 
 def pending_asn_ips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,15 +509,9 @@ def weekly_report_refresh_job(spark: SparkSession, data_dir: str, as_of: str = D
     """The scheduled run: ingest, then every country and ISP report slice (24 files written)."""
     t = common.tables(spark, data_dir)
     store = _open_store(spark, t, "weekly-refresh")
-    _ingest(spark, t, store, rebuild_reports=False)
-    history = ingest.read_history(spark, store.history)
-    graded = grade_quality(history)
-    country = reports.country_report_grid(graded, t.country_ranges, as_of)
-    isp = reports.isp_report_grid(graded, common.ip_isp(t), as_of)
-    both = reports.combined_grid(country, isp)
-    both = materialize(both)
-    writers.write_reports(both, store.reports, {"dimension": ["country", "isp"], **reports.GRID_SLICES})
-    return both
+    whois, isp = common.whois_records(t), common.isp_lookup(t)
+    ingest.weekly_ingest(spark, t.probe_archives, store, t.country_ranges, t.country_zones, whois, isp, as_of)
+    return ingest.current_reports(spark, store, t.country_ranges, whois, isp, as_of)
 
 
 # ---------------------------------------------------------------- models
@@ -500,6 +531,11 @@ def shaping_model_big_isps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.shaping_model_big_isps(_analysis(spark, data_dir))
 
 
+def shaping_model_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shaping model with the country as a factor: which countries shape more, other things equal."""
+    return models.shaping_model_by_country(_analysis(spark, data_dir))
+
+
 def isp_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized per-ISP profile of eight means."""
     return models.isp_profiles(_analysis(spark, data_dir))
@@ -540,14 +576,6 @@ def stream_ingest_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the statistics report
 
-STATISTICS_FIGURES = (
-    "overview", "tests_per_day", "tests_per_week", "shaping_crosstab", "pearson_residuals", "daily_shaping_rates",
-    "hourly_shaping_rates", "capacity_by_verdict", "capacity_by_country", "distribution_summary",
-    "capacity_histogram", "capacity_correlation", "calendar_grid", "ip_error_rates", "error_rate_interval",
-    "error_rate_histogram", "majority_verdicts", "confusion_matrix",
-)
-
-
 def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds and exports the wide table, then computes and writes every figure of the report.
 
@@ -565,12 +593,13 @@ def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = materialize(reliability.ip_error_rates(analysis))
     verdicts = reliability.majority_verdicts(rates)
     daily = profiles.tests_per_day(analysis)
+    residuals = stats.pearson_residuals(analysis)
     figures = {
         "overview": profiles.overview(analysis),
         "tests_per_day": daily,
         "tests_per_week": profiles.tests_per_week(analysis),
         "shaping_crosstab": profiles.shaping_crosstab(analysis),
-        "pearson_residuals": stats.pearson_residuals(analysis),
+        "pearson_residuals": residuals,
         "daily_shaping_rates": profiles.daily_shaping_rates(analysis),
         "hourly_shaping_rates": profiles.hourly_shaping_rates(analysis),
         "capacity_by_verdict": profiles.capacity_by_verdict(analysis),
@@ -584,10 +613,23 @@ def statistics_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "error_rate_histogram": reliability.error_rate_histogram(rates),
         "majority_verdicts": verdicts,
         "confusion_matrix": reliability.confusion_matrix(verdicts),
+        "detector_reliability": reliability.detector_reliability(analysis),
+        "capacity_by_isp": profiles.capacity_by_isp(analysis),
+        "box_stats": profiles.box_stats(analysis),
+        "trimmed_mean": profiles.trimmed_mean(analysis),
+        "ecdf_capacity": profiles.ecdf(analysis),
+        "kernel_density": stats.kernel_density(analysis),
+        "chi_square_test": stats.chi_square_test(residuals),
+        "fisher_exact_test": stats.fisher_exact_test(residuals),
+        "t_test_capacity": stats.t_test(analysis),
+        "variance_ratio_test": stats.variance_ratio_test(analysis),
+        "rank_sum_test": stats.rank_sum_test(analysis),
+        "ks_test": stats.ks_test(analysis),
+        "correlation_test": stats.correlation_test(analysis),
     }
     out = []
-    for name in STATISTICS_FIGURES:
+    for name, figure in figures.items():
         path = f"{run}/figures/{name}"
-        figures[name].write.mode("overwrite").parquet(path)
+        figure.write.mode("overwrite").parquet(path)
         out.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(out, "figure string, rows bigint, path string")

@@ -10,6 +10,8 @@ would otherwise average decimals as doubles).
 
 from __future__ import annotations
 
+from ..schemas import RECORD_COLUMNS
+
 # ---------------------------------------------------------------- shared fragments
 
 _FIRES = "COALESCE({}, FALSE)"
@@ -416,6 +418,51 @@ SELECT days.day, d.tests AS value, CAST(dayofweek(days.day) AS INTEGER) AS weekd
   CAST(month(days.day) AS INTEGER) AS month, CAST(dayofyear(days.day) AS INTEGER) AS day_of_year
 FROM days LEFT JOIN d USING (day)"""
 
+MONTHLY_COUNTRY_SHAPING_SQL = f"""
+WITH {GRADED_CTE}, {LOCATED_CTE},
+monthly AS (SELECT *, CAST(date_trunc('month', date_test) AS DATE) AS month FROM graded WHERE data_quality IS NULL),
+per_ip AS ({_per_ip_scaled("monthly", "month")})
+SELECT month, country_code,
+  {_group_rates()},
+  COUNT(*) AS number_ip, CAST(SUM(number_tests) AS BIGINT) AS number_tests
+FROM per_ip JOIN located USING (ip) GROUP BY month, country_code"""
+
+CAPACITY_BY_ISP_SQL = f"""{ANALYSIS_WITH}
+SELECT isp_id, MIN(isp_name) AS isp_name, country_code_as AS country_code,
+  quantile_cont(CAST(upcapacity AS DOUBLE), 0.5) AS median_up, quantile_cont(CAST(downcapacity AS DOUBLE), 0.5) AS median_down,
+  COUNT(DISTINCT ip) AS number_ip, COUNT(*) AS number_tests
+FROM analysis GROUP BY isp_id, country_code_as"""
+
+CHECK_IP_COUNTRIES_SQL = f"""
+WITH {LOCATED_CTE}, {CITY_CTE}, {WHOIS_CTE},
+tested AS (SELECT ip, COUNT(*) AS number_tests FROM probe_tests GROUP BY ip),
+codes AS (SELECT t.ip, l.country_code AS r, p.country_code AS c, w.country_code AS a, t.number_tests
+  FROM tested t JOIN located l USING (ip) JOIN city USING (ip) LEFT JOIN city_locations p ON p.loc_id = city.loc_id
+  LEFT JOIN whois w ON w.ip = t.ip)
+SELECT ip, r AS range_country, c AS city_country, a AS as_country,
+  CASE WHEN r <> c OR r <> a OR c <> a THEN FALSE WHEN r = c OR r = a OR c = a THEN TRUE END AS agree, number_tests
+FROM codes"""
+
+_RECORD = ", ".join(RECORD_COLUMNS)
+DISTINCT_TESTS_SQL = f"SELECT {_RECORD}, MIN(archive) AS archive FROM probe_tests GROUP BY {_RECORD}"
+
+DETECTOR_RELIABILITY_SQL = f"""{ANALYSIS_WITH},
+often AS (SELECT ip FROM analysis GROUP BY ip HAVING COUNT(*) >= 50),
+flags AS (SELECT ip, 'up' AS direction, upshaper AS shaper FROM analysis UNION ALL SELECT ip, 'down', downshaper FROM analysis),
+per_ip AS (SELECT direction, COUNT(*) FILTER (WHERE shaper) AS t, COUNT(*) FILTER (WHERE NOT shaper) AS f
+  FROM flags JOIN often USING (ip) WHERE shaper IS NOT NULL GROUP BY direction, ip),
+rates AS (SELECT direction, COUNT(*) AS ips, AVG(least(t, f) / (t + f)) AS m, stddev_samp(least(t, f) / (t + f)) AS sd
+  FROM per_ip GROUP BY direction),
+moved AS (SELECT direction, CASE WHEN t = f THEN t + 1 ELSE t END AS t, CASE WHEN t = f THEN f - 1 ELSE f END AS f FROM per_ip),
+cells AS (SELECT direction, COUNT(*) FILTER (WHERE t > f) AS shaped_ips,
+  CAST(COALESCE(SUM(t) FILTER (WHERE t > f), 0) AS BIGINT) AS tp, CAST(COALESCE(SUM(f) FILTER (WHERE t > f), 0) AS BIGINT) AS fn,
+  CAST(COALESCE(SUM(t) FILTER (WHERE t <= f), 0) AS BIGINT) AS fp, CAST(COALESCE(SUM(f) FILTER (WHERE t <= f), 0) AS BIGINT) AS tn
+  FROM moved GROUP BY direction)
+SELECT d.direction, COALESCE(ips, 0) AS ips, m AS mean_error, m - 1.959963984540054 * sd / sqrt(ips) AS low,
+  m + 1.959963984540054 * sd / sqrt(ips) AS high, COALESCE(shaped_ips, 0) AS shaped_ips, COALESCE(tp, 0) AS tp, COALESCE(fn, 0) AS fn,
+  COALESCE(fp, 0) AS fp, COALESCE(tn, 0) AS tn, (fn - fp) / (tp + fn + fp + tn) AS correction
+FROM (VALUES ('up'), ('down')) d(direction) LEFT JOIN rates USING (direction) LEFT JOIN cells USING (direction)"""
+
 # Jobs with reference SQL, by job name.
 ORACLE_SQL = {
     "grade_quality": GRADE_QUALITY_SQL,
@@ -456,4 +503,9 @@ ORACLE_SQL = {
     "ecdf_capacity": ECDF_CAPACITY_SQL,
     "trimmed_mean": TRIMMED_MEAN_SQL,
     "calendar_grid": CALENDAR_GRID_SQL,
+    "monthly_country_shaping": MONTHLY_COUNTRY_SHAPING_SQL,
+    "capacity_by_isp": CAPACITY_BY_ISP_SQL,
+    "check_ip_countries": CHECK_IP_COUNTRIES_SQL,
+    "deduplicate_history": DISTINCT_TESTS_SQL,
+    "detector_reliability": DETECTOR_RELIABILITY_SQL,
 }

@@ -54,6 +54,13 @@ FACT_SCHEMA = T.StructType(
 # Columns appended by the weekly ingest, in its output order.
 INGEST_COLUMNS = ["archive", "file_name"] + RECORD_COLUMNS + ["local_date_test", "data_quality"]
 
+INGEST_SCHEMA = T.StructType(
+    [T.StructField("archive", T.StringType()), T.StructField("file_name", T.StringType()), *RECORD_SCHEMA.fields]
+    + [T.StructField(c, _FACT_EXTRA[c]) for c in ("local_date_test", "data_quality")])
+
+# The ledger: paths of the archives that runs have finished.
+LEDGER_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
+
 LOCATION_CACHE_SCHEMA = T.StructType([
     T.StructField("ip", T.StringType()),
     T.StructField("country_code", T.StringType()),

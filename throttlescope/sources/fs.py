@@ -28,10 +28,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version folders ``v-*`` of ``root`` whose write committed (they hold ``_SUCCESS``), oldest first."""
+def complete_versions(spark: SparkSession, root: str, prefix: str = "v-") -> list[str]:
+    """Folders of ``root`` named ``prefix`` and a version whose write committed (they hold ``_SUCCESS``), oldest first."""
     out = []
     for name in list_dirs(spark, root):
-        if name.startswith("v-") and exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
+        if name.startswith(prefix) and exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
             out.append(f"{root.rstrip('/')}/{name}")
     return out

@@ -21,19 +21,19 @@ TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Refused items filed by reason (``reason=<name>/`` folders), appended per run."""
-    rejects.write.mode("append").partitionBy("reason").parquet(path)
+    """Refused items filed by reason, in ``reason=<name>/`` folders."""
+    rejects.write.partitionBy("reason").parquet(path)
 
 
 def write_reports(report: DataFrame, path: str, slices: dict[str, list[str]]) -> None:
-    """One semicolon file with header for each combination of the ``slices`` columns' values; the previous results are replaced.
+    """One semicolon file with header for each combination of the ``slices`` columns' values, in a new folder.
 
     A slice without rows gets a file too, so readers always find the same files. Reports are small; ``report`` should be a stored table.
     """
     for values in product(*slices.values()):
         chosen = dict(zip(slices, values))
         rows = report.where(F.struct(*slices) == F.struct(*map(F.lit, values))).drop(*slices)
-        (rows.coalesce(1).write.mode("overwrite")
+        (rows.coalesce(1).write
          .option("sep", ";").option("header", True).option("nullValue", "NULL")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("timestampNTZFormat", TS_FORMAT).csv("/".join([path, *(f"{k}={v}" for k, v in chosen.items())])))
@@ -61,7 +61,7 @@ def write_clean_records(records: DataFrame, path: str) -> None:
     output is exactly the record grammar.
     """
     cols = [_record_text(f.name, f.dataType) for f in RECORD_SCHEMA.fields]
-    (records.select(*cols).write.mode("overwrite").option("header", True).option("quote", "")
+    (records.select(*cols).write.option("header", True).option("quote", "")
      .option("escape", "").csv(path))
 
 
@@ -77,7 +77,7 @@ def read_clean_records(spark: SparkSession, path: str) -> DataFrame:
 
 def export_fact(fact: DataFrame, path: str) -> None:
     """gzip semicolon text with header; NULL for nulls; empty strings and special fields quoted."""
-    (fact.write.mode("overwrite").option("sep", ";").option("header", True)
+    (fact.write.option("sep", ";").option("header", True)
      .option("nullValue", "NULL").option("emptyValue", '""').option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TS_FORMAT).option("compression", "gzip").csv(path))

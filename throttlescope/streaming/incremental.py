@@ -16,13 +16,16 @@ from ..functions.quality import DEFAULT_RULES
 from ..operators import enrich, reports
 from ..operators.records import grade_quality
 from ..plans.ingest import ingest_archives
-from ..schemas import ARCHIVE_SCHEMA, HISTORY_SCHEMA, INGEST_COLUMNS
+from ..schemas import ARCHIVE_SCHEMA, HISTORY_SCHEMA, INGEST_COLUMNS, INGEST_SCHEMA
 from ..sources import fs
 
 
-def table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table (a folder, or one file inside a folder) read as a stream of new files."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+BATCH_SIZE = 64 * 1024**3  # bytes of input files in one micro-batch
+
+
+def table_stream(spark: SparkSession, path: str, schema, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """A Parquet table (a folder, or one file inside a folder) read as a stream of new files, up to ``batch_size`` bytes at a time."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size)
     jfs, jpath = fs._fs_path(spark, path)
     if jfs.exists(jpath) and not jfs.getFileStatus(jpath).isDirectory():
         parent, name = path.rstrip("/").rsplit("/", 1)
@@ -48,9 +51,9 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, extra_partitions:
 # ---------------------------------------------------------------- daily counts
 
 def stream_daily_tests(spark: SparkSession, tests_path: str, checkpoint: str, out_path: str,
-                       max_files_per_trigger: int = 1, available_now: bool = True):
+                       batch_size: int = BATCH_SIZE, available_now: bool = True):
     """Daily test counts and shaping sums kept in streaming state, rewritten whole each batch."""
-    tests = table_stream(spark, tests_path, HISTORY_SCHEMA, max_files_per_trigger)
+    tests = table_stream(spark, tests_path, HISTORY_SCHEMA, batch_size)
     daily = tests.groupBy(F.to_date("date_test").alias("day")).agg(
         F.count(F.lit(1)).alias("tests"),
         F.sum(F.col("upshaper").cast("int")).alias("up_t"), F.count("upshaper").alias("up_n"),
@@ -72,9 +75,9 @@ def read_daily_tests(spark: SparkSession, out_path: str) -> DataFrame:
 # ---------------------------------------------------------------- country report
 
 def stream_ip_partials(spark: SparkSession, tests_path: str, checkpoint: str, partials_path: str,
-                       max_files_per_trigger: int = 1, available_now: bool = True, rules=DEFAULT_RULES):
+                       batch_size: int = BATCH_SIZE, available_now: bool = True, rules=DEFAULT_RULES):
     """Per-IP partial sums of each micro-batch's ungraded tests, one partition per batch."""
-    tests = table_stream(spark, tests_path, HISTORY_SCHEMA, max_files_per_trigger)
+    tests = table_stream(spark, tests_path, HISTORY_SCHEMA, batch_size)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ungraded = grade_quality(batch, rules).filter(F.col("data_quality").isNull())
@@ -109,7 +112,7 @@ def stream_ingest_archives(spark: SparkSession, archives: DataFrame, checkpoint:
         named = batch.withColumn("archive", F.regexp_extract("path", r"([^/]*)$", 1))
         if fs.exists(spark, names_path):
             # The list of ingested archive names is small (one row per archive).
-            done = spark.read.parquet(names_path).filter(F.col("batch_id") != batch_id).select("archive")
+            done = spark.read.schema("archive string, batch_id int").parquet(names_path).filter(F.col("batch_id") != batch_id).select("archive")
             named = named.join(done, "archive", "left_anti")
         named = named.select("path", "content", "archive")
         result = ingest_archives(spark, named.select("path", "content"), country_ranges, zones)
@@ -121,7 +124,7 @@ def stream_ingest_archives(spark: SparkSession, archives: DataFrame, checkpoint:
 
 
 def read_ingested(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/rows").select(*INGEST_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(f"{out_path}/rows").select(*INGEST_COLUMNS)
 
 
 ARCHIVE_STREAM_SCHEMA = ARCHIVE_SCHEMA
