@@ -2,8 +2,9 @@
 
 Patterns find e-mail addresses, IPv4 addresses, card and phone numbers. What they miss in one place they often find in another:
 the field labels all words of a text that hold a digit or an ``@``. Neighbours in the text share a chain potential; repeated or
-similar words, however far apart, share a skip potential that favours equal labels. Loopy belief propagation passes
-messages along both. Words that the patterns found keep their labels; others get one if its belief is high enough.
+similar words, however many and far apart, are tied to one shared node by a skip potential that favours equal labels. If patterns
+found some of them, that node has their label. Loopy belief propagation passes messages along both kinds of links. Words that the
+patterns found keep their labels; others get one if its belief is high enough.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ _MARKS = ".,;:!?()[]{}<>\"'"
 #: Texts that the potentials are learned from at most, those with the smallest hashes; kinds of word shapes told apart.
 SAMPLE_ROWS, SHAPES = 20_000, 1024
 ROUNDS, SURE = 12, 0.9
+#: The log potential of a label that a node cannot have, whatever its neighbours say.
+NEVER = -1e9
 
 
 def luhn(digits: str) -> bool:
@@ -102,7 +105,7 @@ def nodes(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int,
 
 @dataclass
 class SkipChain:
-    """Log potentials: of shapes and labels, of neighbouring labels, and of unlike labels on similar words."""
+    """Log potentials: of shapes and labels, of neighbouring labels, and of a label unlike that of the node shared by similar words."""
 
     unary: np.ndarray
     chain: np.ndarray
@@ -114,15 +117,21 @@ class SkipChain:
         own = self.unary[[shape(w) for *_, w in found]].copy()
         fixed = np.array([label for _, _, label, _ in found])
         known = np.flatnonzero(fixed)
-        own[known] = -30
+        own[known] = NEVER
         own[known, fixed[known]] = 0
-        last: dict[str, int] = {}
+        alike: dict[str, list[int]] = {}
+        for i, (*_, word) in enumerate(found):
+            alike.setdefault(likeness(word), []).append(i)
+        groups = [group for group in alike.values() if len(group) > 1]
+        shared = np.zeros((len(groups), k))
         skips = []
-        for i, (*_, word) in enumerate(found):  # each word is tied to the last one like it, so that edges grow with the words
-            alike = likeness(word)
-            if alike in last:
-                skips.append((last[alike], i))
-            last[alike] = i
+        for j, group in enumerate(groups):  # one link for each word, so that edges grow with the words
+            skips += [(i, n + j) for i in group]
+            labels = [fixed[i] for i in group if fixed[i]]
+            if labels:
+                shared[j] = NEVER
+                shared[j, labels] = 0
+        own = np.concatenate([own, shared])
         pairs = np.array([*((i, i + 1) for i in range(n - 1)), *skips], int).reshape(-1, 2)
         ties = np.concatenate([np.repeat(self.chain[None], n - 1, 0), np.repeat((self.skip * (np.eye(k) - 1))[None], len(skips), 0)])
         source, target = np.concatenate([pairs[:, 0], pairs[:, 1]]), np.concatenate([pairs[:, 1], pairs[:, 0]])
@@ -140,7 +149,7 @@ class SkipChain:
                 break
         total = own.copy()
         np.add.at(total, target, messages)
-        return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True))
+        return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True))[:n]
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """The patterns' spans and those that the field adds, in order."""
