@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IPv4 addresses, card and phone numbers. What the
 the field labels all words of a text that hold a digit or an ``@``. Neighbours in the text share a chain potential; repeated or
 similar words, however many and far apart, are tied to one shared node by a skip potential that favours equal labels. If patterns
 found some of them, that node has their label. Loopy belief propagation passes messages along both kinds of links. Words that the
-patterns found keep their labels; others get one if its belief is high enough.
+patterns found keep their labels; others get one if its belief is high enough. The field only extends what patterns found: a text without
+any match of theirs gets no spans, even if it holds words that would be labelled beside one.
 """
 
 from __future__ import annotations
@@ -152,7 +153,7 @@ class SkipChain:
         return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True))[:n]
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """The patterns' spans and those that the field adds, in order."""
+        """The patterns' spans and those that the field adds, in order; none if the patterns found nothing."""
         base = base_spans(text)
         if not base:
             return base
