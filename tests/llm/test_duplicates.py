@@ -111,6 +111,18 @@ def test_leaks_in_any_order(spark):
     assert none.where("size(leaks) > 0").count() == 0 and none.count() == 9
 
 
+def test_short_leaks_with_a_changed_word(spark):
+    item, around = [f"w{i}" for i in range(15)], [f"other{i}" for i in range(30)]
+    texts = {
+        "changed": [*item[:4], "new", *item[5:]], "inserted": [*item[:4], "new", *item[4:]], "left out": [*item[:4], *item[5:]],
+        "half": [*item[:8], *around[:7]], "far apart": [*item[:4], *around, *item[5:]],
+    }
+    frame = spark.createDataFrame([(k, " ".join(around + t + around)) for k, t in texts.items()], "doc_id string, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: [(round(15 * x.coverage), x.tiles) for x in r.leaks] for r in contamination.find_leaks(frame, benchmark).collect()}
+    assert found == {"changed": [(14, 2)], "inserted": [(15, 2)], "left out": [(14, 2)], "half": [], "far apart": []}
+
+
 def test_near_vectors(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding")
     odd = [(-1, None), (-2, []), (-3, [0.0] * 64), (-4, [1.0, None] * 32), (-5, [float("nan")] * 64), (-6, [float("inf")] * 64), (-7, [1.0, 2.0]), (-8, [2.0, 4.0]), (-9, [1e-200] * 64)]

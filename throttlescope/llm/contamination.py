@@ -1,8 +1,9 @@
 """Benchmark items inside documents, found by greedy string tiling.
 
 Documents and items meet where they share a seed of ``words`` words. Each such pair is tiled: the longest common run of words that no
-tile covers yet becomes a tile, again and again, found from the running hashes of the seeds. An item leaked into a document if tiles
-cover enough of it, in whatever order its passages come.
+tile covers yet becomes a tile, again and again, found from the running hashes of the seeds. Shorter runs become tiles only beside those,
+so that a changed word costs an item no more than itself. An item leaked into a document if tiles cover enough of it, in whatever order its
+passages come.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ class Items:
         seeds = found.windows(words)
         at = np.flatnonzero(found.whole(words))
         order = at[np.argsort(seeds[at], kind="stable")]
-        self.ids, self.words, self.offsets = ids, words, found.offsets
+        self.ids, self.words, self.offsets, self.hashes = ids, words, found.offsets, found.hashes
         self.seeds, self.places = seeds[order], order
         self.owners = found.text_of(order)
         self.hint = np.zeros(1 << _BITS, bool)
@@ -44,8 +45,11 @@ class Items:
         return np.repeat(maybe, n), np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]).astype(int) if len(n) else low, n) + np.arange(n.sum())
 
 
-def tile(place: np.ndarray, item_place: np.ndarray, words: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (first word in the text, in the item, length) of two word sequences that have equal seeds at these places."""
+def tile(place: np.ndarray, item_place: np.ndarray, words: int, known: list[tuple[int, int, int]] | None = None) -> list[tuple[int, int, int]]:
+    """Greedy tiles (first word in the text, in the item, length) of two word sequences that have equal seeds at these places.
+
+    They do not overlap the ``known`` tiles.
+    """
     order = np.lexsort((item_place, place - item_place))
     place, item_place = place[order], item_place[order]
     new = np.ones(len(place), bool)
@@ -54,8 +58,8 @@ def tile(place: np.ndarray, item_place: np.ndarray, words: int) -> list[tuple[in
     length = np.diff([*start, len(place)]) + words - 1
     runs = [(-int(n), int(item_place[i]), int(place[i])) for i, n in zip(start, length)]
     heapq.heapify(runs)
-    mine: set[int] = set()
-    theirs: set[int] = set()
+    mine = {i + k for i, _, n in known or () for k in range(n)}
+    theirs = {j + k for _, j, n in known or () for k in range(n)}
     tiles = []
     while runs:
         n, j, i = heapq.heappop(runs)
@@ -76,6 +80,21 @@ def tile(place: np.ndarray, item_place: np.ndarray, words: int) -> list[tuple[in
     return tiles
 
 
+def beside(tiles: list[tuple[int, int, int]], text: np.ndarray, item: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal words in a text and an item, between the item's tiles and at most ``reach`` words off the place that continues one of them."""
+    tiles = sorted(tiles, key=lambda t: t[1])
+    ends = [0, *(j + n for _, j, n in tiles)]
+    starts = [*(j for _, j, _ in tiles), len(item)]
+    found = []
+    for k, (i, j, n) in enumerate(tiles):
+        gaps = np.concatenate([np.arange(ends[k], j), np.arange(j + n, starts[k + 1])])
+        places = gaps[:, None] + (i - j) + np.arange(-reach, reach + 1)
+        equal = (places >= 0) & (places < len(text))
+        equal &= text[np.where(equal, places, 0)] == item[gaps][:, None]
+        found.append(np.stack([places[equal], np.repeat(gaps, equal.sum(axis=1))], axis=1))
+    return tuple(np.unique(np.concatenate(found), axis=0).T)
+
+
 def find_leaks(texts: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", into: str = "leaks",
                words: int = 5, coverage: float = 0.8, keep_text: bool = False) -> DataFrame:
     """Adds ``into``: the benchmark items that leaked into each text, as (item, coverage, tiles), a null or empty text having none.
@@ -107,10 +126,14 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame, text: str = "text", item:
                     for part in np.split(order, cuts) if len(order) else ():
                         which = int(item_of[part[0]])
                         size = int(index.offsets[which + 1] - index.offsets[which])
-                        met = np.unique(index.places[seed[part]])
-                        if np.minimum(np.diff([*met, met[-1] + words]), words).sum() < coverage * size:
+                        start, end = found.offsets[owner[part[0]]:][:2]
+                        item_start = int(index.offsets[which])
+                        if end - start < coverage * size:
                             continue
-                        tiles = tile(place[part], index.places[seed[part]], words)
+                        tiles = tile(place[part] - start, index.places[seed[part]] - item_start, words)
+                        if sum(n for *_, n in tiles) < size:
+                            places = beside(tiles, found.hashes[start:end], index.hashes[item_start:item_start + size], words - 1)
+                            tiles += tile(*places, 1, tiles)
                         share = sum(n for *_, n in tiles) / size
                         if share >= coverage:
                             out[first + int(owner[part[0]])].append({"item": index.ids[which], "coverage": share, "tiles": len(tiles)})
