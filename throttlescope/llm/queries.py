@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, contamination, language, lattice, passages, personal, quality, secrets, similar, token_counts
+from . import bpe, contamination, language, lattice, passages, personal, phrases, quality, secrets, similar, token_counts, toxicity
 
 MAX_TOKENS = 1024
 GOOD = 0.7
@@ -105,3 +105,16 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more, as connected components of which one vector is kept."""
     return lattice.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document with its toxic passages, learned from four fifths of the labelled ones; ``held_out`` marks the others."""
+    documents = _documents(spark, data_dir)
+    model = toxicity.fit(documents, read_table(spark, data_dir, "labels").where(_fold(5) != 0))
+    return toxicity.score(documents, model, keep_text=False).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def mine_document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.mine(_documents(spark, data_dir, "lang"))
