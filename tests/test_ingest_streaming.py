@@ -151,3 +151,14 @@ def test_streamed_archives_ingest_each_archive_once(spark, data_root, scratch):
     got = incremental.read_ingested(spark, f"{scratch}/out")
     want = ingest.ingest_archives(spark, archives, ranges, zones).rows
     assert not compare([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_archives_of_one_name_in_two_folders_both_count(spark, data_root, scratch):
+    archives = spark.read.parquet(f"{data_root}/sf0.001/probe_archives.parquet").limit(3)
+    ranges, zones = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("country_ranges", "country_zones"))
+    for folder in ("first", "second"):  # arrive one after the other
+        archives.withColumn("path", F.concat(F.lit(f"{folder}/"), F.element_at(F.split("path", "/"), -1))).write.mode("append").parquet(f"{scratch}/in")
+        stream = incremental.table_stream(spark, f"{scratch}/in", incremental.ARCHIVE_STREAM_SCHEMA)
+        incremental.stream_ingest_archives(spark, stream, f"{scratch}/ckpt", f"{scratch}/out", ranges, zones)
+    counts = incremental.read_ingested(spark, f"{scratch}/out").groupBy("archive", "file_name").count()
+    assert counts.count() > 0 and counts.where("count <> 2").count() == 0

@@ -141,3 +141,31 @@ def test_country_model_reproduces_each_country(spark):
         linear = [got["intercept"] + got.get(f"country={country}", 0.0)
                   + sum(got[p] * v for p, v in zip(models.SHAPING_PREDICTORS, r[4:])) for r in tests]
         assert sum(1 / (1 + math.exp(-x)) for x in linear) == pytest.approx(sum(r[2] for r in tests), rel=1e-6)
+
+
+def _made_up_fact(spark, seed, isps, chance):
+    rng = random.Random(seed)
+    rows = []
+    for ip in range(160):
+        isp, up_cap, version = isps[ip % len(isps)], rng.uniform(100, 2000), rng.randint(1, 5)
+        rows += [(f"10.2.{ip}.1", isp, rng.random() < chance(isp, up_cap), False, up_cap, 3 * up_cap + rng.uniform(0, 900), version, rng.uniform(1, 9)) for _ in range(12)]
+    return spark.createDataFrame(rows, "ip string, isp_name string, upshaper boolean, downshaper boolean, upcapacity double, downcapacity double, client_version int, sleeptime double")
+
+
+def test_terms_without_an_estimate_are_null(spark):
+    """An ISP that always shapes, or never, has no estimate; the others are those of a model without it."""
+    often = {"Always": 1.0, "Never": 0.0}
+    chance = lambda isp, cap: often.get(isp, 0.3 if isp == "Mixed" else 0.6)
+    model = lambda fact: {r.term: r.coefficient for r in models.shaping_model_big_isps(fact, min_tests=10).collect()}
+    fact = _made_up_fact(spark, 5, ["A first", "Always", "Mixed", "Never"], chance)
+    found, without = model(fact), model(fact.where("isp_name in ('A first', 'Mixed')"))
+    assert found.pop("isp=Always") is None and found.pop("isp=Never") is None
+    assert found == pytest.approx(without) and None not in found.values()
+    found = model(fact.where("isp_name <> 'A first'"))  # the baseline always shapes
+    assert [t for t, c in found.items() if c is None] == ["intercept", "isp=Mixed", "isp=Never"]
+
+
+def test_a_measure_that_tells_all_apart_has_no_estimate(spark):
+    fact = _made_up_fact(spark, 6, ["One"], lambda isp, cap: float(cap > 1000))
+    found = {r.term: r.coefficient for r in models.shaping_model(fact).collect()}
+    assert found["intercept"] is None and found["upcapacity"] is None

@@ -106,15 +106,27 @@ def ip_shaping_table(fact: DataFrame, extra: list[str] = ()) -> DataFrame:
     return per_ip.filter(ok)
 
 
-def _fit_logistic(table: DataFrame, features: list[str]) -> list[float]:
-    """Binomial GLM by IRLS: proportion of successes weighted by the number of trials."""
+#: A standard error beyond this (for a predictor's spread as the unit) means that the likelihood grows without end along the term.
+ENDLESS_ERROR = 1e4
+LEVEL = "__level"  # begins the names of columns that mark a level of a factor
+
+
+def _fit_logistic(table: DataFrame, features: list[str]) -> list[float | None]:
+    """Binomial GLM by IRLS: proportion of successes weighted by the number of trials.
+
+    Where predictors tell successes and failures apart without exception (an ISP that always shapes, say), the terms involved have no estimate and
+    are None; the others are as if those rows were left out.
+    """
     data = (table.withColumn("trials", (F.col("successes") + F.col("failures")).cast("double"))
             .withColumn("label", F.col("successes") / F.col("trials")))
     data = VectorAssembler(inputCols=features, outputCol="features").transform(data)
     glm = GeneralizedLinearRegression(family="binomial", link="logit", weightCol="trials", maxIter=100,
                                       tol=1e-10, regParam=0.0, fitIntercept=True)
     model = glm.fit(data)
-    return [float(model.intercept)] + [float(c) for c in model.coefficients]
+    spreads = data.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(features)]).first()
+    *errors, intercept_error = model.summary.coefficientStandardErrors
+    sure = [error * max(spread, 1e-9) < ENDLESS_ERROR if not c.startswith(LEVEL) else error < ENDLESS_ERROR for error, spread, c in zip(errors, spreads, features)]
+    return [float(c) if ok else None for c, ok in zip([model.intercept, *model.coefficients], [intercept_error < ENDLESS_ERROR * 10, *sure])]
 
 
 def shaping_model(fact: DataFrame) -> DataFrame:
@@ -146,22 +158,30 @@ def shaping_model_by_country(fact: DataFrame) -> DataFrame:
 
 
 def _shaping_model_by(table: DataFrame, factor: str, label: str) -> DataFrame:
-    """The shaping model of a table of IPs with a further categorical predictor, whose first level is the baseline."""
+    """The shaping model of a table of IPs with a further categorical predictor, whose first level is the baseline.
+
+    A level that saw only shaping, or none, has no finite estimate. Its rows then say nothing on the other terms and are left out. If that is
+    the baseline, neither the intercept nor the levels, which are relative to it, have estimates.
+    """
     table = materialize(table)
-    names = sorted(r[0] for r in table.select(factor).distinct().collect())  # one row per level
-    others = names[1:]
-    levels = [f"__level{i}" for i in range(len(others))]
-    table = table.select("*", *[(F.col(factor) == F.lit(name)).cast("double").alias(c) for c, name in zip(levels, others)])
-    features = SHAPING_PREDICTORS + levels
-    terms = ["intercept"] + SHAPING_PREDICTORS + [f"{label}={n}" for n in others]
-    coef: list[float | None] = [None] * len(terms)
-    if names:
-        kept = [j for j in _estimable(_factor_design_gram(table, factor, SHAPING_PREDICTORS, others)) if j > 0]
+    sums = {r[factor]: (r["s"], r["f"]) for r in table.groupBy(factor).agg(F.sum("successes").alias("s"), F.sum("failures").alias("f")).collect()}  # one row per level
+    names = sorted(sums)
+    mixed = [name for name in names if all(sums[name])]
+    relative = mixed[:1] == names[:1]
+    terms = ["intercept"] + SHAPING_PREDICTORS + [f"{label}={n}" for n in names[1:]]
+    found: dict[str, float | None] = {}
+    if mixed:
+        others = mixed[1:]
+        levels = [f"{LEVEL}{i}" for i in range(len(others))]
+        rows = table.join(F.broadcast(table.sparkSession.createDataFrame([(n,) for n in mixed], f"`{factor}` string")), factor)
+        rows = rows.select("*", *[(F.col(factor) == F.lit(name)).cast("double").alias(c) for c, name in zip(levels, others)])
+        columns = SHAPING_PREDICTORS + levels
+        kept = [j - 1 for j in _estimable(_factor_design_gram(rows, factor, SHAPING_PREDICTORS, others)) if j > 0]
         if kept:
-            fit = _fit_logistic(table, [features[j - 1] for j in kept])
-            for j, value in zip([0, *kept], fit):
-                coef[j] = value
-    return table.sparkSession.createDataFrame(list(zip(terms, coef)), "term string, coefficient double")
+            fitted = ["intercept", *[(SHAPING_PREDICTORS + [f"{label}={n}" for n in others])[j] for j in kept]]
+            found = dict(zip(fitted, _fit_logistic(rows, [columns[j] for j in kept])))
+    coefficients = [(term, found.get(term) if relative or term in SHAPING_PREDICTORS else None) for term in terms]
+    return table.sparkSession.createDataFrame(coefficients, "term string, coefficient double")
 
 
 def _factor_design_gram(table: DataFrame, factor: str, numeric: list[str], levels: list[str]) -> np.ndarray:

@@ -101,24 +101,22 @@ def stream_ingest_archives(spark: SparkSession, archives: DataFrame, checkpoint:
                            country_ranges: DataFrame, zones: DataFrame, available_now: bool = True):
     """Ingests archives as they arrive; each batch's records and rejects land in its own partition.
 
-    ``archives`` is a streaming DataFrame of (path, content).  Archives whose name was
+    ``archives`` is a streaming DataFrame of (path, content).  Archives whose path was
     already ingested by an earlier batch are skipped, so a re-delivered archive
-    contributes once.
+    contributes once, while archives of one name in two folders both count.
     """
     rows_path, rejects_path = f"{out_path}/rows", f"{out_path}/rejects"
-    names_path = f"{out_path}/archives"
+    taken_path = f"{out_path}/archives"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        named = batch.withColumn("archive", F.regexp_extract("path", r"([^/]*)$", 1))
-        if fs.exists(spark, names_path):
-            # The list of ingested archive names is small (one row per archive).
-            done = spark.read.schema("archive string, batch_id int").parquet(names_path).filter(F.col("batch_id") != batch_id).select("archive")
-            named = named.join(done, "archive", "left_anti")
-        named = named.select("path", "content", "archive")
-        result = ingest_archives(spark, named.select("path", "content"), country_ranges, zones)
+        new = batch.select("path", "content").dropDuplicates(["path"])
+        if fs.exists(spark, taken_path):
+            done = spark.read.schema("path string, batch_id int").parquet(taken_path).filter(F.col("batch_id") != batch_id)
+            new = new.join(done, "path", "left_anti")
+        result = ingest_archives(spark, new, country_ranges, zones)
         _overwrite_batch(result.rows, rows_path, batch_id)
         _overwrite_batch(result.rejects, rejects_path, batch_id, ("reason",))
-        _overwrite_batch(named.select("archive").distinct(), names_path, batch_id)
+        _overwrite_batch(new.select("path"), taken_path, batch_id)
 
     return _run(archives.writeStream.foreachBatch(sink), checkpoint, available_now)
 
