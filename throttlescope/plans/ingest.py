@@ -12,7 +12,9 @@ returns the rows to append and, when given a store folder, also
 * rebuilds the country and ISP report grids, and
 * last, adds all finished archives (corrupt ones too) to the ledger.
 
-A run that is stopped earlier has changed nothing and can be started again.
+A run that is stopped earlier has added no test and can be started again; at most the location cache already knows its IPs.
+
+Record files kept from earlier runs enter the same history through ``backfill_history``.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from ..functions.records import typed_record_columns
 from ..functions.sizing import broadcast_if_small, materialize
 from ..operators import enrich, reports
 from ..operators.logs import DEFAULT_ARCHIVE_TAG, classify_logs, parse_log_fields
-from ..operators.records import grade_quality
+from ..operators.records import grade_quality, load_record_lines, record_line_rejects
 from ..schemas import (HISTORY_COLUMNS, HISTORY_SCHEMA, INGEST_COLUMNS, INGEST_SCHEMA, LEDGER_SCHEMA, LOCATION_CACHE_SCHEMA,
                        RECORD_COLUMNS)
 from ..sources import archives as arch
@@ -71,6 +73,13 @@ def parse_archives(archives: DataFrame, archive_tag: str = DEFAULT_ARCHIVE_TAG):
     return parsed, arch.corrupt_archives(unpacked), classified.select("archive", "file_name", "outcome")
 
 
+def grade_and_localize(spark: SparkSession, tests: DataFrame, country_ranges: DataFrame, zones: DataFrame) -> DataFrame:
+    """Adds the quality grade and, where the country and its zone are known, the local time."""
+    ips = tests.select("ip").distinct().withColumn("ip_num", ip_to_num("ip"))
+    located = enrich.locate_country(ips, country_ranges)
+    return enrich.localize_time(grade_quality(tests), located, enrich.country_zone(spark, zones))
+
+
 def ingest_archives(spark: SparkSession, archives: DataFrame, country_ranges: DataFrame, zones: DataFrame,
                     archive_tag: str = DEFAULT_ARCHIVE_TAG) -> IngestBatch:
     """Parses, validates, grades and localizes the logs of ``archives`` (path, content)."""
@@ -83,10 +92,7 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, country_ranges: Da
         F.lit("bad_value").alias("reason"), "archive", "file_name")
     rejects = corrupt.unionByName(skipped).unionByName(invalid).unionByName(bad)
     good = parsed.filter(F.col("valid") & F.col("convertible")).select("archive", "file_name", *RECORD_COLUMNS)
-    graded = grade_quality(good)
-    ips = graded.select("ip").distinct().withColumn("ip_num", ip_to_num("ip"))
-    located = enrich.locate_country(ips, country_ranges)
-    rows = enrich.localize_time(graded, located, enrich.country_zone(spark, zones)).select(*INGEST_COLUMNS)
+    rows = grade_and_localize(spark, good, country_ranges, zones).select(*INGEST_COLUMNS)
     warnings = parsed.filter(F.col("up_unsupported") | F.col("down_unsupported")).select(
         "archive", "file_name",
         F.when(F.col("up_unsupported") & F.col("down_unsupported"), "both")
@@ -134,6 +140,11 @@ class Store:
         return self.ledger.select("path").unionByName(self.added("ledger", LEDGER_SCHEMA, self.runs()))
 
 
+def new_run() -> str:
+    """A name for a run that sorts after those of earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def open_store(root: str, tests: DataFrame, ledger: DataFrame, country_ranges: DataFrame) -> Store:
     """The store under ``root`` of a history and ledger; a new one gets a cache of the history's IPs and their countries."""
     store = Store(root, tests, ledger)
@@ -196,7 +207,7 @@ def weekly_ingest(spark: SparkSession, archives: DataFrame, store: Store, countr
     pending = pending_archives(archives, store.finished_archives())
     if pending.select("path").isEmpty():
         return spark.createDataFrame([], INGEST_SCHEMA)
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    run = new_run()
     batch = ingest_archives(spark, pending, country_ranges, zones, archive_tag)
     rows = materialize(batch.rows)
     write_records(unseen_archives(rows, store.history()), store.folder("records", run))
@@ -212,6 +223,27 @@ def weekly_ingest(spark: SparkSession, archives: DataFrame, store: Store, countr
     return rows
 
 
+BACKFILL_SCHEMA = T.StructType([f for f in INGEST_SCHEMA if f.name != "file_name"])
+
+
+def backfill_history(spark: SparkSession, lines: DataFrame, store: Store, country_ranges: DataFrame, zones: DataFrame) -> DataFrame:
+    """Adds the tests of kept record lines (archive, line_no, line) to ``store`` and returns them, graded and with local times.
+
+    Archives that the history holds are skipped whole, so that a second run adds nothing. Lines that are refused go to ``rejected_lines``, by reason.
+    The ledger of finished archives does not change, as the lines don't tell where their archives lie.
+    """
+    new = materialize(unseen_archives(lines, store.history()))
+    if new.isEmpty():
+        return spark.createDataFrame([], BACKFILL_SCHEMA)
+    run = new_run()
+    rows = materialize(grade_and_localize(spark, load_record_lines(new), country_ranges, zones).select(*BACKFILL_SCHEMA.names))
+    write_records(rows, store.folder("records", run))
+    writers.write_rejects(record_line_rejects(new), store.folder("rejected_lines", run))
+    update_location_cache(spark, store.folder("locations"), rows, country_ranges)
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(store.folder("ledger", run))  # from here on the run counts
+    return rows
+
+
 def current_reports(spark: SparkSession, store: Store, country_ranges: DataFrame, whois: DataFrame, isp: DataFrame,
                     as_of: str) -> DataFrame:
     """The report slices that the last run wrote, or those of the history where it wrote none."""

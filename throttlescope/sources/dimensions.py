@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.sizing import broadcast_if_small, materialize
 from . import writers
+from .lines import in_file_order, read_lines
 
 #: Stands for a field without quotes and characters while a file is read; it can't be typed into one.
 _NOTHING = "\x00NULL\x00"
@@ -43,26 +43,11 @@ LAYOUTS = {
 }
 
 
-def _in_file_order(rows: DataFrame) -> DataFrame:
-    """The rows of one file with ``line_no``, which grows from line to line although Spark may read the file in blocks.
-
-    Spark's row ids grow within a block. A block has fewer lines than bytes, so its first byte plus a row's place in the block is a number that grows through the whole file.
-    """
-    columns = rows.columns
-    placed = materialize(rows.select("*", F.col("_metadata.file_block_start").alias("__block"), F.monotonically_increasing_id().alias("__id")))
-    blocks = placed.groupBy("__block").agg(F.min("__id").alias("__first"))
-    return placed.join(broadcast_if_small(blocks), "__block").select(*columns, (F.col("__block") + F.col("__id") - F.col("__first")).alias("line_no"))
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("lineSep", "\n").text(path)
-
-
 def _after_preamble(spark: SparkSession, path: str, rows: DataFrame, lines: int) -> DataFrame:
     """Rows without those of the first ``lines`` lines. Blank lines give no row, so only the others are looked for."""
-    first = _lines(spark, path).select("value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id")).orderBy("file_block_start", "id").limit(lines)
+    first = read_lines(spark, path).select("value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id")).orderBy("file_block_start", "id").limit(lines)
     full = first.where("trim(value) <> ''").count()
-    rows = _in_file_order(rows)
+    rows = in_file_order(rows)
     gone = [r["line_no"] for r in rows.select("line_no").orderBy("line_no").limit(full).collect()]  # no more than the preamble has lines
     return rows.where(F.col("line_no") > gone[-1]) if gone else rows
 
@@ -92,7 +77,7 @@ def read_isp_file(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     schema = T._parse_datatype_string(layout.columns)
     cut = F.instr("value", ",")
     fields = F.when(cut > 0, F.expr("left(value, instr(value, ',') - 1)")).otherwise(F.col("value")), F.when(cut > 0, F.expr("nullif(substr(value, instr(value, ',') + 1), '')"))
-    rows = _in_file_order(_lines(spark, path)).where("value <> ''")
+    rows = in_file_order(read_lines(spark, path)).where("value <> ''")
     rows = rows.select("line_no", *[field.alias(f.name) for f, field in zip(schema, fields)]).select("line_no", *[_converted(f) for f in schema])
     others = [c for c in rows.columns if c != layout.key]
     first = rows.groupBy(layout.key).agg(F.min(F.struct(*others)).alias("first"))
