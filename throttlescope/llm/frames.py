@@ -27,6 +27,14 @@ def without(df: DataFrame, names: list[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in gone]
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def slices(batch: pa.RecordBatch, text: pa.Array) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with at most about ``SLICE_BYTES`` of text, or list items."""
     measure = pc.list_value_length if pa.types.is_list(text.type) else pc.binary_length

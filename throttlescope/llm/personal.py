@@ -3,14 +3,14 @@
 Patterns find e-mail addresses, IPv4 addresses, card and phone numbers. What they miss in one place they often find in another:
 the field labels all words of a text that hold a digit or an ``@``. Neighbours in the text share a chain potential; repeated or
 similar words, however many and far apart, are tied to one shared node by a skip potential that favours equal labels. If patterns
-found some of them, that node has their label. Loopy belief propagation passes messages along both kinds of links. Words that the
-patterns found keep their labels; others get one if its belief is high enough. The field only extends what patterns found: a text without
-any match of theirs gets no spans, even if it holds words that would be labelled beside one.
+found some of them, that node has their label. Loopy belief propagation passes messages along both kinds of links, for many texts at
+once. Words that the patterns found keep their labels; others get one if its belief is high enough, also in texts without any match.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,18 +21,21 @@ from pyspark.sql import functions as F
 from .frames import column, map_text
 
 KINDS = ("email", "ip", "card", "phone")
+#: Patterns of the numbers, written so that a search never reads a character more than a few times; an IP address begins where its digits do.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-_DIGIT, _BLANK = re.compile("[0-9]"), re.compile("[ \t-\r]")
-_WORD = re.compile("[^ \t-\r]+")
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
+_DIGIT = re.compile("[0-9]")
+_MARKED_WORD = re.compile("(?<![^ \t-\r])[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+")
 _MARKS = ".,;:!?()[]{}<>\"'"
 #: Texts that the potentials are learned from at most, those with the smallest hashes; kinds of word shapes told apart.
 SAMPLE_ROWS, SHAPES = 20_000, 1024
-ROUNDS, SURE = 12, 0.9
+#: Rounds of messages at most, and the change of a message under which it is settled. In a graph with loops messages may never settle; such texts are marked.
+ROUNDS, SETTLED, SURE = 60, 1e-4, 0.9
 #: The log potential of a label that a node cannot have, whatever its neighbours say.
 NEVER = -1e9
 
@@ -50,23 +53,29 @@ def accepted(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in found.split(".")))
     digits = "".join(_DIGIT.findall(found))
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each address, found from its ``@`` outwards: a domain must follow, and the name before it may begin right after the last address."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        domain = _DOMAIN.match(text, at + 1)
+        if domain:
+            start = at
+            while start > done and text[start - 1] in _LOCAL:
+                start -= 1
+            if start < at:
+                done = domain.end()
+                yield start, done
+        at = text.find("@", max(at + 1, done))
+
+
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans of the patterns as (start, rank of the kind, end), in order; matches of one kind do not overlap."""
-    out = []
-    at = text.find("@")
-    while at >= 0:  # an address holds no blank: only words with an @ are searched
-        start = at
-        while start and not text[start - 1].isspace():
-            start -= 1
-        blank = _BLANK.search(text, at)
-        end = blank.start() if blank else len(text)
-        out += [(m.start(), 0, m.end()) for m in PATTERNS["email"].finditer(text, start, end)]
-        at = text.find("@", end)
+    out = [(start, 0, end) for start, end in emails(text)]
     if _DIGIT.search(text):
         for rank in (1, 2, 3):
             kind = KINDS[rank]
@@ -76,7 +85,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def shape(word: str) -> int:
     """A number for the kinds of characters in a word and roughly how many there are."""
-    kinds = ["9" if c.isdigit() else "a" if c.isalpha() else c for c in word[:64]]
+    kinds = ["9" if c.isdigit() else "a" if c.isalpha() else c for c in word]
     value = len(word).bit_length()
     for i, c in enumerate(kinds):
         if i == 0 or c != kinds[i - 1]:
@@ -93,14 +102,13 @@ def likeness(word: str) -> str:
 def nodes(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str]]:
     """The words to label as (start, end, label, word): those with a digit or an @. Label 0 is none, else one more than the kind's rank."""
     out, i = [], 0
-    for m in _WORD.finditer(text):
+    for m in _MARKED_WORD.finditer(text):
         word = m[0]
-        if "@" in word or _DIGIT.search(word):
-            while i < len(spans) and spans[i][2] <= m.start():
-                i += 1
-            hit = next((s for s in spans[i:i + 4] if s[0] < m.end() and s[2] > m.start()), None)
-            start = m.start() + len(word) - len(word.lstrip(_MARKS))
-            out.append((start, max(start + 1, m.start() + len(word.rstrip(_MARKS))), hit[1] + 1 if hit else 0, word))
+        while i < len(spans) and spans[i][2] <= m.start():
+            i += 1
+        hit = next((s for s in spans[i:i + 4] if s[0] < m.end() and s[2] > m.start()), None)
+        start = m.start() + len(word) - len(word.lstrip(_MARKS))
+        out.append((start, max(start + 1, m.start() + len(word.rstrip(_MARKS))), hit[1] + 1 if hit else 0, word))
     return out
 
 
@@ -112,63 +120,77 @@ class SkipChain:
     chain: np.ndarray
     skip: float
 
-    def beliefs(self, found: list[tuple[int, int, int, str]]) -> np.ndarray:
-        """Each word's label probabilities after message passing."""
-        n, k = len(found), len(KINDS) + 1
-        own = self.unary[[shape(w) for *_, w in found]].copy()
-        fixed = np.array([label for _, _, label, _ in found])
+    def beliefs(self, texts: list[list[tuple[int, int, int, str]]]) -> tuple[np.ndarray, np.ndarray]:
+        """The label probabilities of all words of some texts after message passing, and for each text whether its messages settled."""
+        owner = np.repeat(np.arange(len(texts)), [len(found) for found in texts])
+        words = [word for found in texts for *_, word in found]
+        n, k = len(words), len(KINDS) + 1
+        own = self.unary[[shape(w) for w in words]].copy()
+        fixed = np.array([label for found in texts for _, _, label, _ in found], int)
         known = np.flatnonzero(fixed)
         own[known] = NEVER
         own[known, fixed[known]] = 0
-        alike: dict[str, list[int]] = {}
-        for i, (*_, word) in enumerate(found):
-            alike.setdefault(likeness(word), []).append(i)
+        alike: dict[tuple[int, str], list[int]] = {}
+        for i, (text, word) in enumerate(zip(owner.tolist(), words)):
+            alike.setdefault((text, likeness(word)), []).append(i)
         groups = [group for group in alike.values() if len(group) > 1]
         shared = np.zeros((len(groups), k))
-        skips = []
-        for j, group in enumerate(groups):  # one link for each word, so that edges grow with the words
-            skips += [(i, n + j) for i in group]
+        for row, group in zip(shared, groups):
             labels = [fixed[i] for i in group if fixed[i]]
             if labels:
-                shared[j] = NEVER
-                shared[j, labels] = 0
+                row[:] = NEVER
+                row[labels] = 0
         own = np.concatenate([own, shared])
-        pairs = np.array([*((i, i + 1) for i in range(n - 1)), *skips], int).reshape(-1, 2)
-        ties = np.concatenate([np.repeat(self.chain[None], n - 1, 0), np.repeat((self.skip * (np.eye(k) - 1))[None], len(skips), 0)])
-        source, target = np.concatenate([pairs[:, 0], pairs[:, 1]]), np.concatenate([pairs[:, 1], pairs[:, 0]])
-        ties = np.concatenate([ties, ties.transpose(0, 2, 1)])
-        back = np.concatenate([np.arange(len(pairs)) + len(pairs), np.arange(len(pairs))])
-        messages = np.zeros((len(source), k))
-        for _ in range(ROUNDS):
+        left = np.flatnonzero(owner[1:] == owner[:-1])
+        members = np.array([i for group in groups for i in group], int)  # one link for each word, so that edges grow with the words
+        hubs = n + np.repeat(np.arange(len(groups)), [len(group) for group in groups])
+        source = np.concatenate([left, left + 1, members, hubs])
+        target = np.concatenate([left + 1, left, hubs, members])
+        a, b = len(left), len(members)
+        back = np.concatenate([np.arange(a, 2 * a), np.arange(a), np.arange(2 * a + b, 2 * a + 2 * b), np.arange(2 * a, 2 * a + b)])
+        chain, skip = np.exp(self.chain), np.exp(self.skip * (np.eye(k) - 1))
+        ties = ((slice(0, a), chain), (slice(a, 2 * a), chain.T), (slice(2 * a, None), skip))
+        messages, change = np.zeros((len(source), k)), np.zeros(len(source))
+
+        def totals() -> np.ndarray:
             total = own.copy()
             np.add.at(total, target, messages)
-            new = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + ties, axis=1)
-            new -= np.logaddexp.reduce(new, axis=1, keepdims=True)
-            done = not len(new) or np.abs(new - messages).max() < 1e-4
+            return total
+
+        for _ in range(ROUNDS):
+            sent = totals()[source] - messages[back]
+            sent = np.exp(sent - sent.max(axis=1, keepdims=True))
+            new = np.concatenate([sent[part] @ tie for part, tie in ties])
+            new = np.log(new / new.sum(axis=1, keepdims=True))
+            change = np.abs(new - messages).max(axis=1)
             messages = 0.5 * messages + 0.5 * new
-            if done:
+            if change.max(initial=0) < SETTLED:
                 break
-        total = own.copy()
-        np.add.at(total, target, messages)
-        return np.exp(total - np.logaddexp.reduce(total, axis=1, keepdims=True))[:n]
-
-    def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """The patterns' spans and those that the field adds, in order; none if the patterns found nothing."""
-        base = base_spans(text)
-        if not base:
-            return base
-        found = nodes(text, base)
-        if all(label for _, _, label, _ in found):
-            return base
-        added: list[tuple[int, int, int]] = []
-        for (start, end, label, _), belief in zip(found, self.beliefs(found)):
-            rank = int(belief.argmax()) - 1
-            if label or rank < 0 or belief.max() < SURE:
-                continue
-            if added and added[-1][1] == rank and start - added[-1][2] <= 2:  # parts of one number
-                start = added.pop()[0]
-            added.append((start, rank, end))
-        return sorted(base + added)
+        settled = np.ones(len(texts), bool)
+        inner = np.where(source < n, source, target)  # every link has a word at one end at least
+        settled[owner[inner[change >= SETTLED]]] = False
+        total = totals()[:n]
+        total = np.exp(total - total.max(axis=1, keepdims=True))
+        return total / total.sum(axis=1, keepdims=True), settled
+
+    def spans(self, texts: list[str | None]) -> Iterator[tuple[list[tuple[int, int, int]], list[tuple[int, int, int]], bool]]:
+        """For each text the spans of the patterns, those that the field adds, and whether its messages settled."""
+        base = [base_spans(text) if text else [] for text in texts]
+        found = [nodes(text, known) if text else [] for text, known in zip(texts, base)]
+        found = [[] if all(label for _, _, label, _ in words) else words for words in found]
+        beliefs, settled = self.beliefs(found)
+        at = 0
+        for known, words, sure in zip(base, found, settled.tolist()):
+            added: list[tuple[int, int, int]] = []
+            for (start, end, label, _), belief in zip(words, beliefs[at:at + len(words)]):
+                rank = int(belief.argmax()) - 1
+                if label or rank < 0 or belief.max() < SURE:
+                    continue
+                if added and added[-1][1] == rank and start - added[-1][2] <= 2:  # parts of one number
+                    start = added.pop()[0]
+                added.append((start, rank, end))
+            at += len(words)
+            yield known, added, sure
 
 
 def fit(texts: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> SkipChain:
@@ -205,23 +227,24 @@ def fit(texts: DataFrame, key: str = "doc_id", text: str = "text", sample_rows:
     return SkipChain(unary, np.clip(np.log(chain / independent), -2, 2) * 0.5, float(np.clip(np.log(alike[1] / alike[0]), 0.5, 6)))
 
 
-def find(texts: DataFrame, model: SkipChain, text: str = "text", into: str = "spans", keep_text: bool = False) -> DataFrame:
+def find(texts: DataFrame, model: SkipChain, text: str = "text", into: str = "spans", settled: str = "settled", keep_text: bool = False) -> DataFrame:
     """Adds ``into``: every span as (start, rank, kind, end, base), in characters and in order; ``base`` marks those of the patterns.
 
-    Null and empty texts have none. A column of that name is replaced.
+    ``settled`` tells whether the field's messages came to rest within ``ROUNDS``. Null and empty texts have no spans. Columns of these names are replaced.
     """
 
     def finder():
         def compute(array: pa.Array) -> list:
-            out = []
-            for body in array.to_pylist():
-                found = model.spans(body) if body else []
-                base = set(base_spans(body)) if found else ()
-                out.append([{"start": s, "rank": r, "kind": KINDS[r], "end": e, "base": (s, r, e) in base} for s, r, e in found])
-            return [pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("base", pa.bool_())])))]
+            out, rest = [], []
+            for base, added, sure in model.spans(array.to_pylist()):
+                marked = sorted([(*span, True) for span in base] + [(*span, False) for span in added])
+                out.append([{"start": s, "rank": r, "kind": KINDS[r], "end": e, "base": b} for s, r, e, b in marked])
+                rest.append(sure)
+            return [pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("base", pa.bool_())]))),
+                    pa.array(rest, pa.bool_())]
         return compute
 
-    return map_text(texts, text, f"`{into}` array<struct<start:int,rank:int,kind:string,end:int,base:boolean>>", finder, keep_text)
+    return map_text(texts, text, f"`{into}` array<struct<start:int,rank:int,kind:string,end:int,base:boolean>>, `{settled}` boolean", finder, keep_text)
 
 
 def mask(texts: DataFrame, model: SkipChain, text: str = "text") -> DataFrame:
@@ -229,10 +252,10 @@ def mask(texts: DataFrame, model: SkipChain, text: str = "text") -> DataFrame:
 
     def masker():
         def compute(array: pa.Array) -> list:
-            out = []
-            for body in array.to_pylist():
+            out, bodies = [], array.to_pylist()
+            for body, (base, added, _) in zip(bodies, model.spans(bodies)):
                 parts, at = [], 0
-                for start, rank, end in model.spans(body) if body else []:
+                for start, rank, end in sorted(base + added):
                     if start >= at:
                         parts += [body[at:start], f"<{KINDS[rank]}>"]
                     at = max(at, end)

@@ -83,7 +83,7 @@ def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame
     documents = _documents(spark, data_dir)
     found = personal.find(documents, personal.fit(documents))
     base = F.filter("spans", lambda s: s["base"])
-    return found.select("doc_id", *(_count(base, kind) for kind in personal.KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *(_count(base, kind) for kind in personal.KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"), "settled")
 
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
