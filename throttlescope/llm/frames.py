@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ..session import ship_package
 
 #: Bytes of text that a task's function gets at once; longer texts come alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def column(name: str):

@@ -1,7 +1,7 @@
 """Words and word-window hashes of whole Arrow text columns, computed with NumPy.
 
 Functions here run inside ``mapInArrow`` tasks. They work on the UTF-8 bytes of many texts at once,
-in runs of a few megabytes, so a task's memory does not depend on how many texts a batch holds.
+in runs of about a megabyte, so a task's memory does not depend on how many texts a batch holds.
 Words are runs of bytes other than the six ASCII blanks. Hashes are 64 bits wide and depend on
 the words alone, never on where they stand, so equal word sequences have equal hashes on every executor.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
