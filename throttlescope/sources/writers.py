@@ -26,17 +26,22 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 
 def write_reports(report: DataFrame, path: str, slices: dict[str, list[str]]) -> None:
-    """One semicolon file with header for each combination of the ``slices`` columns' values, in a new folder.
+    """One semicolon file with header for each combination of the ``slices`` columns' values, in a new or empty folder.
 
-    A slice without rows gets a file too, so readers always find the same files. Reports are small; ``report`` should be a stored table.
+    One job writes all slices that have rows. A slice without rows gets a file too, so readers always find the same files. ``report`` should be a stored table.
     """
+    def written(rows: DataFrame):
+        return (rows.write.option("sep", ";").option("header", True).option("nullValue", "NULL")
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", TS_FORMAT))
+
+    if fs.list_dirs(report.sparkSession, path):
+        raise FileExistsError(f"{path} already holds reports")
+    full = {tuple(map(str, row)) for row in report.select(*slices).distinct().collect()}  # no more than the slices' combinations
+    written(report.repartition(*slices)).mode("append").partitionBy(*slices).csv(path)
     for values in product(*slices.values()):
-        chosen = dict(zip(slices, values))
-        rows = report.where(F.struct(*slices) == F.struct(*map(F.lit, values))).drop(*slices)
-        (rows.coalesce(1).write
-         .option("sep", ";").option("header", True).option("nullValue", "NULL")
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .option("timestampNTZFormat", TS_FORMAT).csv("/".join([path, *(f"{k}={v}" for k, v in chosen.items())])))
+        if tuple(map(str, values)) not in full:
+            folder = "/".join(f"{k}={v}" for k, v in zip(slices, values))
+            written(report.drop(*slices).limit(0).coalesce(1)).csv(f"{path}/{folder}")
 
 
 # ---------------------------------------------------------------- clean record CSV
