@@ -2,7 +2,7 @@
 
 import pytest
 
-from throttlescope.operators import enrich
+from throttlescope.operators import enrich, profiles, stats
 from throttlescope.plans import jobs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
@@ -57,3 +57,25 @@ def test_busy_ips_are_split(spark, job):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+FIGURES = [profiles.capacity_by_verdict, profiles.capacity_by_country, profiles.capacity_by_isp, profiles.distribution_summary, profiles.trimmed_mean,
+           profiles.capacity_histogram, profiles.ecdf, profiles.box_stats, stats.t_test, stats.rank_sum_test, stats.ks_test, stats.kernel_density]
+
+
+@pytest.mark.parametrize("figure", FIGURES, ids=lambda f: f.__name__)
+def test_figures_read_the_tests_once(spark, figure):
+    """However many numbers a figure consists of, each test is read once for it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    tests = spark.range(0, 3000, 1, 4).selectExpr(
+        "concat('1.0.0.', id % 97) as ip", "array('FR', 'NA', null)[id % 3] as country_code", "'FR' as country_code_as", "id % 5 as isp_id", "'Made-up' as isp_name",
+        "id % 2 = 0 as upshaper", "id % 7 = 0 as downshaper", "cast(id % 400 as decimal(10,2)) as upcapacity", "cast(id % 900 as decimal(10,2)) as downcapacity",
+        "1 as minupburstsize", "cast(id % 50 as int) as maxupburstsize", "2 as mindownburstsize", "cast(id % 60 as int) as maxdownburstsize")
+    assert figure(tests.mapInArrow(counted, tests.schema)).collect()
+    assert read.value == 3000

@@ -70,7 +70,7 @@ def test_reliability_examples(spark):
 def test_capacity_histogram_binning(spark):
     fact = spark.createDataFrame([(0.0, None), (10.0, None), (10.01, None), (20.0, None), (-1.0, None)],
                                  "upcapacity double, downcapacity double")
-    got = {r["bin"]: r["count"] for r in profiles.histogram(fact, "upcapacity", 20, 2).collect()}
+    got = {r["bin"]: r["count"] for r in profiles.capacity_histogram(fact, 2, 20, 20).where("measure = 'upcapacity'").collect()}
     assert got == {1: 2, 2: 1}
 
 

@@ -54,7 +54,7 @@ def join_on_groups(left: DataFrame, right: DataFrame, groups: list[str], how: st
 def cumulative_counts(counts: DataFrame, groups: list[str]) -> tuple[DataFrame, DataFrame]:
     """Adds ``cum`` (values <= this one) and ``cum_prev`` (values below) to value counts.
 
-    Returns (rows, totals) where totals holds (groups..., n, total) per group: the number
+    ``counts`` is read twice, so it should be a stored table. Returns (rows, totals) where totals holds (groups..., n, total) per group: the number
     of values and their sum.
     """
     cnt = counts.withColumn("__b", order_bucket(F.col("value")))
@@ -89,8 +89,7 @@ def quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float])
     if not groups:
         keyed = df.withColumn("__all", F.lit(0))
         return quantiles(keyed, ["__all"], value, probs).drop("__all")
-    counts = value_counts(df, groups, value)
-    cum, totals = cumulative_counts(counts, groups)
+    cum, totals = ranked_rows(df, groups, value)
     return quantiles_from_cum(cum, totals, groups, probs)
 
 
@@ -115,5 +114,5 @@ def _finish_quantiles(pos: DataFrame, lo: DataFrame, hi: DataFrame, groups: list
 
 
 def ranked_rows(df: DataFrame, groups: list[str], value: str) -> tuple[DataFrame, DataFrame]:
-    """Value counts with cumulative counts, and group totals, for a column of ``df``."""
-    return cumulative_counts(value_counts(df, groups, value), groups)
+    """Value counts with cumulative counts, and group totals, for a column of ``df``, which is read once."""
+    return cumulative_counts(materialize(value_counts(df, groups, value)), groups)

@@ -114,33 +114,38 @@ def capacity_by_verdict(fact: DataFrame) -> DataFrame:
                       F.round(F.col("mean"), 1).cast("decimal(12,1)").alias("mean_capacity"))
 
 
+def support_and_medians(fact: DataFrame, groups: list[str], names: tuple[str, ...] = ()) -> DataFrame:
+    """number_ip, number_tests, median_up and median_down of each group, and the least of each column in ``names``.
+
+    The tests are read once: their IPs and both capacities are counted together in one stored table, from which
+    all figures come. A NULL group is one of its own; a median without any capacity is NULL.
+    """
+    nothing = F.lit(None)
+    items = {"ip": {"ip": F.col("ip"), "value": nothing.cast("decimal(10,2)")}}
+    items |= {d: {"ip": nothing.cast("string"), "value": F.col(f"{d}capacity")} for d in ("up", "down")}
+    counts = os_.materialize(stack(fact, "kind", items, (*groups, *names)).groupBy(*groups, "kind", "ip", "value").agg(
+        F.count(F.lit(1)).alias("c"), *[F.min(name).alias(name) for name in names]))
+    support = counts.filter(F.col("kind") == "ip").groupBy(*groups).agg(
+        *[F.min(name).alias(name) for name in names], F.count("ip").alias("number_ip"), F.sum("c").cast("bigint").alias("number_tests"))
+    values = counts.filter(F.col("value").isNotNull()).select(*groups, "kind", "value", "c")
+    cum, totals = os_.cumulative_counts(values, [*groups, "kind"])
+    medians = os_.quantiles_from_cum(cum, totals, [*groups, "kind"], [0.5]).groupBy(*groups).agg(*[
+        F.max(F.when(F.col("kind") == d, F.col("q").cast("double"))).alias(f"median_{d}") for d in ("up", "down")])
+    return os_.join_on_groups(support, medians, groups, "left")
+
+
 def capacity_by_country(fact: DataFrame, min_ips: int = 50, min_tests: int = 100,
                         excluded: tuple[str, ...] = ("A1", "A2")) -> DataFrame:
     """Median capacities per well-supported geo country."""
-    counts = (fact.groupBy("country_code")
-              .agg(F.count_distinct("ip").alias("number_ip"), F.count(F.lit(1)).alias("number_tests"))
-              .filter((F.col("number_ip") > min_ips) & (F.col("number_tests") > min_tests)
-                      & F.col("country_code").isNotNull() & ~F.col("country_code").isin(*excluded)))
-    kept = fact.join(counts.select("country_code"), "country_code", "left_semi")
-    return (counts.join(median_capacities(kept, ["country_code"]), "country_code", "left")
+    known = fact.filter(F.col("country_code").isNotNull() & ~F.col("country_code").isin(*excluded))
+    return (support_and_medians(known, ["country_code"])
+            .filter((F.col("number_ip") > min_ips) & (F.col("number_tests") > min_tests))
             .select("country_code", "median_up", "median_down", "number_ip", "number_tests"))
 
 
-def median_capacities(fact: DataFrame, groups: list[str]) -> DataFrame:
-    """median_up and median_down of each group that has any capacity; a NULL group is one of its own."""
-    capacities = stack(fact, "direction", {d: {"capacity": F.col(f"{d}capacity")} for d in ("up", "down")}, tuple(groups))
-    medians = os_.quantiles(capacities, [*groups, "direction"], "capacity", [0.5])
-    return medians.groupBy(*groups).agg(*[
-        F.max(F.when(F.col("direction") == d, F.col("q").cast("double"))).alias(f"median_{d}") for d in ("up", "down")])
-
-
 def capacity_by_isp(fact: DataFrame) -> DataFrame:
     """Median capacities, IPs and tests per ISP and AS country; an ISP's AS numbers are pooled, and no group is too small to be listed."""
-    groups = ["isp_id", "country_code_as"]
-    per_ip = fact.groupBy(*groups, "ip").agg(F.count(F.lit(1)).alias("tests"), F.min("isp_name").alias("isp_name"))
-    counts = per_ip.groupBy(*groups).agg(
-        F.min("isp_name").alias("isp_name"), F.count("ip").alias("number_ip"), F.sum("tests").cast("bigint").alias("number_tests"))
-    return os_.join_on_groups(counts, median_capacities(fact, groups), groups, "left").select(
+    return support_and_medians(fact, ["isp_id", "country_code_as"], ("isp_name",)).select(
         "isp_id", "isp_name", F.col("country_code_as").alias("country_code"), "median_up", "median_down", "number_ip", "number_tests")
 
 
@@ -187,23 +192,20 @@ def trimmed_mean(fact: DataFrame, trim: float = 0.2) -> DataFrame:
     return out.select("measure", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "trimmed_mean")
 
 
-def histogram(df: DataFrame, value: str, upper: float, bins: int, label: str | None = None) -> DataFrame:
-    """Equal bins over [0, upper): right-closed, the first including 0; empty bins count 0."""
-    x = F.col(value)
-    b = F.greatest(F.lit(1), F.ceil(x * bins / F.lit(upper)).cast("int"))
-    counts = (df.filter((x >= 0) & (x < upper)).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
-    spine = _spark(df).range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    out = spine.join(F.broadcast(counts), "bin", "left").select(
-        "bin",
-        ((F.col("bin") - 1) * float(upper) / bins).alias("lower"),
-        (F.col("bin") * float(upper) / bins).alias("upper_edge"),
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
-    return out if label is None else out.select(F.lit(label).alias("measure"), "*")
-
-
 def capacity_histogram(fact: DataFrame, bins: int = 29, up_upper: int = 20000, down_upper: int = 120000) -> DataFrame:
-    return (histogram(fact, "upcapacity", up_upper, bins, "upcapacity")
-            .unionByName(histogram(fact, "downcapacity", down_upper, bins, "downcapacity")))
+    """Capacities per direction in equal bins over [0, upper): right-closed, the first including 0; empty bins count 0."""
+    uppers = {"upcapacity": up_upper, "downcapacity": down_upper}
+
+    def bin_of(value: Column, upper: int) -> Column:
+        return F.when((value >= 0) & (value < upper), F.greatest(F.lit(1), F.ceil(value * bins / F.lit(upper)).cast("int")))
+
+    counts = (stack(fact, "measure", {m: {"bin": bin_of(F.col(m), upper)} for m, upper in uppers.items()})
+              .filter(F.col("bin").isNotNull()).groupBy("measure", "bin").agg(F.count(F.lit(1)).alias("count")))
+    spine = _spark(fact).range(1, bins + 1).select(
+        F.col("id").cast("int").alias("bin"), F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(float(u)).alias("upper")) for m, u in uppers.items()])))
+    return spine.join(F.broadcast(counts), ["measure", "bin"], "left").select(
+        "measure", "bin", ((F.col("bin") - 1) * F.col("upper") / bins).alias("lower"),
+        (F.col("bin") * F.col("upper") / bins).alias("upper_edge"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
 def capacity_correlation(fact: DataFrame) -> DataFrame:

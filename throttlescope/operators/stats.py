@@ -139,7 +139,7 @@ def _pooled_ranks(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("c"),
         F.count_if(~F.col("shaped")).alias("cx"),
         F.count_if(F.col("shaped")).alias("cy"))
-    cum, _ = os_.cumulative_counts(counts, ["direction"])
+    cum, _ = os_.cumulative_counts(os_.materialize(counts), ["direction"])
     return cum
 
 
@@ -171,8 +171,8 @@ def rank_sum_test(fact: DataFrame) -> DataFrame:
 def ks_test(fact: DataFrame) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov distance and asymptotic p-value, per direction."""
     s = _samples(fact)
-    counts = s.groupBy("direction", F.col("capacity").alias("value")).agg(
-        F.count_if(~F.col("shaped")).alias("c"), F.count_if(F.col("shaped")).alias("cy"))
+    counts = os_.materialize(s.groupBy("direction", F.col("capacity").alias("value")).agg(
+        F.count_if(~F.col("shaped")).alias("c"), F.count_if(F.col("shaped")).alias("cy")))
     # Cumulative x counts come from the shared helper; y counts run alongside as c_total - x.
     both = counts.withColumn("c_all", F.col("c") + F.col("cy"))
     x_cum, _ = os_.cumulative_counts(both.select("direction", "value", "c"), ["direction"])
@@ -218,40 +218,40 @@ def correlation_test(fact: DataFrame) -> DataFrame:
 def kernel_density(fact: DataFrame, value: str = "upcapacity", points: int = 512, cut: float = 3.0) -> DataFrame:
     """Gaussian kernel density on an equally spaced grid, bandwidth by Silverman's rule.
 
-    The values are collapsed to (value, count) rows; each task then adds its rows'
-    kernel contributions at every grid point with NumPy (``mapInPandas``), and the
+    The values are collapsed to one stored table of (value, count) rows, which all figures are read from; each
+    task then adds its rows' kernel contributions at every grid point with NumPy (``mapInPandas``), and the
     per-task grids are summed by Spark.
     """
     import numpy as np
     import pandas as pd
 
-    v = fact.select(F.col(value).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    stats = v.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("sd"),
-                  F.min("x").alias("lo"), F.max("x").alias("hi")).collect()[0]
+    counts = os_.materialize(os_.value_counts(fact.select(F.col(value).cast("double").alias("x")), [], "x"))
+    x, c = F.col("value"), F.col("c")
+    stats = counts.agg(F.sum(c).alias("n"), (F.sum(x * c) / F.sum(c)).alias("mean"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     n = stats["n"]
-    if n == 0:
+    if not n:
         return _one_row(fact, "point int, x double, density double, bandwidth double", [])
-    q = {r["p"]: float(r["q"]) for r in os_.quantiles(v, [], "x", [0.25, 0.75]).collect()}
-    sd = stats["sd"] or 0.0
+    squares = counts.agg(F.sum(c * (x - stats["mean"]) ** 2).alias("s")).first()["s"]
+    sd = math.sqrt(squares / (n - 1)) if n > 1 and stats["lo"] < stats["hi"] else 0.0
+    everything = counts.withColumn("all", F.lit(0))
+    cum, totals = os_.cumulative_counts(everything, ["all"])
+    q = {r["p"]: r["q"] for r in os_.quantiles_from_cum(cum, totals, ["all"], [0.25, 0.75]).collect()}
     iqr = q[0.75] - q[0.25]
-    spread = min(sd, iqr / 1.34) if iqr > 0 else sd
-    if not spread:
-        first = v.filter(F.col("x") != 0).limit(1).collect()
-        spread = sd or (abs(first[0]["x"]) if first else 1.0) or 1.0
+    # Without any spread all values are equal, and the width follows their size.
+    spread = (min(sd, iqr / 1.34) if iqr > 0 else sd) or abs(stats["lo"]) or 1.0
     h = 0.9 * spread * n ** (-0.2)
     grid = np.linspace(stats["lo"] - cut * h, stats["hi"] + cut * h, points)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
 
     def contrib(batches):
         for b in batches:
-            xs, cs = b["x"].to_numpy(), b["c"].to_numpy(dtype=float)
+            xs, cs = b["value"].to_numpy(), b["c"].to_numpy(dtype=float)
             acc = np.zeros(points)
             for i in range(0, len(xs), 256):
                 u = (grid[None, :] - xs[i:i + 256, None]) / h
                 acc += (cs[i:i + 256, None] * np.exp(-0.5 * u * u)).sum(axis=0)
             yield pd.DataFrame({"point": np.arange(1, points + 1, dtype=np.int32), "s": acc})
 
-    counts = v.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
     sums = counts.mapInPandas(contrib, "point int, s double").groupBy("point").agg(F.sum("s").alias("s"))
     grid_df = fact.sparkSession.createDataFrame(
         [(i + 1, float(x)) for i, x in enumerate(grid)], "point int, x double")
