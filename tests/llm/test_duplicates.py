@@ -1,7 +1,10 @@
 """Duplicate finders against brute force on small made-up rows."""
 
+import os
 import random
 import re
+import tempfile
+import uuid
 
 import numpy as np
 import pytest
@@ -139,6 +142,41 @@ def test_near_vectors(spark, data_root):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(-6, 0)) and rows[-7].component_id == -8
 
 
+def count_rows(monkeypatch, module, name):
+    """Has a comparing function note its rows in a folder; returns the function that adds them up."""
+    compare, folder = getattr(module, name), tempfile.mkdtemp(prefix="throttlescope-test-")
+
+    def counted(table, threshold):
+        with open(os.path.join(folder, uuid.uuid4().hex), "w") as out:
+            out.write(str(table.num_rows))
+        return compare(table, threshold)
+
+    monkeypatch.setattr(module, name, counted)
+    return lambda: sum(int(open(os.path.join(folder, f)).read()) for f in os.listdir(folder))
+
+
+def test_equal_vectors_are_compared_as_one(spark, monkeypatch):
+    """Made-up vectors: 30,000 copies of one, 3 of a near one and one far from both."""
+    near, far = [1.0, 0.1] + [0.0] * 6, [0.0] * 7 + [1.0]
+    rows = [(i, near) for i in (40_000, 5, 40_001)] + [(50_000, far), (50_000, far)]
+    many = spark.range(10, 30_010).selectExpr("id as vec_id", "array(1D, 0D, 0D, 0D, 0D, 0D, 0D, 0D) as embedding")
+    compared = count_rows(monkeypatch, lattice, "count_links")
+    found = lattice.near_vectors(many.unionByName(spark.createDataFrame(rows, many.schema)).repartition(7))
+    counts = {tuple(r)[:3]: r[3] for r in found.groupBy("n_links", "component_id", "kept").count().collect()}
+    assert counts == {(30_002, 5, False): 30_002, (30_002, 5, True): 1, (1, 50_000, True): 2}
+    assert 0 < compared() < 10
+
+
+def test_large_family_is_compared_in_proportion(spark, monkeypatch):
+    """6,000 made-up texts that differ from each other in one word are compared with their family's first text, not all with all."""
+    common = " ".join(f"w{i}" for i in range(200))
+    texts = spark.range(0, 6000).selectExpr("id as doc_id", f"concat('{common} ', 'own', id) as text")
+    compared = count_rows(monkeypatch, similar, "link_sets")
+    found = similar.near_duplicates(texts.repartition(7))
+    assert found.where("component_id = 0").count() == 6000
+    assert 0 < compared() < 2 * 6000
+
+
 def test_nearest_lattice_point():
     rng = np.random.default_rng(2)
     x = rng.uniform(-3, 3, (400, 8))

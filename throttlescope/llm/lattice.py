@@ -2,7 +2,8 @@
 
 Each table projects the unit vectors to eight random dimensions per block and decodes these to the nearest point of the E8 lattice, the
 densest packing there is. Near vectors mostly fall into one cell; others are met by also probing, block by block, the nearest neighbouring cell.
-Vectors that share cells form groups, whose members are compared by their exact cosine in double precision.
+Vectors that share cells form groups, whose members are compared by their exact cosine in double precision. Equal vectors are compared as one that counts
+as often as it occurs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.sizing import materialize
 from ..session import ship_package
 from .frames import column
-from .groups import components, open_groups, similar_groups, smallest_linked
+from .groups import components, groups_to_ask, place_rows, similar_groups, smallest_linked
 from .text import mix
 
 #: Three blocks keep unrelated vectors apart: with two, the chance that they share a cell is some thirty times as high.
@@ -83,7 +84,7 @@ def cells(vectors: np.ndarray, tables: int = TABLES, blocks: int = BLOCKS, cell:
 
 
 def count_links(table: pa.Table, least: float) -> pa.Table:
-    """For the rows of an opened group: how many others each links to, and the smallest id that leads to.
+    """For the rows of an opened group: how many others each links to, copies of them included, and the smallest id that leads to.
 
     Members are compared with each other in the group's first part alone, so that no pair counts twice.
     """
@@ -94,7 +95,7 @@ def count_links(table: pa.Table, least: float) -> pa.Table:
     linked &= ~(asks[:, None] & asks[None])
     if table["part"][0].as_py():
         linked &= asks[:, None] | asks[None]
-    n = linked.sum(axis=1)
+    n = linked @ table["copies"].to_numpy()
     some = n > 0
     label = smallest_linked(ids, linked)
     return pa.table({"id": pa.array(ids[some], pa.int64()), "n": pa.array(n[some], pa.int64()), "least": pa.array(label[some], pa.int64())})
@@ -104,7 +105,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     """Returns ``key``, ``n_links``, ``component_id`` and ``kept`` for each vector.
 
     Two vectors link when their cosine is ``cosine`` or more. Vectors that are null or zero, hold a null, an infinity or a NaN, or have no length
-    link with nothing, and neither do vectors of unlike lengths. The component is the smallest key that links lead to, and one vector of each is kept.
+    link with nothing, and neither do vectors of unlike lengths or without a key. Repeated rows link with each other, and unlike
+    vectors of one key share their links. The component is the smallest key that links lead to, and one vector of each is kept.
     """
     ship_package(vectors.sparkSession)
     plain = vectors.select(column(key).cast("long").alias("id"), column(vector).cast("array<double>").alias("v"))
@@ -123,11 +125,35 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                 own, near = own ^ int(length), near ^ int(length)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), *(pa.array(list(x)) for x in (unit, own, near))], names=["id", "unit", "keys", "near"])
 
-    found = materialize(plain.where(usable).mapInArrow(hashed, "id long, unit array<double>, keys array<long>, near array<long>"))
-    groups, asks = similar_groups(found, asked="near")
-    opened = open_groups(found.select("id", "unit"), groups, asks)
+    hashes = F.struct(*(F.xxhash64(F.lit(i), "v").alias(f"hash{i}") for i in range(2)))
+    marked = plain.withColumn("mark", F.when(F.expr(usable), hashes))
+    marks = materialize(marked.select("id", "mark"))
+    classes = materialize(marks.where("mark is not null").groupBy("mark").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
+    firsts = marked.join(classes.withColumnRenamed("first", "id"), ["id", "mark"]).dropDuplicates(["id", "mark"]).select("id", "v", "copies")
+
+    def hashed(batches):
+        for batch in batches:
+            rows = batch.column(1).to_numpy(zero_copy_only=False)
+            lengths = np.array([len(r) for r in rows])
+            for length in np.unique(lengths):
+                at = np.flatnonzero(lengths == length)
+                unit = np.stack(rows[at])
+                unit = unit / np.abs(unit).max(axis=1, keepdims=True)
+                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+                own, near = cells(unit)
+                own, near = own ^ int(length), near ^ int(length)
+                same = [batch.column(i).take(pa.array(at)) for i in (0, 2)]
+                yield pa.RecordBatch.from_arrays([*same, *(pa.array(list(x)) for x in (unit, own, near))], names=["id", "copies", "unit", "keys", "near"])
+
+    found = materialize(firsts.mapInArrow(hashed, "id long, copies long, unit array<double>, keys array<long>, near array<long>"))
+    held, groups = similar_groups(found, asked="near")
+    places = place_rows(groups, groups_to_ask(found, held, groups, repeated=True))
+    opened = found.select("id", "copies", "unit").join(places, "id")
     links = materialize(opened.groupBy("group", "part").applyInArrow(lambda table: count_links(table, cosine), "id long, n long, least long"))
-    counts = links.groupBy("id").agg(F.sum("n").alias("n"))
-    return plain.select("id").join(counts, "id", "left").join(components(links.select(F.col("id").alias("u"), F.col("least").alias("v"))), "id", "left").select(
-        F.col("id").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"),
-        F.col("component").isNull().alias("kept"))
+    counts = links.groupBy("id").agg(F.sum("n").alias("n")).withColumnRenamed("id", "first")
+    reached = components(links.select(F.col("id").alias("u"), F.col("least").alias("v"))).withColumnRenamed("id", "first")
+    answers = materialize(classes.join(counts, "first", "left").join(reached, "first", "left").select(
+        "mark", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "first").alias("component")))
+    component = F.coalesce("component", "id")
+    return marks.join(answers, "mark", "left").select(
+        F.col("id").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

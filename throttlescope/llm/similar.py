@@ -2,7 +2,7 @@
 
 Documents with the same set of n-grams are one to begin with. Of each remaining set, tokens are drawn
 (triples of its smallest hashes in fixed ranges) that two sets above the threshold almost surely share. Similar documents form
-groups; the matrix of tokens and groups bounds what a document can share with a group's union, and only groups that share enough and
+groups, which are compared within themselves first; the matrix of tokens and groups then bounds what a document can share with a group's union, and only groups that share enough and
 have sets of fitting size are opened to it. There all intersections are counted exactly, with one product of matrices over the union of
 the n-grams that occur more than once.
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.sizing import materialize
 from .frames import column, map_text
-from .groups import components, open_groups, similar_groups, smallest_linked
+from .groups import components, groups_to_ask, place_rows, similar_groups, smallest_linked
 from .text import mix, word_runs
 
 BANDS, PER_BAND = 24, 3
@@ -100,14 +100,23 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
     full = measured.where("n > 0 and id is not null")
     firsts = materialize(full.groupBy("n", "same").agg(F.min("id").alias("first")))
     alone = full.join(firsts.select(F.col("first").alias("id"), "n", "same"), ["id", "n", "same"]).dropDuplicates(["id", "n", "same"])
-    groups, asks = similar_groups(alone.select("id", "keys", "n"), least_shared=LEAST_SHARED, size_ratio=threshold)
+    alone = materialize(alone.select("id", "keys", "n"))
+    held, groups = similar_groups(alone, least_shared=LEAST_SHARED)
 
     def sets():
         return lambda array: [pa.array([s.tobytes() for s in gram_sets(array, words)], pa.binary())]
 
-    members = map_text(plain.where("text is not null").join(groups.select("id"), "id"), "text", "grams binary", sets)
-    opened = open_groups(members, groups, asks).select("group", "part", "id", "grams")
-    links = opened.groupBy("group", "part").applyInArrow(lambda table: link_sets(table, threshold), "u long, v long")
+    def link(placed: DataFrame) -> DataFrame:
+        members = map_text(plain.where("text is not null").join(placed.select("id").distinct(), "id"), "text", "grams binary", sets)
+        opened = members.join(placed, "id").select("group", "part", "id", "grams")
+        return opened.groupBy("group", "part").applyInArrow(lambda table: link_sets(table, threshold), "u long, v long")
+
+    # Each group is compared within itself and with its family's hub first, which joins the parts of a large family.
+    with_hub = groups.select("id", "group").unionByName(groups.select(F.col("hub").alias("id"), "group")).distinct()
+    near = components(link(with_hub.withColumn("part", F.lit(0))))
+    asks = groups_to_ask(alone, held, groups, least_shared=LEAST_SHARED, size_ratio=threshold, linked=near)
+    asked = groups.join(asks.select("group").distinct(), "group", "left_semi")
+    links = link(place_rows(asked, asks)).unionByName(near.select(F.col("id").alias("u"), F.col("component").alias("v")))
     same = full.join(firsts, ["n", "same"]).where("id <> first").select(F.col("id").alias("u"), F.col("first").alias("v"))
     found = components(links.unionByName(same))
     return measured.select("id", "n").join(found, "id", "left").select(
