@@ -56,9 +56,10 @@ def _count(spans, kind: str):
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
-def scan_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document, each distinct text scanned once."""
-    found, _ = secrets.scan_versions(_documents(spark, data_dir))
+def scan_document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document, each distinct text scanned once; with the path of a ledger, once over all runs that share it."""
+    documents = _documents(spark, data_dir)
+    found = secrets.scan_with_ledger(documents, ledger) if ledger else secrets.scan_versions(documents)[0]
     base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
     return found.select("doc_id", *(_count(base, kind) for kind in secrets.BASE_KINDS), F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
 

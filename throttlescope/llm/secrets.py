@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sizing import materialize
+from ..sources.fs import exists
 from .frames import column, without
 
 #: Kinds in the order of the report, with pattern, the group whose length counts, and the least length.
@@ -74,3 +75,16 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, text: st
     known = found if ledger is None else found.unionByName(ledger.where(F.col("rules") == RULE_VERSION).select("blob", "rules", "spans"))
     with_findings = known.where(F.size("spans") > 0).select("blob", "spans")
     return addressed.join(with_findings, "blob", "left").withColumn("spans", F.coalesce("spans", nothing)), new
+
+
+def scan_with_ledger(versions: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """As ``scan_versions``, with a ledger that is kept as Parquet under ``path`` from run to run.
+
+    A first run starts the ledger; each further one scans only what it lacks. A run that stops leaves its contents to the next one, and two runs at a time
+    may both enter a content, which counts once.
+    """
+    spark = versions.sparkSession
+    ledger = spark.read.schema(f"blob string, rules string, spans {SPANS}").parquet(path).dropDuplicates(["blob", "rules"]) if exists(spark, path) else None
+    found, new = scan_versions(versions, ledger, text)
+    new.write.mode("append").parquet(path)
+    return found
