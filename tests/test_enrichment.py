@@ -3,8 +3,11 @@
 import datetime as dt
 import zoneinfo
 
+from pyspark.sql import functions as F
+
 from throttlescope.operators import enrich
 from throttlescope.plans import jobs
+from throttlescope.schemas import FACT_COLUMNS
 
 
 def _expected_zone(zones):
@@ -90,3 +93,24 @@ def test_hourly_rates_match_plain_python(spark, data_root):
         for key, col in (("e", "either_rate"), ("u", "up_rate"), ("d", "down_rate")):
             expected = sum(h[key]) / len(h[key]) if h[key] else None
             assert (got[hour][col] is None) if expected is None else abs(got[hour][col] - expected) < 1e-12
+
+
+def test_wide_table_on_hand_worked_rows(spark):
+    """Made-up tests of four IPs: located with an ISP, without an AS number, outside all ranges, and with an impossible address."""
+    tests = spark.sql("""select ip, timestamp_ntz'2014-07-01 12:00:00' as date_test from values
+                         ('1.0.0.5'), ('1.0.0.5'), ('1.0.0.6'), ('9.9.9.9'), ('300.1.1.1') as t(ip)""")
+    ranges = spark.sql("select '1.0.0.0' as begin_ip, '1.0.0.255' as end_ip, 16777216L as begin_ip_num, 16777471L as end_ip_num, 'FR' as country_code, 'France' as country_name")
+    zones = spark.sql("select 1L as id, 'FR' as country_code, 'Europe/Paris' as timezone")
+    whois = spark.sql("""select ip, as_number, 'DE' as country_code, date'2001-01-01' as alloc_date, 'Made-up' as as_name
+                         from values ('1.0.0.5', 1L), ('1.0.0.6', null), ('9.9.9.9', 1L) as t(ip, as_number)""")
+    isp = spark.sql("select 1L as as_number, 7L as isp_id, 'Made-up' as isp_name")
+    located = {"ip_num", "country_code", "country_name", "timezone", "as_number", "country_code_as", "alloc_date", "isp_id", "isp_name", "local_date_test"}
+    graded = tests.select("*", *[F.lit(None).cast("int").alias(c) for c in FACT_COLUMNS if c not in located | set(tests.columns)])
+    fact = enrich.build_fact(graded, enrich.ip_dimension(spark, tests.select("ip").distinct(), ranges, zones, whois, isp))
+    assert fact.columns == list(FACT_COLUMNS)
+    rows = [tuple(r) for r in fact.select("ip", "country_code", "country_code_as", "isp_id", "local_date_test").orderBy("ip").collect()]
+    assert rows == [("1.0.0.5", "FR", "DE", 7, dt.datetime(2014, 7, 1, 14))] * 2 + [("9.9.9.9", None, "DE", 7, None)]
+    assert {r.ip for r in enrich.pending_asn_ips(tests, whois).collect()} == {"300.1.1.1"}
+    cache = enrich.register_ips(tests.where("ip = '1.0.0.5'"), tests.where("false"))
+    new = enrich.register_ips(tests, cache).collect()
+    assert {r.ip for r in new} == {"1.0.0.6", "9.9.9.9", "300.1.1.1"} and all(set(tuple(r)[1:]) == {None} for r in new)
