@@ -14,7 +14,8 @@ returns the rows to append and, when given a store folder, also
 
 A run that is stopped earlier has added no test and can be started again; at most the location cache already knows its IPs.
 
-Record files kept from earlier runs enter the same history through ``backfill_history``.
+Record files kept from earlier runs enter the same history through ``backfill_history``; ``reprocess_archives`` parses finished
+archives anew and replaces their tests, and ``reconcile_archives`` compares the history with its archives.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,11 @@ from ..sources import archives as arch
 from ..sources import fs, writers
 
 
+def archive_name(path: str) -> Column:
+    """The last segment of an archive's path, under which the history keeps its tests."""
+    return F.substring_index(path, "/", -1)
+
+
 def pending_paths(archives: DataFrame, ledger: DataFrame) -> DataFrame:
     """Paths of the listed archives that are not in the ledger (exact, whole path)."""
     return archives.select("path").join(ledger.select("path").distinct(), "path", "left_anti")
@@ -102,6 +108,8 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, country_ranges: Da
 
 # ---------------------------------------------------------------- the store
 
+RUN_FIELD = T.StructField("run", T.StringType())  # the run a row was written by, from its folder's name
+REPLACED_SCHEMA = T.StructType([T.StructField("archive", T.StringType()), RUN_FIELD])
 REPORT_SLICES = {"dimension": ["country", "isp"], **reports.GRID_SLICES}
 
 
@@ -133,8 +141,17 @@ class Store:
         return reader.parquet(*[self.folder(kind, run) for run in runs]).select(*schema.names)
 
     def history(self, *unfinished: str) -> DataFrame:
-        """The tests it began with and those of finished runs (and of the ``unfinished`` ones named)."""
-        return self.tests.select(*HISTORY_COLUMNS).unionByName(self.added("records", HISTORY_SCHEMA, [*self.runs(), *unfinished]))
+        """The tests it began with and those of finished runs (and of the ``unfinished`` ones named), without those that a later run replaced."""
+        runs = [*self.runs(), *unfinished]
+        spark = self.tests.sparkSession
+        replacing = [run for run in runs if fs.exists(spark, self.folder("replaced", run))]
+        if not replacing:
+            return self.tests.select(*HISTORY_COLUMNS).unionByName(self.added("records", HISTORY_SCHEMA, runs))
+        last = self.added("replaced", REPLACED_SCHEMA, replacing).groupBy("archive").agg(F.max("run").alias("replaced_by"))
+        tests = (self.tests.select(*HISTORY_COLUMNS, F.lit("").alias("run"))
+                 .unionByName(self.added("records", T.StructType([*HISTORY_SCHEMA, RUN_FIELD]), runs)))
+        kept = tests.join(broadcast_if_small(last), "archive", "left").filter("replaced_by IS NULL OR run >= replaced_by")
+        return kept.select(*HISTORY_COLUMNS)
 
     def finished_archives(self) -> DataFrame:
         return self.ledger.select("path").unionByName(self.added("ledger", LEDGER_SCHEMA, self.runs()))
@@ -244,6 +261,55 @@ def backfill_history(spark: SparkSession, lines: DataFrame, store: Store, countr
     return rows
 
 
+def reprocess_archives(spark: SparkSession, archives: DataFrame, store: Store, country_ranges: DataFrame, zones: DataFrame,
+                       archive_tag: str = DEFAULT_ARCHIVE_TAG) -> None:
+    """Parses the finished ones of ``archives`` anew, as after a change of the parser, and replaces their tests in ``store``.
+
+    The run stores the new tests and the names of the archives they replace; older tests of these archives no longer count once the run
+    does, so that a stop midway neither loses nor doubles a test, and no other test is written again. Archives that can't be
+    unpacked keep the tests they have. The ledger does not change, and the reports follow with the next weekly run.
+    """
+    paths = materialize(archives.select("path").join(store.finished_archives().distinct(), "path", "left_semi"))
+    if paths.isEmpty():
+        return
+    run = new_run()
+    batch = ingest_archives(spark, archives.join(broadcast_if_small(paths), "path", "left_semi"), country_ranges, zones, archive_tag)
+    writers.write_rejects(batch.rejects, store.folder("rejects", run))
+    corrupt = broadcast_if_small(batch.rejects.filter(F.col("reason") == "corrupt_archive").select("archive").distinct())
+    names = paths.select(archive_name("path").alias("archive")).distinct().join(corrupt, "archive", "left_anti")
+    names.write.parquet(store.folder("replaced", run))
+    rows = materialize(batch.rows.join(corrupt, "archive", "left_anti"))
+    write_records(rows, store.folder("records", run))
+    batch.warnings.write.parquet(store.folder("warnings", run))
+    update_location_cache(spark, store.folder("locations"), rows, country_ranges)
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(store.folder("ledger", run))  # from here on the run counts
+
+
+def reconcile_archives(archives: DataFrame, store: Store, archive_tag: str = DEFAULT_ARCHIVE_TAG) -> DataFrame:
+    """Per archive name, the tests that the finished ones of ``archives`` yield (``expected``) against those in the history (``loaded``).
+
+    ``paths`` counts the finished archives of that name and ``listed`` tells whether ``archives`` still has one. Otherwise ``expected``
+    is unknown, and so is ``missing``, which is negative where the history holds too many tests.
+    """
+    finished = store.finished_archives().distinct()
+    known = archives.join(finished, "path", "left_semi")
+    parsed, _, _ = parse_archives(known, archive_tag)
+
+    def counts(rows: DataFrame, **given) -> DataFrame:
+        columns = {"paths": F.lit(0), "listed": F.lit(False), "expected": F.lit(0), "loaded": F.lit(0)} | given
+        return rows.groupBy("archive").agg(*[(F.max(c) if name == "listed" else F.sum(c)).alias(name) for name, c in columns.items()])
+
+    one = F.lit(1)
+    parts = (counts(finished.select(archive_name("path").alias("archive")), paths=one)
+             .unionByName(counts(known.select(archive_name("path").alias("archive")), listed=F.lit(True)))
+             .unionByName(counts(parsed.filter(F.col("valid") & F.col("convertible")), expected=one))
+             .unionByName(counts(store.history(), loaded=one)))
+    total = parts.groupBy("archive").agg(F.sum("paths").alias("paths"), F.max("listed").alias("listed"),
+                                         F.sum("expected").alias("expected"), F.sum("loaded").alias("loaded"))
+    return (total.withColumn("expected", F.when(F.col("listed"), F.col("expected")))
+            .withColumn("missing", F.col("expected") - F.col("loaded")))
+
+
 def current_reports(spark: SparkSession, store: Store, country_ranges: DataFrame, whois: DataFrame, isp: DataFrame,
                     as_of: str) -> DataFrame:
     """The report slices that the last run wrote, or those of the history where it wrote none."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sizing import materialize
-from ..operators import enrich, logs, models, profiles, records, reliability, reports, stats
+from ..operators import changes, clusters, coverage, enrich, logs, models, profiles, records, reliability, reports, stats
 from ..operators.records import grade_quality, mark_repeat_testers
 from ..sources import archives, writers
 from ..streaming import incremental
@@ -79,6 +79,18 @@ def monthly_country_shaping_job(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.monthly_country_report(common.graded_tests(t), t.country_ranges)
 
 
+def isp_shaping_changes_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """ISPs whose share of shaped connections changed between the last three months and the three before."""
+    t = common.tables(spark, data_dir)
+    return changes.isp_shaping_changes(common.graded_tests(t), common.ip_isp(t), as_of)
+
+
+def analysis_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, how many tests the statistics leave out and why."""
+    t = common.tables(spark, data_dir)
+    return coverage.analysis_coverage(common.graded_tests(t), common.located_ips(t), common.whois_records(t), common.isp_lookup(t))
+
+
 def country_report_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed country table: countries with over 50 IPs and 100 tests, rates in percent."""
     report = country_shaping_report_job(spark, data_dir)
@@ -155,6 +167,12 @@ def attach_isp_job(spark: SparkSession, data_dir: str) -> DataFrame:
                       "isp_id", "isp_name")
 
 
+def unmapped_as_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AS numbers of tested IPs that have no ISP name yet, most tested first."""
+    t = common.tables(spark, data_dir)
+    return coverage.unmapped_as_numbers(t.probe_tests, common.whois_records(t), common.isp_lookup(t))
+
+
 def build_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide 25-column analysis table."""
     return common.wide_fact(common.tables(spark, data_dir))
@@ -438,6 +456,14 @@ def append_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history()
 
 
+def reconcile_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a weekly run, finished archives compared with the history: tests that are missing or loaded too often."""
+    t = common.tables(spark, data_dir)
+    store = _open_store(spark, t, "reconcile-archives")
+    _ingest(spark, t, store, rebuild_reports=False)
+    return ingest.reconcile_archives(t.probe_archives, store)
+
+
 def deduplicate_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test history with one row for each distinct test, stored as its new version."""
     root = _run_dir(spark, "history")
@@ -541,6 +567,11 @@ def isp_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.isp_profiles(_analysis(spark, data_dir))
 
 
+def isp_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five groups of ISPs with similar shaping and capacity."""
+    return clusters.ward_clusters(models.isp_profiles(_analysis(spark, data_dir)), "isp_name", 5)
+
+
 def isp_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision tree predicting the ISP from the standardized profile; accuracy per ISP."""
     return models.isp_tree(_analysis(spark, data_dir))

@@ -433,6 +433,28 @@ SELECT isp_id, MIN(isp_name) AS isp_name, country_code_as AS country_code,
   COUNT(DISTINCT ip) AS number_ip, COUNT(*) AS number_tests
 FROM analysis GROUP BY isp_id, country_code_as"""
 
+ANALYSIS_COVERAGE_SQL = f"""
+WITH {GRADED_CTE}, {LOCATED_CTE}, {WHOIS_CTE},
+fates AS (
+  SELECT l.country_code, g.upshaper OR g.downshaper AS shaped,
+    CASE WHEN g.data_quality = 2 THEN 'absurd' WHEN g.data_quality = 1 THEN 'doubtful' WHEN w.as_number IS NULL THEN 'no_as'
+         WHEN w.as_number NOT IN (SELECT as_number FROM isp_asn WHERE as_number IS NOT NULL) THEN 'no_isp' ELSE 'analysed' END AS fate
+  FROM graded g LEFT JOIN located l USING (ip) LEFT JOIN whois w USING (ip))
+SELECT country_code, COUNT(*) AS tests, COUNT(*) FILTER (fate = 'absurd') AS absurd, COUNT(*) FILTER (fate = 'doubtful') AS doubtful,
+  COUNT(*) FILTER (fate = 'no_as') AS no_as, COUNT(*) FILTER (fate = 'no_isp') AS no_isp, COUNT(*) FILTER (fate = 'analysed') AS analysed,
+  AVG(shaped::INT) FILTER (fate = 'analysed') AS analysed_rate, AVG(shaped::INT) FILTER (fate IN ('no_as', 'no_isp')) AS unmapped_rate
+FROM fates GROUP BY country_code"""
+
+UNMAPPED_AS_NUMBERS_SQL = f"""
+WITH {WHOIS_CTE}, {ISP_MAP_CTE}
+SELECT w.as_number, m.isp_id,
+  COALESCE(list_sort(list(DISTINCT w.as_name) FILTER (w.as_name IS NOT NULL)), []) AS as_names,
+  COALESCE(list_sort(list(DISTINCT w.country_code) FILTER (w.country_code IS NOT NULL)), []) AS country_codes,
+  COUNT(DISTINCT t.ip) AS number_ip, COUNT(*) AS number_tests
+FROM probe_tests t JOIN whois w USING (ip) LEFT JOIN ispmap m USING (as_number)
+WHERE w.as_number IS NOT NULL AND m.isp_name IS NULL
+GROUP BY w.as_number, m.isp_id ORDER BY number_tests DESC, w.as_number"""
+
 CHECK_IP_COUNTRIES_SQL = f"""
 WITH {LOCATED_CTE}, {CITY_CTE}, {WHOIS_CTE},
 tested AS (SELECT ip, COUNT(*) AS number_tests FROM probe_tests GROUP BY ip),
@@ -508,4 +530,6 @@ ORACLE_SQL = {
     "check_ip_countries": CHECK_IP_COUNTRIES_SQL,
     "deduplicate_history": DISTINCT_TESTS_SQL,
     "detector_reliability": DETECTOR_RELIABILITY_SQL,
+    "analysis_coverage": ANALYSIS_COVERAGE_SQL,
+    "unmapped_as_numbers": UNMAPPED_AS_NUMBERS_SQL,
 }
