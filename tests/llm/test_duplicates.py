@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from throttlescope.llm import contamination, lattice, passages, similar
@@ -126,6 +127,38 @@ def test_short_leaks_with_a_changed_word(spark):
     assert found == {"changed": [(14, 2)], "inserted": [(15, 2)], "left out": [(14, 2)], "half": [], "far apart": []}
 
 
+def test_leaks_in_texts_that_repeat_themselves(spark):
+    texts = {"same": ["la"] * 20_000, "turns": ["la", "lo"] * 6_000, "few": ["la"] * 7_000, "broken": (["la"] * 4_999 + ["stop"]) * 2}
+    frame = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id string, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(["la"] * 10_000)), (2, " ".join(["la", "lo"] * 5_000))], "item_id long, text string")
+    found = {r.doc_id: {x.item: (x.coverage, x.tiles) for x in r.leaks} for r in contamination.find_leaks(frame, benchmark).collect()}
+    assert found == {"same": {1: (1.0, 1)}, "turns": {2: (1.0, 1)}, "few": {}, "broken": {1: (0.9998, 2)}}
+
+
+def test_seed_tiles_are_the_longest_common_runs():
+    rng = np.random.default_rng(7)
+    for _ in range(300):
+        text, item = (rng.integers(0, rng.integers(2, 6), rng.integers(5, 40)) for _ in range(2))
+        words = contamination.Words(*contamination.byte_view(pa.array([" ".join(map(str, text)), " ".join(map(str, item))])), lower=True)
+        n, end = len(text), len(text) + len(item)
+        got = contamination.seed_tiles(contamination._Free(words, np.arange(n - 2), n), contamination._Free(words, np.arange(n, end - 2), end), 3)
+        mine, theirs, want = np.zeros(n, bool), np.zeros(len(item), bool), []
+        while True:  # one tile at a time, from all pairs of places
+            runs = []
+            for j in range(len(item)):
+                for i in range(n):
+                    k = 0
+                    while i + k < n and j + k < len(item) and text[i + k] == item[j + k] and not mine[i + k] and not theirs[j + k]:
+                        k += 1
+                    runs.append((-k, j, i))
+            k, j, i = min(runs)
+            if -k < 3:
+                break
+            want.append((i, j + n, -k))
+            mine[i : i - k] = theirs[j : j - k] = True
+        assert got == want
+
+
 def test_near_vectors(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding")
     odd = [(-1, None), (-2, []), (-3, [0.0] * 64), (-4, [1.0, None] * 32), (-5, [float("nan")] * 64), (-6, [float("inf")] * 64), (-7, [1.0, 2.0]), (-8, [2.0, 4.0]), (-9, [1e-200] * 64)]

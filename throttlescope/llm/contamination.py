@@ -24,42 +24,88 @@ _BITS = 22
 
 
 class Items:
-    """A block of benchmark items: the hashes of their words and an index of their seeds."""
+    """A block of benchmark items: their words and an index of the items that hold each seed."""
 
     def __init__(self, ids: list[int], texts: list[str], words: int):
         found = Words(*byte_view(pa.array(texts, pa.string())), lower=True)
         seeds = found.windows(words)
         at = np.flatnonzero(found.whole(words))
         order = at[np.argsort(seeds[at], kind="stable")]
-        self.ids, self.words, self.offsets, self.hashes = ids, words, found.offsets, found.hashes
-        self.seeds, self.places = seeds[order], order
-        self.owners = found.text_of(order)
+        seeds, owners = seeds[order], found.text_of(order)
+        once = np.append(True, (seeds[1:] != seeds[:-1]) | (owners[1:] != owners[:-1]))[: len(seeds)]
+        found.data = found.starts = found.ends = None  # only hashes are needed from here on
+        self.ids, self.found, self.seeds, self.owners = ids, found, seeds[once], owners[once]
         self.hint = np.zeros(1 << _BITS, bool)
         self.hint[(self.seeds >> np.uint64(64 - _BITS)).astype(np.intp)] = True
 
     def meetings(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a seed of the texts and an equal one of the items, as their positions."""
+        """Every pair of a seed of the texts, by its position, and an item that holds it."""
         maybe = np.flatnonzero(self.hint[(seeds >> np.uint64(64 - _BITS)).astype(np.intp)])
         low, high = (np.searchsorted(self.seeds, seeds[maybe], side) for side in ("left", "right"))
         n = high - low
-        return np.repeat(maybe, n), np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]).astype(int) if len(n) else low, n) + np.arange(n.sum())
+        return np.repeat(maybe, n), self.owners[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]
 
 
-def tile(place: np.ndarray, item_place: np.ndarray, words: int, known: list[tuple[int, int, int]] | None = None) -> list[tuple[int, int, int]]:
-    """Greedy tiles (first word in the text, in the item, length) of two word sequences that have equal seeds at these places.
+class _Free:
+    """Places in one of two word sequences where a tile may begin, and how far each may reach."""
 
-    They do not overlap the ``known`` tiles.
+    def __init__(self, words: Words, places: np.ndarray, end: int):
+        self.words, self.places, self.stops = words, places, np.full(len(places), end)
+
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places with ``size`` free words, and the hashes of those."""
+        places = self.places[self.stops - self.places >= size]
+        return places, self.words.spans(places, size)
+
+    def cover(self, start: int, size: int) -> None:
+        left = (self.places < start) | (self.places >= start + size)
+        self.places, self.stops = self.places[left], self.stops[left]
+        self.stops = np.where(self.places < start, np.minimum(self.stops, start), self.stops)
+
+
+def seed_tiles(text: _Free, item: _Free, words: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles (first word in the text, in the item, length) of at least ``words`` words.
+
+    The longest common run of free words is found by comparing hashes of runs of one length, for ever closer lengths. So the work grows with
+    the places, not with their pairs, of which texts that repeat themselves have very many. Of equally long runs the item's first counts.
     """
+    tiles, longest = [], None
+    while len(text.places) and len(item.places):
+        best, low = None, words
+        high = longest or int(min((text.stops - text.places).max(), (item.stops - item.places).max()))
+        size = low
+        while low <= high:
+            (places, hashes), (item_places, item_hashes) = text.runs(size), item.runs(size)
+            common = np.isin(item_hashes, hashes)
+            if common.any():
+                first = common.argmax()
+                best = int(places[(hashes == item_hashes[first]).argmax()]), int(item_places[first]), size
+                low = size + 1
+                size = min(2 * size, (low + high + 1) // 2)  # most runs are short
+            else:
+                high = size - 1
+                size = (low + high + 1) // 2
+        if best is None:
+            break
+        tiles.append(best)
+        longest = best[2]
+        text.cover(best[0], longest)
+        item.cover(best[1], longest)
+    return tiles
+
+
+def word_tiles(place: np.ndarray, item_place: np.ndarray, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Greedy tiles of any length from pairs of places with equal words, beside the ``known`` tiles."""
     order = np.lexsort((item_place, place - item_place))
     place, item_place = place[order], item_place[order]
     new = np.ones(len(place), bool)
     new[1:] = (np.diff(place - item_place) != 0) | (np.diff(item_place) != 1)
     start = np.flatnonzero(new)
-    length = np.diff([*start, len(place)]) + words - 1
+    length = np.diff([*start, len(place)])
     runs = [(-int(n), int(item_place[i]), int(place[i])) for i, n in zip(start, length)]
     heapq.heapify(runs)
-    mine = {i + k for i, _, n in known or () for k in range(n)}
-    theirs = {j + k for _, j, n in known or () for k in range(n)}
+    mine = {i + k for i, _, n in known for k in range(n)}
+    theirs = {j + k for _, j, n in known for k in range(n)}
     tiles = []
     while runs:
         n, j, i = heapq.heappop(runs)
@@ -74,7 +120,7 @@ def tile(place: np.ndarray, item_place: np.ndarray, words: int, known: list[tupl
             end = k
             while end < -n and free[end]:
                 end += 1
-            if end - k >= words:
+            if end > k:
                 heapq.heappush(runs, (k - end, j + k, i + k))
             k = end + 1
     return tiles
@@ -117,23 +163,24 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame, text: str = "text", item:
                 out: list[list[dict]] = [[] for _ in range(len(array))]
                 for first, _, found in word_runs(array, lower=True):
                     seeds = found.windows(words)
-                    place, seed = index.meetings(seeds)
+                    place, item_of = index.meetings(seeds)
                     whole = found.text_of(place) == found.text_of(place + words - 1)
-                    place, seed = place[whole], seed[whole]
-                    owner, item_of = found.text_of(place), index.owners[seed]
-                    order = np.lexsort((item_of, owner))
+                    place, item_of = place[whole], item_of[whole]
+                    owner = found.text_of(place)
+                    order = np.lexsort((place, item_of, owner))
                     cuts = np.flatnonzero((np.diff(owner[order]) != 0) | (np.diff(item_of[order]) != 0)) + 1
                     for part in np.split(order, cuts) if len(order) else ():
                         which = int(item_of[part[0]])
-                        size = int(index.offsets[which + 1] - index.offsets[which])
                         start, end = found.offsets[owner[part[0]]:][:2]
-                        item_start = int(index.offsets[which])
+                        item_start, item_end = index.found.offsets[which:][:2]
+                        size = int(item_end - item_start)
                         if end - start < coverage * size:
                             continue
-                        tiles = tile(place[part] - start, index.places[seed[part]] - item_start, words)
+                        tiles = seed_tiles(_Free(found, place[part], end), _Free(index.found, np.arange(item_start, item_end - words + 1), item_end), words)
+                        tiles = [(int(i - start), int(j - item_start), n) for i, j, n in tiles]
                         if sum(n for *_, n in tiles) < size:
-                            places = beside(tiles, found.hashes[start:end], index.hashes[item_start:item_start + size], words - 1)
-                            tiles += tile(*places, 1, tiles)
+                            places = beside(tiles, found.hashes[start:end], index.found.hashes[item_start:item_end], words - 1)
+                            tiles += word_tiles(*places, tiles)
                         share = sum(n for *_, n in tiles) / size
                         if share >= coverage:
                             out[first + int(owner[part[0]])].append({"item": index.ids[which], "coverage": share, "tiles": len(tiles)})
