@@ -144,7 +144,8 @@ class Store:
         """The tests it began with and those of finished runs (and of the ``unfinished`` ones named), without those that a later run replaced."""
         runs = [*self.runs(), *unfinished]
         spark = self.tests.sparkSession
-        replacing = [run for run in runs if fs.exists(spark, self.folder("replaced", run))]
+        folders = fs.list_dirs(spark, self.folder("replaced"))
+        replacing = [run for run in runs if f"run={run}" in folders]
         if not replacing:
             return self.tests.select(*HISTORY_COLUMNS).unionByName(self.added("records", HISTORY_SCHEMA, runs))
         last = self.added("replaced", REPLACED_SCHEMA, replacing).groupBy("archive").agg(F.max("run").alias("replaced_by"))
