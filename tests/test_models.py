@@ -169,3 +169,32 @@ def test_a_measure_that_tells_all_apart_has_no_estimate(spark):
     fact = _made_up_fact(spark, 6, ["One"], lambda isp, cap: float(cap > 1000))
     found = {r.term: r.coefficient for r in models.shaping_model(fact).collect()}
     assert found["intercept"] is None and found["upcapacity"] is None
+
+
+def test_thousands_of_isps(spark):
+    """At the estimates, the expected number of shaped tests of every ISP is the one seen."""
+    isps = 4200
+    fact = spark.range(isps * 12).selectExpr(
+        "concat('ip', id div 3) as ip", "concat('isp', lpad(id div 12, 4, '0')) as isp_name", "id % 3 = 0 or id % 12 = 1 as upshaper", "false as downshaper",
+        "100 + abs(hash(id div 3, 1)) % 1900 / 1.0 as upcapacity", "500 + abs(hash(id div 3, 2)) % 8500 / 1.0 as downcapacity",
+        "1 + abs(hash(id div 3, 3)) % 5 as client_version", "1 + abs(hash(id div 3, 4)) % 800 / 100.0 as sleeptime")
+    found = {r.term: r.coefficient for r in models.shaping_model_big_isps(fact, min_tests=10).collect()}
+    assert len(found) == 5 + isps - 1 and None not in found.values()
+    tests = fact.toPandas()
+    linear = found["intercept"] + tests.isp_name.map(lambda name: found.get(f"isp={name}", 0.0)) + sum(found[c] * tests[c].astype(float) for c in models.SHAPING_PREDICTORS)
+    expected = (1 / (1 + np.exp(-linear))).groupby(tests.isp_name).sum()
+    assert np.allclose(expected, 5, atol=1e-6)
+
+
+def test_measures_that_only_vary_between_isps(spark):
+    """Such a measure takes the place of the last ISP that it tells from the first; all estimates still reproduce each ISP."""
+    fact = _made_up_fact(spark, 8, ["A", "B", "C", "D"], lambda isp, cap: 0.3 + 0.1 * "ABCD".index(isp)).withColumn("client_version", F.when(F.col("isp_name").isin("B", "C"), 2).otherwise(1))
+    found = {r.term: r.coefficient for r in models.shaping_model_big_isps(fact, min_tests=10).collect()}
+    assert [t for t, c in found.items() if c is None] == ["isp=C"]
+    linear = found["intercept"] + sum(F.col(c) * found[c] for c in models.SHAPING_PREDICTORS)
+    for name in "BD":
+        linear = linear + F.when(F.col("isp_name") == name, found[f"isp={name}"]).otherwise(0.0)
+    ips = models.ip_shaping_table(fact, ["isp_name"])
+    expected = F.sum((F.col("successes") + F.col("failures")) / (1 + F.exp(-linear)))
+    for r in ips.groupBy("isp_name").agg(expected.alias("expected"), F.sum("successes").alias("seen")).collect():
+        assert r.expected == pytest.approx(r.seen, rel=1e-6)

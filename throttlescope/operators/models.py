@@ -3,9 +3,11 @@
 Least squares is solved from sufficient statistics: Spark sums the cross
 products of the design per category in one aggregation, and the small normal
 equations are solved on the driver, dropping (NULL) terms that are linear
-combinations of earlier ones.  Logistic models use Spark ML's iteratively
-reweighted least squares (``GeneralizedLinearRegression``), with successes and
-failures per IP as a weighted proportion.
+combinations of earlier ones.  Logistic models use iteratively reweighted least
+squares, with successes and failures per IP as a weighted proportion: that of
+Spark ML (``GeneralizedLinearRegression``) for a few predictors.  With a factor of
+many levels each step sums the rows of every level, so that its work grows with the
+rows and not with the number of levels too.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.sizing import materialize
@@ -108,14 +110,13 @@ def ip_shaping_table(fact: DataFrame, extra: list[str] = ()) -> DataFrame:
 
 #: A standard error beyond this (for a predictor's spread as the unit) means that the likelihood grows without end along the term.
 ENDLESS_ERROR = 1e4
-LEVEL = "__level"  # begins the names of columns that mark a level of a factor
 
 
 def _fit_logistic(table: DataFrame, features: list[str]) -> list[float | None]:
     """Binomial GLM by IRLS: proportion of successes weighted by the number of trials.
 
-    Where predictors tell successes and failures apart without exception (an ISP that always shapes, say), the terms involved have no estimate and
-    are None; the others are as if those rows were left out.
+    Where predictors tell successes and failures apart without exception, the terms involved have no estimate and are None; the others are as if
+    those rows were left out.
     """
     data = (table.withColumn("trials", (F.col("successes") + F.col("failures")).cast("double"))
             .withColumn("label", F.col("successes") / F.col("trials")))
@@ -125,7 +126,7 @@ def _fit_logistic(table: DataFrame, features: list[str]) -> list[float | None]:
     model = glm.fit(data)
     spreads = data.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(features)]).first()
     *errors, intercept_error = model.summary.coefficientStandardErrors
-    sure = [error * max(spread, 1e-9) < ENDLESS_ERROR if not c.startswith(LEVEL) else error < ENDLESS_ERROR for error, spread, c in zip(errors, spreads, features)]
+    sure = [error * max(spread, 1e-9) < ENDLESS_ERROR for error, spread in zip(errors, spreads)]
     return [float(c) if ok else None for c, ok in zip([model.intercept, *model.coefficients], [intercept_error < ENDLESS_ERROR * 10, *sure])]
 
 
@@ -164,56 +165,121 @@ def _shaping_model_by(table: DataFrame, factor: str, label: str) -> DataFrame:
     the baseline, neither the intercept nor the levels, which are relative to it, have estimates.
     """
     table = materialize(table)
-    sums = {r[factor]: (r["s"], r["f"]) for r in table.groupBy(factor).agg(F.sum("successes").alias("s"), F.sum("failures").alias("f")).collect()}  # one row per level
-    names = sorted(sums)
-    mixed = [name for name in names if all(sums[name])]
-    relative = mixed[:1] == names[:1]
-    terms = ["intercept"] + SHAPING_PREDICTORS + [f"{label}={n}" for n in names[1:]]
+    is_mixed = (F.col("s") > 0) & (F.col("f") > 0)
+    levels = materialize(table.groupBy(factor).agg(F.sum("successes").alias("s"), F.sum("failures").alias("f"), *[F.avg(c).alias(f"mean_{c}") for c in SHAPING_PREDICTORS]))
+    lowest, first, last = levels.agg(F.min(factor), F.min(F.when(is_mixed, F.col(factor))), F.max(F.when(is_mixed, F.col(factor)))).first()
     found: dict[str, float | None] = {}
-    if mixed:
-        others = mixed[1:]
-        levels = [f"{LEVEL}{i}" for i in range(len(others))]
-        rows = table.join(F.broadcast(table.sparkSession.createDataFrame([(n,) for n in mixed], f"`{factor}` string")), factor)
-        rows = rows.select("*", *[(F.col(factor) == F.lit(name)).cast("double").alias(c) for c, name in zip(levels, others)])
-        columns = SHAPING_PREDICTORS + levels
-        kept = [j - 1 for j in _estimable(_factor_design_gram(rows, factor, SHAPING_PREDICTORS, others)) if j > 0]
-        if kept:
-            fitted = ["intercept", *[(SHAPING_PREDICTORS + [f"{label}={n}" for n in others])[j] for j in kept]]
-            found = dict(zip(fitted, _fit_logistic(rows, [columns[j] for j in kept])))
-    coefficients = [(term, found.get(term) if relative or term in SHAPING_PREDICTORS else None) for term in terms]
-    return table.sparkSession.createDataFrame(coefficients, "term string, coefficient double")
-
-
-def _factor_design_gram(table: DataFrame, factor: str, numeric: list[str], levels: list[str]) -> np.ndarray:
-    """X'X of [1, numeric..., one indicator per level] from per-level sums (one row per level).
-
-    Indicators of different levels never overlap, so each level contributes its count,
-    its sums and its cross products; the work is one grouped aggregation whose size
-    grows with the number of levels, not with its square.
+    others = levels.select(factor, F.lit(None).cast("double").alias("coefficient"))
+    if first is not None:
+        mixed = levels.where(is_mixed)
+        rows = table.join(mixed.drop("s", "f"), factor)
+        moments = _moments(rows, [F.lit(1.0), *map(F.col, SHAPING_PREDICTORS)])
+        used = [SHAPING_PREDICTORS[j - 1] for j in _estimable(moments) if j > 0]
+        if used or first != last:
+            found, fitted = _fit_logistic_by(rows, mixed, factor, first, used)
+            others = levels.select(factor).join(fitted, factor, "left")
+    if lowest != first:
+        found["intercept"] = None
+        others = others.withColumn("coefficient", F.lit(None).cast("double"))
+    plain = table.sparkSession.createDataFrame([(i, "", t, found.get(t)) for i, t in enumerate(["intercept", *SHAPING_PREDICTORS])], "no int, level string, term string, coefficient double")
+    others = others.where(F.col(factor) != F.lit(lowest)).select(F.lit(len(SHAPING_PREDICTORS) + 1).alias("no"), F.col(factor).alias("level"), F.concat(F.lit(f"{label}="), factor).alias("term"), "coefficient")
+    return plain.unionByName(others).orderBy("no", "level").select("term", "coefficient")
+
+
+def _moments(rows: DataFrame, columns: list) -> np.ndarray:
+    """The sums of the products of all pairs of columns."""
+    k = len(columns)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    return _symmetric(k, rows.agg(F.count(F.lit(1)), *[F.sum(columns[i] * columns[j]) for i, j in pairs]).first()[1:])
+
+
+def _symmetric(k: int, upper) -> np.ndarray:
+    out = np.zeros((k, k))
+    out[np.triu_indices(k)] = upper
+    return np.triu(out) + np.triu(out, 1).T
+
+
+def _dot(columns: list, weights) -> Column:
+    return sum((c * F.lit(float(w)) for c, w in zip(columns, weights)), F.lit(0.0))
+
+
+def _fit_logistic_by(rows: DataFrame, levels: DataFrame, factor: str, first: str, predictors: list[str]) -> tuple[dict[str, float | None], DataFrame]:
+    """Binomial GLM with an intercept for each level of a factor, by Newton's method.
+
+    Given the slopes, the intercept of a level depends on its own rows alone. So one row of sums per level is all that a step needs, and only their totals,
+    a few numbers per predictor, leave Spark. Levels must have both successes and failures; ``rows`` and ``levels`` hold the levels' means.
+    Returns the coefficients of the intercept (that of level ``first``) and the predictors, and those of the levels relative to the first.
     """
-    sums = [F.sum(F.col(c).cast("double")).alias(f"s_{i}") for i, c in enumerate(numeric)]
-    prods = [F.sum(F.col(a).cast("double") * F.col(b).cast("double")).alias(f"p_{i}_{j}")
-             for i, a in enumerate(numeric) for j, b in enumerate(numeric) if j >= i]
-    rows = table.groupBy(factor).agg(F.count(F.lit(1)).alias("n"), *sums, *prods).collect()  # one row per level
-    k = len(numeric)
-    p = 1 + k + len(levels)
-    xtx = np.zeros((p, p))
-    index = {name: 1 + k + i for i, name in enumerate(levels)}
-    for r in rows:
-        block = np.zeros((1 + k, 1 + k))
-        block[0, 0] = r["n"]
-        for i in range(k):
-            block[0, 1 + i] = block[1 + i, 0] = r[f"s_{i}"] or 0.0
-            for j in range(i, k):
-                block[1 + i, 1 + j] = block[1 + j, 1 + i] = r[f"p_{i}_{j}"] or 0.0
-        xtx[: 1 + k, : 1 + k] += block
-        j = index.get(r[factor])
-        if j is not None:
-            xtx[j, j] += r["n"]
-            xtx[0, j] = xtx[j, 0] = xtx[0, j] + r["n"]
-            for i in range(k):
-                xtx[1 + i, j] = xtx[j, 1 + i] = xtx[1 + i, j] + (r[f"s_{i}"] or 0.0)
-    return xtx
+    k = len(predictors)
+    spread = np.array(rows.agg(F.count(F.lit(1)), *[F.stddev_pop(c) for c in predictors]).first()[1:], float)
+    means = [F.col(f"mean_{c}") / F.lit(float(s)) for c, s in zip(predictors, spread)]
+    z = [F.col(f"z{i}") for i in range(k)]
+    rows = materialize(rows.select(factor, "successes", "failures", *[(F.col(c) / F.lit(float(s)) - m).alias(f"z{i}") for i, (c, s, m) in enumerate(zip(predictors, spread, means))]))
+
+    # Combinations of predictors that vary only between levels: for each, the last level that it tells from the first is not a term of its own.
+    within, axes = np.linalg.eigh(_moments(rows, z) / rows.count())
+    free, tied = axes[:, within > ALIAS_TOL], axes[:, within <= ALIAS_TOL]
+    at_first = np.array(levels.where(F.col(factor) == F.lit(first)).select(F.lit(0.0), *means).first()[1:], float)
+    dropped, apart, left = [], np.zeros((0, k)), tied
+    while left.shape[1]:
+        gaps = [F.abs(_dot(means, v) - F.lit(float(at_first @ v))) for v in left.T]
+        told = levels.where(F.greatest(*gaps, F.lit(0.0)) > ALIAS_TOL).agg(F.max(F.struct(factor, *[m.alias(f"m{i}") for i, m in enumerate(means)]))).first()[0]
+        if told is None:
+            break
+        dropped.append(told[0])
+        apart = np.vstack([apart, np.array(told[1:], float) - at_first])
+        left = left @ np.linalg.svd(apart[-1:] @ left)[2][1:].T
+
+    slopes, move, best = np.zeros(k), np.zeros(k), -np.inf
+    state = levels.select(factor, F.log(F.col("s") / F.col("f")).alias("at"), F.lit(0.0).alias("move"))
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    for _ in range(100):
+        eta = F.col("at") + _dot(z, slopes)
+        p, q = 1 / (1 + F.exp(-eta)), 1 / (1 + F.exp(eta))
+        likelihood = -(F.col("successes") * F.greatest(-eta, F.lit(0.0)) + F.col("failures") * F.greatest(eta, F.lit(0.0)) + (F.col("successes") + F.col("failures")) * F.log1p(F.exp(-F.abs(eta))))
+        weighed = rows.join(state, factor).select("*", ((F.col("successes") + F.col("failures")) * p * q).alias("w"), (F.col("successes") * q - F.col("failures") * p).alias("r"), likelihood.alias("l"))
+        sums = materialize(weighed.groupBy(factor, "at", "move").agg(
+            F.greatest(F.sum("w"), F.lit(1e-300)).alias("w"), F.sum("r").alias("r"), F.sum("l").alias("l"), *[F.sum(F.col("w") * z[i]).alias(f"w{i}") for i in range(k)],
+            *[F.sum(F.col("r") * z[i]).alias(f"r{i}") for i in range(k)], *[F.sum(F.col("w") * z[i] * z[j]).alias(f"w{i}_{j}") for i, j in pairs]))
+        mean = [F.col(f"w{i}") / F.col("w") for i in range(k)]
+        total, gain, *rest = sums.agg(F.sum("l"), F.sum(F.col("r") * F.col("r") / F.col("w")), *[F.sum(F.col(f"r{i}") - F.col("r") * mean[i]) for i in range(k)],
+                                      *[F.sum(F.col(f"w{i}_{j}") - F.col(f"w{i}") * mean[j]) for i, j in pairs]).first()
+        if total < best - 1e-9 * abs(best):  # the last step went too far
+            slopes, move = slopes - move / 2, move / 2
+            state = sums.select(factor, (F.col("at") - F.col("move") / 2).alias("at"), (F.col("move") / 2).alias("move"))
+            continue
+        best, gradient = total, np.array(rest[:k])
+        curves, turned = np.linalg.eigh(free.T @ _symmetric(k, rest[k:]) @ free)
+        curves, turned = np.maximum(curves, 1e-300), free @ turned
+        ends = curves > ENDLESS_ERROR ** -2.0
+        move = turned[:, ends] @ (turned[:, ends].T @ gradient / curves[ends])
+        if gain + gradient @ move < 1e-16:
+            break
+        slopes = slopes + move
+        step = (F.col("r") - _dot([F.col(f"w{i}") for i in range(k)], move)) / F.col("w")
+        state = sums.select(factor, (F.col("at") + step).alias("at"), step.alias("move"))
+
+    fitted = sums.join(levels, factor).select(factor, "at", "w", *[m.alias(f"m{i}") for i, m in enumerate(means)], *[m.alias(f"e{i}") for i, m in enumerate(mean)])
+    base = fitted.where(F.col(factor) == F.lit(first)).first()
+    onto = np.eye(k)
+    if dropped:  # the slopes along tied combinations follow from levels that are as the first
+        at = {r[factor]: r["at"] - base["at"] for r in fitted.where(F.col(factor).isin(dropped)).collect()}
+        along = tied @ np.linalg.pinv(apart @ tied)
+        onto = onto - along @ apart
+        slopes = onto @ slopes + along @ np.array([at[name] for name in dropped])
+    errors = turned / np.sqrt(curves)  # times its transpose: the covariances of the slopes
+    m, e = ([F.col(f"{c}{i}") for i in range(k)] for c in "me")
+    base_m, base_e = (np.array([base[f"{c}{i}"] for i in range(k)], float) for c in "me")
+    sure = np.sqrt(((onto @ errors) ** 2).sum(axis=1)) < ENDLESS_ERROR
+    found = {c: float(b / s) if ok else None for c, b, s, ok in zip(predictors, slopes, spread, sure)}
+    intercept = base["at"] - base_m @ slopes
+    found["intercept"] = float(intercept) if 1 / base["w"] + (((base_m @ onto + base_e) @ errors) ** 2).sum() < (10 * ENDLESS_ERROR) ** 2 else None
+    variance = 1 / F.col("w") + F.lit(1 / base["w"])
+    for v in errors.T:
+        off = _dot(m, onto @ v) + _dot(e, v) - F.lit(float(base_m @ onto @ v + base_e @ v))
+        variance = variance + off * off
+    known = (variance < ENDLESS_ERROR ** 2) & ~F.col(factor).isin(dropped)
+    return found, fitted.select(factor, F.when(known, F.col("at") - _dot(m, slopes) - F.lit(float(intercept))).alias("coefficient"))
 
 
 PROFILE_MEANS = ["upcapacity", "downcapacity", "upshaper", "downshaper", "up_burst", "down_burst",
