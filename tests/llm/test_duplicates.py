@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from throttlescope.llm import contamination, lattice, passages, similar
-from throttlescope.llm.groups import components, smallest_linked
+from throttlescope.llm.groups import components, likely_among, smallest_linked
 
 BLANKS = r"[^ \t-\r]+"
 
@@ -210,6 +210,24 @@ def test_large_family_is_compared_in_proportion(spark, monkeypatch):
     assert 0 < compared() < 2 * 6000
 
 
+def test_texts_are_read_twice_and_never_moved(spark, monkeypatch):
+    """Once to measure all of them and once for the sets of those with a group, however many comparisons follow."""
+    read, plain = [], similar.map_text
+    monkeypatch.setattr(similar, "map_text", lambda df, *more: read.append(df) or plain(df, *more))
+    texts = [(i, t) for i, t in enumerate(made_up_documents())]
+    found = similar.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found.where("component_id <> doc_id").count() > 0 and len(read) == 2
+    for df in read:
+        texts_side = df._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+        assert "Exchange" not in texts_side
+
+
+def test_rows_likely_among_ids(spark):
+    rows = spark.range(-5000, 5000).selectExpr("id", "id * 2 as twice")
+    found = {r.id: r.twice for r in likely_among(rows, spark.range(-5000, 5000, 7)).collect()}
+    assert set(range(-5000, 5000, 7)) <= set(found) and len(found) < 1500 and all(b == 2 * a for a, b in found.items())
+
+
 def test_nearest_lattice_point():
     rng = np.random.default_rng(2)
     x = rng.uniform(-3, 3, (400, 8))

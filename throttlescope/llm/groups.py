@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.sizing import materialize
 
 GROUP_ROWS = 512
+#: Bits of the table that tells which rows are worth reading again: 8 MB, however many rows there are.
+ID_BITS = 1 << 26
 
 
 def similar_groups(rows: DataFrame, own: str = "keys", asked: str | None = None, least_shared: int = 1, group_rows: int = GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
@@ -93,6 +95,19 @@ def place_rows(groups: DataFrame, asks: DataFrame, group_rows: int = GROUP_ROWS)
     return own.unionByName(askers)
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is in ``ids``, and a few others whose id has the same hash, found without moving any row.
+
+    With many millions of ids more others pass; none of those asked for is ever missed.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS)) + 1
+    marks = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("bucket"))
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns)
+
+
 def smallest_linked(ids: np.ndarray, links: np.ndarray) -> np.ndarray:
     """For each of a few rows the smallest id that its links (a symmetric table) lead to."""
     label = ids.copy()

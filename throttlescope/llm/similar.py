@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.sizing import materialize
 from .frames import column, map_text
-from .groups import components, groups_to_ask, place_rows, similar_groups, smallest_linked
+from .groups import components, groups_to_ask, likely_among, place_rows, similar_groups, smallest_linked
 from .text import mix, word_runs
 
 BANDS, PER_BAND = 24, 3
@@ -106,13 +106,15 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", w
     def sets():
         return lambda array: [pa.array([s.tobytes() for s in gram_sets(array, words)], pa.binary())]
 
+    # Each group is compared within itself and with its family's hub first, which joins the parts of a large family.
+    with_hub = groups.select("id", "group").unionByName(groups.select(F.col("hub").alias("id"), "group")).distinct()
+    # Texts stay where they are: only the sets of the few that have a group are kept, for both comparisons, and moved.
+    members = materialize(map_text(likely_among(plain.where("text is not null"), with_hub), "text", "grams binary", sets))
+
     def link(placed: DataFrame) -> DataFrame:
-        members = map_text(plain.where("text is not null").join(placed.select("id").distinct(), "id"), "text", "grams binary", sets)
         opened = members.join(placed, "id").select("group", "part", "id", "grams")
         return opened.groupBy("group", "part").applyInArrow(lambda table: link_sets(table, threshold), "u long, v long")
 
-    # Each group is compared within itself and with its family's hub first, which joins the parts of a large family.
-    with_hub = groups.select("id", "group").unionByName(groups.select(F.col("hub").alias("id"), "group")).distinct()
     near = components(link(with_hub.withColumn("part", F.lit(0))))
     asks = groups_to_ask(alone, held, groups, least_shared=LEAST_SHARED, size_ratio=threshold, linked=near)
     asked = groups.join(asks.select("group").distinct(), "group", "left_semi")
